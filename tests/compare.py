@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -43,6 +44,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, np.generic):
         return _norm(v.item())
     if isinstance(v, dt.date):
@@ -70,7 +73,7 @@ def compare(spark_df, con, sql: str, rel: float = 1e-9) -> list[str]:
     """Return a list of differences (empty when equal as multisets of rows)."""
     res = con.sql(sql)
     cols = res.columns
-    expected = rows_of(res.fetchdf().to_dict("records"), cols)
+    expected = [tuple(_norm(v) for v in row) for row in res.fetchall()]
     got_df = spark_df.toPandas()
     missing = [c for c in cols if c not in got_df.columns]
     if missing:
