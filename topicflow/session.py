@@ -95,3 +95,12 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(p, True)
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern on the file system (sorted)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p) or []
+    return sorted(str(s.getPath().toString()) for s in found)
