@@ -26,12 +26,32 @@ from topicflow.session import delete_own_path, list_paths, path_exists, rename_p
 def run_query(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int], None] | None = None,
               fmt: str | None = None, path: str | None = None, output_mode: str = "append",
               processing_time: str | None = None, query_name: str | None = None,
-              wait: bool = True, options: dict | None = None) -> StreamingQuery:
+              wait: bool = True, options: dict | None = None,
+              state_partitions: int | None = None) -> StreamingQuery:
     """Start ``df`` with a checkpoint; by default drain all available input and wait.
 
     ``sink`` is a ``foreachBatch`` function; otherwise ``fmt``/``path`` name a
-    built-in sink (e.g. parquet, console).
+    built-in sink (e.g. parquet, console).  ``state_partitions`` fixes the
+    number of shuffle (and state store) partitions of a new checkpoint; it is
+    read once when the query starts and kept in the checkpoint afterwards.
     """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = _start(df, checkpoint, sink, fmt, path, output_mode, processing_time, query_name, options)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    if wait:
+        if processing_time:
+            q.processAllAvailable()
+        else:
+            q.awaitTermination()
+    return q
+
+
+def _start(df, checkpoint, sink, fmt, path, output_mode, processing_time, query_name, options) -> StreamingQuery:
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if query_name:
         w = w.queryName(query_name)
@@ -44,21 +64,16 @@ def run_query(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int]
         if path:
             w = w.option("path", path)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
-    q = w.start()
-    if wait:
-        if processing_time:
-            q.processAllAvailable()
-        else:
-            q.awaitTermination()
-    return q
+    return w.start()
 
 
 class BatchSink:
     """Idempotent ``foreachBatch`` sink writing each batch once to ``<path>/batch=<id>``.
 
     ``transform`` maps the batch DataFrame (and id) to what is written; it may
-    return ``None`` to write nothing.  With ``snapshot=True`` (complete-mode
-    results) readers use only the newest batch folder, see ``latest``.
+    return ``None`` to write nothing.  For complete-mode results, where every
+    batch holds the whole table, readers use only the newest batch (``latest``);
+    for update-mode results, the newest row per key (``latest_per_key``).
     """
 
     def __init__(self, spark: SparkSession, path: str,
@@ -110,3 +125,10 @@ class BatchSink:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(done[-1].rsplit("/", 1)[0])
+
+    def latest_per_key(self, keys: list[str], schema=None) -> DataFrame:
+        """Newest row per key over all batches (the final state of update-mode output)."""
+        df = self.read_all(schema)
+        others = [c for c in df.columns if c not in keys and c != "batch"]
+        newest = F.max(F.struct("batch", *others)).alias("__n")
+        return df.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__n.{c}").alias(c) for c in others])
