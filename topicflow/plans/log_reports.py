@@ -457,3 +457,31 @@ def balanced_share_plan(spark: SparkSession, tables_dir: str, topic: str = "tele
     sizes = partition_sizes(_records(spark, tables_dir, topic=topic), topics)
     return sizes.groupBy("topic").applyInPandas(
         _greedy_shares(readers), "reader int, partition int, records bigint, reader_records bigint")
+
+
+def session_activity(spark: SparkSession, tables_dir: str, topic: str = "clickstream",
+                     gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per key: a session ends after ``gap_minutes`` without a
+    record.  Uses ``sessionize`` (hour buckets), so a hot key does not land in
+    one task."""
+    from topicflow.functions.codecs import text
+    from topicflow.operators.scans import sessionize
+    r = (_records(spark, tables_dir, "key", "timestamp", "timestampType", topic=topic)
+         .where(F.col("key").isNotNull() & (F.col("timestampType") != -1)))
+    s = sessionize(r, ["key"], "timestamp", gap_minutes * 60)
+    return (s.groupBy("key", "session_id")
+            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+                 F.count(F.lit(1)).alias("records"))
+            .select(text("key").alias("key"), "session_start", "session_end", "records"))
+
+
+SESSION_ACTIVITY_SQL = f"""
+WITH r AS (SELECT key, "timestamp" FROM {DISTINCT_RECORDS}
+           WHERE topic = 'clickstream' AND key IS NOT NULL AND "timestampType" <> -1),
+s AS (SELECT *, LAG("timestamp") OVER (PARTITION BY key ORDER BY "timestamp") AS prev FROM r),
+f AS (SELECT *, SUM(CASE WHEN prev IS NULL OR epoch_us("timestamp") - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY key ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT decode(key) AS key, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end,
+       COUNT(*)::BIGINT AS records
+FROM f GROUP BY key, sid
+"""

@@ -43,7 +43,7 @@ def outbox_latency_summary(spark: SparkSession, tables_dir: str, slow_minutes: i
 OUTBOX_LATENCY_SUMMARY_SQL = """
 WITH m AS (SELECT DISTINCT * FROM outbox),
 l AS (SELECT *, epoch_ms(arrived) - epoch_ms(created) AS lat FROM m)
-SELECT topic, CAST(arrived AS DATE) AS day, COUNT(*)::BIGINT AS messages, COUNT(created)::BIGINT AS with_created,
+SELECT topic, CAST(timezone('UTC', arrived) AS DATE) AS day, COUNT(*)::BIGINT AS messages, COUNT(created)::BIGINT AS with_created,
        AVG(lat) AS mean_latency_ms, MAX(lat)::BIGINT AS max_latency_ms,
        COUNT(*) FILTER (WHERE lat > 600000)::BIGINT AS slow
 FROM l GROUP BY ALL

@@ -217,7 +217,7 @@ def telemetry_to_table(spark: SparkSession, tables_dir: str, topic: str = "telem
 TELEMETRY_TO_TABLE_SQL = f"""
 WITH {_TELEMETRY_CTE}
 SELECT "partition", "offset", device, seq, temp_c, battery, fw, "timestamp" AS ts,
-       CASE WHEN "timestampType" <> -1 THEN CAST("timestamp" AS DATE) END AS day
+       CASE WHEN "timestampType" <> -1 THEN CAST(timezone('UTC', "timestamp") AS DATE) END AS day
 FROM t WHERE ok
 """
 
@@ -233,7 +233,7 @@ TIMESTAMP_REPORT_SQL = f"""
 SELECT topic, "partition", "offset", decode(key) AS key,
        CASE "timestampType" WHEN 0 THEN 'CreateTime' WHEN 1 THEN 'LogAppendTime' WHEN -1 THEN 'NoTimestampType' END
            AS timestamp_type,
-       strftime("timestamp", '%H:%M:%S.%g') AS time
+       strftime(timezone('UTC', "timestamp"), '%H:%M:%S.%g') AS time
 FROM {DISTINCT_RECORDS} WHERE topic IN ('alerts', 'plain-text')
 """
 

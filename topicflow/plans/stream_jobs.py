@@ -104,7 +104,7 @@ trades AS (SELECT "timestamp", "timestampType", j ->> 'symbol' AS symbol, (j ->>
 
 TRADE_FEED_VWAP_SQL = f"""
 WITH {_TRADE_STREAM_CTE}
-SELECT CAST("timestamp" AS DATE) AS batch_date, symbol, COUNT(*)::BIGINT AS trades, SUM(volume)::BIGINT AS total_volume,
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS batch_date, symbol, COUNT(*)::BIGINT AS trades, SUM(volume)::BIGINT AS total_volume,
        SUM(price * volume) AS total_amount, CASE WHEN SUM(volume) <> 0 THEN SUM(price * volume) / SUM(volume) END AS vwap
 FROM trades GROUP BY ALL
 """
@@ -192,7 +192,7 @@ def stream_partition_report(spark: SparkSession, tables_dir: str, topic: str = "
 
 
 STREAM_PARTITION_REPORT_SQL = f"""
-WITH r AS (SELECT CAST("timestamp" AS DATE) AS batch_date, "partition" FROM {DISTINCT_RECORDS} WHERE topic = 'telemetry'),
+WITH r AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS batch_date, "partition" FROM {DISTINCT_RECORDS} WHERE topic = 'telemetry'),
 c AS (SELECT batch_date, "partition", COUNT(*) AS n FROM r GROUP BY ALL),
 g AS (SELECT d.batch_date, UNNEST(range(t.partitions)) AS "partition"
       FROM (SELECT DISTINCT batch_date FROM r) d, (SELECT partitions FROM topics WHERE topic = 'telemetry') t),
@@ -236,7 +236,7 @@ def multi_topic_partition_map(spark: SparkSession, tables_dir: str, topics=("pla
 MULTI_TOPIC_PARTITION_MAP_SQL = f"""
 WITH n AS (SELECT topic, UNNEST(range(partitions)) AS "partition" FROM topics WHERE topic IN ('plain-text', 'audit-log')),
 num AS (SELECT topic, "partition", (ROW_NUMBER() OVER (ORDER BY topic, "partition") - 1)::INT AS spark_partition FROM n),
-c AS (SELECT CAST(r."timestamp" AS DATE) AS batch_date, num.spark_partition, r.topic, r."partition", COUNT(*) AS records
+c AS (SELECT CAST(timezone('UTC', r."timestamp") AS DATE) AS batch_date, num.spark_partition, r.topic, r."partition", COUNT(*) AS records
       FROM {DISTINCT_RECORDS} r JOIN num ON num.topic = r.topic AND num."partition" = r."partition" GROUP BY ALL)
 SELECT batch_date, spark_partition, topic, "partition", records::BIGINT AS records,
        (SUM(records) OVER (PARTITION BY batch_date, spark_partition))::BIGINT AS spark_partition_records FROM c
@@ -498,7 +498,7 @@ def restart_after_failure(spark: SparkSession, tables_dir: str, topic: str = "te
 
 
 RESTART_AFTER_FAILURE_SQL = f"""
-SELECT CAST("timestamp" AS DATE) AS batch_date, COUNT(*)::BIGINT AS records
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS batch_date, COUNT(*)::BIGINT AS records
 FROM {DISTINCT_RECORDS} WHERE topic = 'telemetry' GROUP BY ALL
 """
 

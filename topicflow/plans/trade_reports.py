@@ -144,7 +144,7 @@ def vwap_by_venue_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 VWAP_BY_VENUE_DAY_SQL = f"""
 WITH {_TRADES_CTE}
-SELECT CAST(traded_at AS DATE) AS day, symbol, venue, COUNT(*)::BIGINT AS trades, SUM(volume)::BIGINT AS volume,
+SELECT CAST(timezone('UTC', traded_at) AS DATE) AS day, symbol, venue, COUNT(*)::BIGINT AS trades, SUM(volume)::BIGINT AS volume,
        SUM(price * volume) AS amount, SUM(price * volume) / SUM(volume) AS vwap
 FROM trades GROUP BY ALL
 """
@@ -184,7 +184,7 @@ def top_symbols_by_volume(spark: SparkSession, tables_dir: str, k: int = 5) -> D
 
 TOP_SYMBOLS_BY_VOLUME_SQL = f"""
 WITH {_TRADES_CTE},
-p AS (SELECT CAST(traded_at AS DATE) AS day, symbol, SUM(volume) AS volume, COUNT(*) AS trades FROM trades GROUP BY ALL),
+p AS (SELECT CAST(timezone('UTC', traded_at) AS DATE) AS day, symbol, SUM(volume) AS volume, COUNT(*) AS trades FROM trades GROUP BY ALL),
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY volume DESC, symbol ASC) AS rn,
              volume / SUM(volume) OVER (PARTITION BY day) AS share FROM p)
 SELECT day, rn::INT AS rank, symbol, volume::BIGINT AS volume, trades::BIGINT AS trades, share FROM r WHERE rn <= 5
