@@ -18,7 +18,6 @@ from topicflow.operators.diagnostics import partition_sizes
 from topicflow.operators.records import stamp_records as stamp
 from topicflow.operators.routing import route_by_key, route_to_partition
 from topicflow.plans.sqlparts import murmur2_ctes
-from topicflow.schemas import OUTBOX
 from topicflow.session import new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import stream_table
@@ -162,8 +161,7 @@ def outbox_exactly_once_publish(spark: SparkSession, tables_dir: str, work_dir:
     """
     work = work_dir or new_work_dir(spark, "outbox-once")
     topics = read_table(spark, tables_dir, "topics")
-    src = (spark.readStream.schema(OUTBOX).option("pathGlobFilter", "outbox.parquet")
-           .option("maxFilesPerTrigger", str(max_files_per_trigger or 1000)).parquet(tables_dir))
+    src = stream_table(spark, tables_dir, "outbox", max_files_per_trigger=max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         return route_by_key(batch, topics).select(

@@ -104,3 +104,11 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(p) or []
     return sorted(str(s.getPath().toString()) for s in found)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.schemas import RECORD
-from topicflow.sources.tables import read_table
+from topicflow.schemas import RECORD, TABLE_SCHEMAS
+from topicflow.session import is_dir
+from topicflow.sources.tables import read_table, table_path
 
 
 def _kafka_stream(spark: SparkSession, topics: Sequence[str], kafka_options: dict) -> DataFrame:
@@ -27,15 +28,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str = "topic_log",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the record files of table ``name`` in ``tables_dir``.
 
-    Files present when the query starts are read too (the file source starts
-    from the earliest file), which is what "subscribe from earliest" means for
-    landed files.
+    The table is either one file ``<name>.parquet`` or a folder of that name
+    into which new files land over time.  Files present when the query starts
+    are read too (the file source starts from the earliest file), which is
+    what "subscribe from earliest" means for landed files.
     """
-    reader = (spark.readStream.schema(RECORD)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS.get(name, RECORD))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    folder = table_path(tables_dir, name)
+    if is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def subscribe(spark: SparkSession, topic: str, tables_dir: str | None = None,
