@@ -45,18 +45,19 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: str, bucket: Column
     """
     group = list(group)
     b, v = "__bucket", "__scan_value"
-    data = df.withColumn(b, bucket).withColumn(v, value)
-    if direction == "before":
-        frame = (Window.unboundedPreceding, 0 if include_current else -1)
-        bframe = (Window.unboundedPreceding, -1)
-    else:
-        frame = (0 if include_current else 1, Window.unboundedFollowing)
-        bframe = (1, Window.unboundedFollowing)
-    w_in = Window.partitionBy(*group, b).orderBy(F.col(order)).rangeBetween(*frame)
-    data = data.withColumn("__in_bucket", _agg(kind, F.col(v)).over(w_in))
-
-    per_bucket = data.groupBy(*group, b).agg(_agg(kind, F.col(v)).alias("__bucket_total"))
-    w_b = Window.partitionBy(*group).orderBy(b).rowsBetween(*bframe)
+    base = df.withColumn(b, bucket).withColumn(v, value)
+    # Frames always run from "unbounded preceding", which Spark evaluates
+    # incrementally; an "after" scan is a "before" scan over descending order
+    # (a frame ending at "unbounded following" would be recomputed per row).
+    desc = direction != "before"
+    order_col = F.col(order).desc() if desc else F.col(order)
+    frame = (Window.unboundedPreceding, 0 if include_current else -1)
+    w_in = Window.partitionBy(*group, b).orderBy(order_col).rangeBetween(*frame)
+    data = base.withColumn("__in_bucket", _agg(kind, F.col(v)).over(w_in))
+
+    per_bucket = base.groupBy(*group, b).agg(_agg(kind, F.col(v)).alias("__bucket_total"))
+    w_b = (Window.partitionBy(*group).orderBy(F.col(b).desc() if desc else F.col(b))
+           .rowsBetween(Window.unboundedPreceding, -1))
     per_bucket = per_bucket.select(*group, b, _agg(kind, F.col("__bucket_total")).over(w_b).alias("__other"))
 
     joined = data.join(per_bucket, [*group, b], "left")

@@ -345,11 +345,16 @@ def misrouted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     topics = read_table(spark, tables_dir, "topics").select("topic", "partitions", "initial_partitions", "grown_at")
     r = (_records(spark, tables_dir, "key", "timestamp", "timestampType")
          .where(F.col("key").isNotNull() & (F.col("timestampType") != -1)))
-    r = r.join(F.broadcast(topics), "topic")
-    expected = key_partition(F.col("key"), _partitions_at_append(topics))
-    return (r.groupBy("topic")
-            .agg(F.count(F.lit(1)).alias("keyed_records"),
-                 F.count(F.when(F.col("partition") != expected, 1)).alias("misrouted")))
+    # Count records per (topic, key, partition, partition count at append) first,
+    # so the hash runs once per group instead of once per record.
+    groups = (r.join(F.broadcast(topics), "topic")
+              .groupBy("topic", "key", "partition", _partitions_at_append(topics).alias("__n"))
+              .agg(F.count(F.lit(1)).alias("__c")))
+    expected = key_partition(F.col("key"), F.col("__n"))
+    return (groups.groupBy("topic")
+            .agg(F.sum("__c").cast("bigint").alias("keyed_records"),
+                 F.coalesce(F.sum(F.when(F.col("partition") != expected, F.col("__c"))), F.lit(0)).cast("bigint")
+                 .alias("misrouted")))
 
 
 MISROUTED_RECORDS_SQL = f"""
