@@ -2,10 +2,13 @@
 
 A record is identified by (topic, partition, offset).  Landed logs may carry
 exact copies of a record (a replayed landing batch); ``distinct_records`` keeps
-one.  It plans as a hash aggregate on the three identity columns with a
-map-side partial step, so copies collapse before the shuffle and the shuffle is
-spread evenly by offset even when one key or partition is hot.  Only columns
-that later steps use are carried through it (Catalyst prunes the rest).
+one.  Because repeated rows of one id are copies, a ``distinct`` over the
+projected columns is the same as keeping one row per id, and it plans as a
+hash aggregate with every column as grouping key (a ``first()`` over binary
+columns would force a sort-based aggregate).  Copies collapse map-side before
+the shuffle, and the shuffle hashes the whole row, so it stays even when one
+key or partition is hot.  Callers project only the columns later steps use.
+``replay_duplicate_report`` is the check that repeated rows really are copies.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ TIMESTAMP_TYPE_NAMES = {0: "CreateTime", 1: "LogAppendTime", -1: "NoTimestampTyp
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per (topic, partition, offset), for tables whose repeated ids are copies."""
+    return records.distinct()
 
 
 def timed(records: DataFrame) -> DataFrame:

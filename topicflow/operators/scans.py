@@ -41,7 +41,8 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: str, bucket: Column
 
     ``order`` must be a numeric column; ``bucket`` must be a non-decreasing
     function of it (e.g. ``floor(order / width)``), so equal order values share
-    a bucket.  Rows where ``value`` is null do not contribute.
+    a bucket.  Rows where ``value`` is null do not contribute.  Group and order
+    columns must not be null.
     """
     group = list(group)
     b, v = "__bucket", "__scan_value"
@@ -55,12 +56,17 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: str, bucket: Column
     w_in = Window.partitionBy(*group, b).orderBy(order_col).rangeBetween(*frame)
     data = base.withColumn("__in_bucket", _agg(kind, F.col(v)).over(w_in))
 
-    per_bucket = base.groupBy(*group, b).agg(_agg(kind, F.col(v)).alias("__bucket_total"))
+    # Derived from the windowed rows, which are already partitioned by
+    # (group, bucket): this aggregate needs no shuffle of its own.
+    per_bucket = data.groupBy(*group, b).agg(_agg(kind, F.col(v)).alias("__bucket_total"))
     w_b = (Window.partitionBy(*group).orderBy(F.col(b).desc() if desc else F.col(b))
            .rowsBetween(Window.unboundedPreceding, -1))
     per_bucket = per_bucket.select(*group, b, _agg(kind, F.col("__bucket_total")).over(w_b).alias("__other"))
 
-    joined = data.join(per_bucket, [*group, b], "left")
+    # Every (group, bucket) of the data has a row in ``per_bucket``, so an inner
+    # join keeps all rows; it also lets both branches carry the same inferred
+    # not-null filters, so Spark computes the shared input once and reuses it.
+    joined = data.join(per_bucket, [*group, b])
     if kind == "sum":
         combined = F.coalesce(F.col("__in_bucket"), F.lit(0)) + F.coalesce(F.col("__other"), F.lit(0))
     else:

@@ -148,11 +148,14 @@ def hot_keys_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     The ``row_number() <= k`` filter plans a partial window-group limit before
     the shuffle, so each task forwards at most ``k`` keys per topic.
     """
-    r = _records(spark, tables_dir, "key")
-    totals = r.groupBy("topic").agg(F.count(F.lit(1)).alias("__total"))
-    counts = r.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
-    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
-    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    per_key = _records(spark, tables_dir, "key").groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    # Totals (keyless records included) come from the same per-key counts, and
+    # the keyless row is ranked last and dropped after ranking, so both uses
+    # share one scan and one de-duplication.
+    totals = per_key.groupBy("topic").agg(F.sum("records").alias("__total"))
+    w = Window.partitionBy("topic").orderBy(F.col("key").isNull(), F.col("records").desc(), F.col("key").asc())
+    top = (per_key.withColumn("rank", F.row_number().over(w))
+           .where((F.col("rank") <= k) & F.col("key").isNotNull()))
     return (top.join(F.broadcast(totals), "topic")
             .select("topic", F.col("rank").cast("int"), "key", "records",
                     (F.col("records") / F.col("__total")).alias("share")))
