@@ -177,3 +177,29 @@ def test_key_clusters_and_anomaly_scores(spark):
         std = (sum((p - mean) ** 2 for p in hist) / (len(hist) - 1)) ** 0.5
         assert r["baseline_trades"] == len(hist)
         assert r["z_score"] == pytest.approx((r["price"] - mean) / std, rel=1e-6)
+
+
+def test_payload_codec_round_trip_and_failfast(spark):
+    from topicflow.functions.codecs import decode_payload, encode_payload
+    df = spark.createDataFrame([("A", 1.5, 3), ("B", None, 4)], "symbol string, price double, volume long")
+    back = df.select(decode_payload(encode_payload("symbol", "price", "volume"),
+                                    "symbol string, price double, volume long").alias("p")).select("p.*")
+    assert sorted(map(tuple, back.collect())) == [("A", 1.5, 3), ("B", None, 4)]
+    bad = spark.createDataFrame([("{x",)], "v string")  # a malformed payload, made up for the test
+    with pytest.raises(Exception):
+        bad.select(decode_payload("v", "a int")).collect()
+    assert bad.select(decode_payload("v", "a int", mode="PERMISSIVE").alias("p")).collect()[0]["p"]["a"] is None
+
+
+def test_console_sink_prints_batches(spark, tmp_tables, tmp_path, capfd):
+    from tests.tables import Log, topic_row, write_tables
+    from topicflow.operators.records import decode_strings
+    from topicflow.sources.topics import subscribe
+    from topicflow.streaming.publish import to_console
+    log = Log()
+    for n in range(1, 4):
+        log.publish_by_key("t", 4, f"key_{n}", f"string_{n}")
+    write_tables(tmp_tables, log, [topic_row("t", 4)])
+    to_console(decode_strings(subscribe(spark, "t", tmp_tables)), str(tmp_path / "cp"))
+    out = capfd.readouterr().out
+    assert "Batch: 0" in out and all(f"string_{n}" in out for n in range(1, 4))

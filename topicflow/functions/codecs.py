@@ -87,3 +87,17 @@ def encode_trade(symbol: Column | str, price: Column | str, volume: Column | str
     body = F.to_json(F.struct(s.alias("symbol"), p.alias("price"), v.alias("volume")),
                      {"ignoreNullFields": "false"})
     return body.cast("binary")
+
+
+def encode_payload(*cols: Column | str) -> Column:
+    """Pack typed columns into a JSON object payload (bytes); nulls are written as JSON null."""
+    return F.to_json(F.struct(*[_c(c) for c in cols]), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def decode_payload(value: Column | str, schema, mode: str = "FAILFAST") -> Column:
+    """Unpack a JSON payload into a struct of ``schema`` (a StructType or DDL string).
+
+    ``mode`` is ``FAILFAST`` (a malformed payload fails the job) or
+    ``PERMISSIVE`` (it decodes to nulls).
+    """
+    return F.from_json(_c(value).cast("string"), schema, {"mode": mode})

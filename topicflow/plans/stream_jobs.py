@@ -31,6 +31,7 @@ from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.session import list_paths, new_work_dir, path_exists, rename_path
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import subscribe_many
+from topicflow.streaming.publish import publish_stream
 from topicflow.streaming.readers import commit_positions, reader_shares, resume_from
 from topicflow.streaming.runner import BatchSink, run_query
 from topicflow.streaming import writer as writer_module
@@ -298,15 +299,9 @@ def running_count_relay(spark: SparkSession, tables_dir: str, topic: str = "plai
     relay = f"{work}/relay-topic"
     total = topic_stream(spark, tables_dir, topic).groupBy().agg(F.count(F.lit(1)).alias("count"))
 
-    def to_relay(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select(F.lit("RunningCount").cast("binary").alias("key"),
-                            F.col("count").cast("string").cast("binary").alias("value"),
-                            F.lit("relay").alias("topic"), F.lit(0).alias("partition"),
-                            F.lit(batch_id).cast("bigint").alias("offset"),
-                            F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
-
-    q1 = run_query(total, f"{work}/checkpoint-count", sink=BatchSink(spark, relay, to_relay),
-                   output_mode="complete", wait=False, state_partitions=_state_partitions(spark))
+    q1 = publish_stream(total, "relay", f"{work}/checkpoint-count", key=lambda: F.lit("RunningCount"),
+                        value=lambda: F.col("count"), path=relay, output_mode="complete", wait=False,
+                        state_partitions=_state_partitions(spark))
     q1.awaitTermination()
     from topicflow.schemas import RECORD
     relayed = (spark.readStream.schema(RECORD).option("basePath", relay).parquet(f"{relay}/batch=*")
