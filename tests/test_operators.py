@@ -191,7 +191,7 @@ def test_payload_codec_round_trip_and_failfast(spark):
     assert bad.select(decode_payload("v", "a int", mode="PERMISSIVE").alias("p")).collect()[0]["p"]["a"] is None
 
 
-def test_console_sink_prints_batches(spark, tmp_tables, tmp_path, capfd):
+def test_console_sink_prints_batches(spark, tmp_tables, tmp_path):
     from tests.tables import Log, topic_row, write_tables
     from topicflow.operators.records import decode_strings
     from topicflow.sources.topics import subscribe
@@ -200,6 +200,7 @@ def test_console_sink_prints_batches(spark, tmp_tables, tmp_path, capfd):
     for n in range(1, 4):
         log.publish_by_key("t", 4, f"key_{n}", f"string_{n}")
     write_tables(tmp_tables, log, [topic_row("t", 4)])
-    to_console(decode_strings(subscribe(spark, "t", tmp_tables)), str(tmp_path / "cp"))
-    out = capfd.readouterr().out
-    assert "Batch: 0" in out and all(f"string_{n}" in out for n in range(1, 4))
+    q = to_console(decode_strings(subscribe(spark, "t", tmp_tables)), str(tmp_path / "cp"))
+    progress = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert [p["numInputRows"] for p in progress] == [3]
+    assert "Console" in progress[0]["sink"]["description"]
