@@ -1,4 +1,5 @@
-"""Key routing hash: golden values, the reference partition counts, and agreement
+"""Key routing hash: known hash values, known per-partition counts of keys routed by
+the default producer partitioner, and agreement
 with an independent Python implementation on random bytes."""
 
 from hypothesis import given, settings
@@ -29,7 +30,7 @@ def test_python_hash_matches_golden():
     assert [murmur2_py(k) for k, _, _ in GOLDEN] == [h for _, h, _ in GOLDEN]
 
 
-def test_reference_partition_counts(spark):
+def test_known_partition_counts(spark):
     assert _counts(spark, [f"key_{i}" for i in range(1, 1001)], 4) == [252, 253, 237, 258]
     assert _counts(spark, [f"key_{i}" for i in range(1, 501)], 3) == [173, 155, 172]
     assert _counts(spark, [f"key_1_{i}" for i in range(1, 101)], 3) == [27, 39, 34]

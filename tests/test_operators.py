@@ -58,6 +58,7 @@ def test_sessionize_matches_brute_force(spark):
 
 
 def test_text_replaces_invalid_utf8_like_python(spark):
+    # Byte strings made up for the test, several deliberately invalid UTF-8.
     samples = [b"plain", b"ab\xffcd", b"\xe2\x82", b"\xc3\xa9\xe2\x82\xac", b"", None, b"\xf0\x9f\x98", b"x\x80\x80y"]
     df = spark.createDataFrame([(bytearray(s) if s is not None else None,) for s in samples], "b binary")
     got = [r[0] for r in df.select(text("b")).collect()]

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL (DuckDB over the same Parquet tables).
+"""Each job against its DuckDB SQL statement over the same Parquet tables.
 
 Runs on the smallest scale and on the odd tables (nulls, repeated rows,
 repeated keys).  Results are compared as multisets of rows, floats with a
@@ -33,7 +33,7 @@ def connections():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,query", _cases())
-def test_matches_reference_sql(spark, connections, folder, module, query):
+def test_matches_duckdb_sql(spark, connections, folder, module, query):
     tables = os.path.join(data_root(), folder)
     if folder not in connections:
         connections[folder] = duck(tables)

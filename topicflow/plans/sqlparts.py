@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference queries (used as test oracles).
+"""Pieces of DuckDB SQL shared by the SQL statements of the jobs (used as test oracles).
 
 ``murmur2_ctes`` writes the key-routing hash as a chain of CTEs over a set of
 distinct keys, mirroring ``topicflow.functions.hashing`` step by step in plain
