@@ -468,15 +468,16 @@ def balanced_share_plan(spark: SparkSession, tables_dir: str, topic: str = "tele
 
 
 def session_activity(spark: SparkSession, tables_dir: str, topic: str = "clickstream",
-                     gap_minutes: int = 30) -> DataFrame:
+                     gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
     """Activity sessions per key: a session ends after ``gap_minutes`` without a
-    record.  Uses ``sessionize`` (hour buckets), so a hot key does not land in
-    one task."""
+    record.  Uses ``sessionize`` over time buckets of ``bucket_seconds``, so a
+    hot key is spread over one task per bucket instead of one task; use
+    smaller buckets when a single key holds a large share of the log."""
     from topicflow.functions.codecs import text
     from topicflow.operators.scans import sessionize
     r = (_records(spark, tables_dir, "key", "timestamp", "timestampType", topic=topic)
          .where(F.col("key").isNotNull() & (F.col("timestampType") != -1)))
-    s = sessionize(r, ["key"], "timestamp", gap_minutes * 60)
+    s = sessionize(r, ["key"], "timestamp", gap_minutes * 60, bucket_seconds)
     return (s.groupBy("key", "session_id")
             .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias("records"))

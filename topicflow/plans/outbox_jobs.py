@@ -25,8 +25,10 @@ from topicflow.streaming.runner import BatchSink, run_query
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outbox rows with retried sends (same msg_id, identical rows) collapsed."""
-    return read_table(spark, tables_dir, "outbox").dropDuplicates(["msg_id"])
+    """Outbox rows with retried sends collapsed.  Rows sharing a msg_id are
+    identical, so ``distinct`` keeps one per message and plans as a hash
+    aggregate (``first()`` over the string columns would need a sort)."""
+    return read_table(spark, tables_dir, "outbox").distinct()
 
 
 def outbox_latency_summary(spark: SparkSession, tables_dir: str, slow_minutes: int = 10) -> DataFrame:

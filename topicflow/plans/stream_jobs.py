@@ -71,7 +71,6 @@ def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None =
     work = work_dir or new_work_dir(spark, "trade-feed")
     topics = trade_topics(spark, tables_dir)
     numbering = number_topic_partitions(_partitions_of(spark, tables_dir, topics), topics)
-    tasks = max(1, numbering.count())
     maps = BatchSink(spark, f"{work}/partition_map")
     quarantine = BatchSink(spark, f"{work}/quarantine")
     summaries = BatchSink(spark, f"{work}/summaries")
@@ -79,10 +78,10 @@ def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None =
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("trade", decode_trade("value")).persist()
         try:
-            laid_out = (batch.join(F.broadcast(numbering), ["topic", "partition"])
-                        .repartitionById(tasks, F.col("spark_partition"))
-                        .withColumn("spark_partition", F.spark_partition_id()))
-            maps(partition_map(laid_out), batch_id)
+            # Read tasks are numbered per (topic, partition) as the Kafka source
+            # lays them out; only the ids are joined, no payload is moved.
+            ids = batch.select("topic", "partition").join(F.broadcast(numbering), ["topic", "partition"])
+            maps(partition_map(ids), batch_id)
             quarantine(batch.where(F.col("trade").isNull())
                        .select("topic", "partition", "offset", F.lit("undecodable").alias("reason")), batch_id)
             trades = batch.where(F.col("trade").isNotNull()).select(_batch_date(), "trade.*")
@@ -219,9 +218,10 @@ def multi_topic_partition_map(spark: SparkSession, tables_dir: str, topics=("pla
     tasks = max(1, numbering.count())
 
     def tasks_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        laid_out = (batch.join(F.broadcast(numbering), ["topic", "partition"])
+        ids = batch.select(_batch_date(), "topic", "partition")  # only ids are moved, never payloads
+        laid_out = (ids.join(F.broadcast(numbering), ["topic", "partition"])
                     .repartitionById(tasks, F.col("spark_partition"))
-                    .select(_batch_date(), F.spark_partition_id().alias("spark_partition"), "topic", "partition"))
+                    .select("batch_date", F.spark_partition_id().alias("spark_partition"), "topic", "partition"))
         return laid_out.groupBy("batch_date", "spark_partition", "topic", "partition").agg(
             F.count(F.lit(1)).alias("records"))
 
