@@ -26,5 +26,7 @@ def spark():
 
 @pytest.fixture
 def tmp_tables(tmp_path):
-    """A fresh folder for tables a test builds."""
-    return str(tmp_path)
+    """A fresh folder for tables a test builds (work folders go next to it)."""
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    return str(folder)

@@ -36,10 +36,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str = "topic_log",
     reader = spark.readStream.schema(TABLE_SCHEMAS.get(name, RECORD))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder = table_path(tables_dir, name)
-    if is_dir(spark, folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    path = table_path(tables_dir, name)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    # A single file: the file source lists folders, so give it a glob that
+    # matches exactly this file (other folders next to it are never listed).
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def subscribe(spark: SparkSession, topic: str, tables_dir: str | None = None,
