@@ -250,3 +250,21 @@ def test_topic_snapshot(spark, tmp_tables):
     sizes = [sum(1 for r in got if r["partition"] == p) for p in range(4)]
     assert sizes == [1, 1, 3, 0]
     assert len(payload_jobs.topic_snapshot(spark, tmp_tables, "s", n=2).collect()) == 2
+
+
+@pytest.mark.parametrize("dedup", ["state", "offsets"])
+def test_replayed_landing_files_are_read_once(spark, tmp_tables, tmp_path, dedup):
+    write_tables(tmp_tables, topics=[topic_row("t", 2)])
+    log, work = Log(), str(tmp_path / f"work-{dedup}")
+    for n in range(10):
+        log.append("t", n % 2, f"k{n}", f"v{n}", ts=T0 + dt.timedelta(seconds=n))
+    first = list(log.rows)
+    land(tmp_tables, log)
+    got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work, dedup=dedup)
+    assert sum(r["records"] for r in got.collect()) == 10
+    log.rows = [dict(r) for r in first[5:]]  # a replayed landing batch: copies of records already read
+    for n in range(10, 16):
+        log.append("t", n % 2, f"k{n}", f"v{n}", ts=T0 + dt.timedelta(seconds=n))
+    land(tmp_tables, log)
+    got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work, dedup=dedup).collect()
+    assert sorted((r["partition"], r["records"]) for r in got) == [(0, 8), (1, 8)]

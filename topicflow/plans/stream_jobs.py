@@ -31,6 +31,7 @@ from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.session import list_paths, new_work_dir, path_exists, rename_path
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import subscribe_many
+from topicflow.streaming.dedup import OffsetDedup
 from topicflow.streaming.publish import publish_stream
 from topicflow.streaming.readers import commit_positions, reader_shares, resume_from
 from topicflow.streaming.runner import BatchSink, run_query
@@ -43,11 +44,23 @@ def _state_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | str) -> DataFrame:
-    """Stream of distinct records of ``topics`` from the earliest record."""
+def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | str, dedup: str = "state") -> DataFrame:
+    """Stream of records of ``topics`` from the earliest record.
+
+    ``dedup="state"`` drops replayed copies with streaming de-duplication
+    (exact in any arrival order; state holds every record id).  With
+    ``"offsets"`` the stream is left as is and the job's batch function is
+    wrapped in ``OffsetDedup`` (state: one high-water mark per partition).
+    """
     if isinstance(topics, str):
         topics = [topics]
-    return subscribe_many(spark, list(topics), tables_dir).dropDuplicates(RECORD_ID)
+    s = subscribe_many(spark, list(topics), tables_dir)
+    return s.dropDuplicates(RECORD_ID) if dedup == "state" else s
+
+
+def _batch_fn(spark: SparkSession, work: str, dedup: str, fn):
+    """The job's batch function, preceded by offset de-duplication when asked for."""
+    return OffsetDedup(spark, f"{work}/marks").wrap(fn) if dedup == "offsets" else fn
 
 
 def _partitions_of(spark: SparkSession, tables_dir: str, topics: Sequence[str]) -> DataFrame:
@@ -60,7 +73,8 @@ def _batch_date():
 
 # --------------------------------------------------------------------------- trade feed
 
-def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                    dedup: str = "state") -> DataFrame:
     """Per batch date and symbol: trades, total volume, total amount and VWAP of the
     trade topics read as one stream.
 
@@ -89,8 +103,8 @@ def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None =
         finally:
             batch.unpersist()
 
-    run_query(topic_stream(spark, tables_dir, topics), f"{work}/checkpoint", sink=per_batch,
-              state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topics, dedup), f"{work}/checkpoint",
+              sink=_batch_fn(spark, work, dedup, per_batch), state_partitions=_state_partitions(spark))
     return merge_trade_summaries(summaries.read_all(), ["batch_date", "symbol"]).select(
         "batch_date", "symbol", "trades", "total_volume", "total_amount", "vwap")
 
@@ -171,7 +185,7 @@ FROM trades WHERE "timestampType" <> -1 GROUP BY ALL
 
 
 def stream_partition_report(spark: SparkSession, tables_dir: str, topic: str = "telemetry",
-                            work_dir: str | None = None) -> DataFrame:
+                            work_dir: str | None = None, dedup: str = "state") -> DataFrame:
     """Per batch date and partition of the topic (zeros included): records, and
     all records of that date."""
     work = work_dir or new_work_dir(spark, "partition-report")
@@ -180,8 +194,8 @@ def stream_partition_report(spark: SparkSession, tables_dir: str, topic: str = "
         return batch.groupBy(_batch_date(), "partition").agg(F.count(F.lit(1)).alias("records"))
 
     sink = BatchSink(spark, f"{work}/sizes", sizes)
-    run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint", sink=sink,
-              state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint",
+              sink=_batch_fn(spark, work, dedup, sink), state_partitions=_state_partitions(spark))
     counts = sink.read_all().groupBy("batch_date", "partition").agg(F.sum("records").alias("records"))
     n = _partitions_of(spark, tables_dir, [topic])
     grid = partition_range(counts.select("batch_date").distinct().crossJoin(F.broadcast(n.select("partitions"))))
@@ -247,7 +261,7 @@ SELECT batch_date, spark_partition, topic, "partition", records::BIGINT AS recor
 
 
 def subscribe_decode_strings(spark: SparkSession, tables_dir: str, topic: str = "plain-text",
-                             work_dir: str | None = None, show_rows: int = 20) -> DataFrame:
+                             work_dir: str | None = None, show_rows: int = 20, dedup: str = "state") -> DataFrame:
     """Every record of the topic as key and value text.  Each batch's new rows are
     written out, and the first ``show_rows`` of them printed."""
     work = work_dir or new_work_dir(spark, "decode-strings")
@@ -260,8 +274,8 @@ def subscribe_decode_strings(spark: SparkSession, tables_dir: str, topic: str =
         return out
 
     sink = BatchSink(spark, f"{work}/rows", rows)
-    run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint", sink=sink,
-              state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint",
+              sink=_batch_fn(spark, work, dedup, sink), state_partitions=_state_partitions(spark))
     return sink.read_all().select("key", "value")
 
 
