@@ -197,8 +197,9 @@ def stream_partition_report(spark: SparkSession, tables_dir: str, topic: str = "
     run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint",
               sink=_batch_fn(spark, work, dedup, sink), state_partitions=_state_partitions(spark))
     counts = sink.read_all().groupBy("batch_date", "partition").agg(F.sum("records").alias("records"))
-    n = _partitions_of(spark, tables_dir, [topic])
-    grid = partition_range(counts.select("batch_date").distinct().crossJoin(F.broadcast(n.select("partitions"))))
+    n = _partitions_of(spark, tables_dir, [topic]).collect()  # one row: the topic's partition count
+    dates = counts.select("batch_date").distinct().withColumn("partitions", F.lit(n[0]["partitions"] if n else 0))
+    grid = partition_range(dates)
     w = Window.partitionBy("batch_date")
     return (grid.join(counts, ["batch_date", "partition"], "left")
             .select("batch_date", "partition", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
@@ -357,10 +358,9 @@ def consumer_group_fan_out(spark: SparkSession, tables_dir: str, topic: str = "t
     for r, sink in sinks:
         part = sink.read_all().groupBy("partition").agg(F.sum("records").alias("records")).withColumn("reader", F.lit(r))
         got = part if got is None else got.unionByName(part)
-    grid = partition_range(_partitions_of(spark, tables_dir, [topic])).select("partition")
-    readers_df = spark.range(1, readers + 1).select(F.col("id").cast("int").alias("reader"))
-    grid = partition_range(readers_df.crossJoin(_partitions_of(spark, tables_dir, [topic]).select("partitions")))
-    del readers_df
+    # One row per reader and partition: the topic's partition range, expanded per reader.
+    grid = (partition_range(_partitions_of(spark, tables_dir, [topic]))
+            .select("partition", F.explode(F.sequence(F.lit(1), F.lit(readers))).alias("reader")))
     return (grid.join(got, ["reader", "partition"], "left")
             .select(F.col("reader").cast("int"), F.col("partition").cast("int"),
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
