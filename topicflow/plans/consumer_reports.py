@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from topicflow.functions.timecols import diff_ms, floor_to
 from topicflow.operators.records import distinct_records
 from topicflow.operators.scans import offset_bucket, ordered_scan
-from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.sources.tables import read_table
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]

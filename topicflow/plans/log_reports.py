@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.codecs import is_json_object, valid_utf8
 from topicflow.functions.hashing import key_partition, murmur2, positive_hash
-from topicflow.functions.timecols import diff_ms, floor_to
+from topicflow.functions.timecols import floor_to
 from topicflow.operators.diagnostics import partition_sizes
 from topicflow.operators.records import distinct_records, timed
 from topicflow.operators.scans import offset_bucket, ordered_scan
 from topicflow.plans.sqlparts import DISTINCT_RECORDS, murmur2_ctes
-from topicflow.session import new_work_dir
 from topicflow.sources.tables import read_table
 
 

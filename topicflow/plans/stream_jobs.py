@@ -445,7 +445,7 @@ def resume_after_growth(spark: SparkSession, tables_dir: str, topic: str = "audi
     run_query(topic_stream(spark, tables_dir, topic).where(F.col("partition") < initial),
               f"{work}/checkpoint-first", sink=first, state_partitions=_state_partitions(spark))
     got_first = first.read_all()
-    commits = (got_first.groupBy("topic", "partition").agg((F.max("max_offset") + 1).alias("next_offset")))
+    commits = commit_positions(got_first.withColumnRenamed("max_offset", "offset"))
     commits.write.mode("overwrite").parquet(f"{work}/commits")
     committed = spark.read.parquet(f"{work}/commits")
 
