@@ -107,7 +107,7 @@ def _commit_positions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return lv, recs
 
 
-def unread_records_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unread_records_by_group(spark: SparkSession, tables_dir: str, bucket_width: int = 1 << 20) -> DataFrame:
     """Per group and topic partition: records at or after the last valid commit.
 
     Commits and records are merged into one offset-ordered table per topic
@@ -119,7 +119,8 @@ def unread_records_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.lit(1).alias("is_rec"))
               .unionByName(lv.select("topic", "partition", F.col("next_offset").alias("offset"), "group_id",
                                      F.lit(0).alias("is_rec"))))
-    scanned = ordered_scan(merged, ["topic", "partition"], "offset", offset_bucket(), F.col("is_rec"), "sum", "below")
+    scanned = ordered_scan(merged, ["topic", "partition"], "offset", offset_bucket(width=bucket_width),
+                           F.col("is_rec"), "sum", "below")
     totals = recs.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("total"))
     return (scanned.where(F.col("is_rec") == 0).join(totals, ["topic", "partition"], "left")
             .select(*GROUP_PARTITION, (F.coalesce(F.col("total"), F.lit(0)) - F.col("below")).cast("bigint")
@@ -136,7 +137,7 @@ FROM lv
 """
 
 
-def consumer_time_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consumer_time_lag(spark: SparkSession, tables_dir: str, bucket_width: int = 1 << 20) -> DataFrame:
     """Per group and topic partition: the first record at or after the last valid
     commit, and how old it was at commit time (ms; negative if newer)."""
     lv, recs = _commit_positions(spark, tables_dir)
@@ -147,8 +148,8 @@ def consumer_time_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
               .unionByName(lv.select("topic", "partition", F.col("next_offset").alias("offset"), "group_id",
                                      "committed_at", F.lit(None).cast(recs.select(rec_struct).schema[0].dataType)
                                      .alias("rec"))))
-    scanned = ordered_scan(merged, ["topic", "partition"], "offset", offset_bucket(), F.col("rec"), "min", "first",
-                           direction="after", include_current=True)
+    scanned = ordered_scan(merged, ["topic", "partition"], "offset", offset_bucket(width=bucket_width),
+                           F.col("rec"), "min", "first", direction="after", include_current=True)
     first = F.col("first")
     return (scanned.where(F.col("group_id").isNotNull())
             .select(*GROUP_PARTITION, F.col("offset").alias("next_offset"),

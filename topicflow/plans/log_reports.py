@@ -230,12 +230,17 @@ FROM {DISTINCT_RECORDS} WHERE "timestampType" <> -1 GROUP BY ALL
 """
 
 
-def late_record_report(spark: SparkSession, tables_dir: str, late_seconds: int = 60) -> DataFrame:
+def late_record_report(spark: SparkSession, tables_dir: str, late_seconds: int = 60,
+                       bucket_width: int = 1 << 20) -> DataFrame:
     """Per topic: records, late records (more than ``late_seconds`` behind the
-    latest time seen at lower offsets of the same partition) and worst lateness."""
+    latest time seen at lower offsets of the same partition) and worst lateness.
+
+    The running maximum is an ``ordered_scan`` over offset ranges of
+    ``bucket_width``, so one window task sees at most that many offsets.
+    """
     r = _records(spark, tables_dir, "timestamp", "timestampType").where(F.col("timestampType") != -1)
     r = r.withColumn("__t", F.unix_micros("timestamp"))
-    r = ordered_scan(r, ["topic", "partition"], "offset", offset_bucket(), F.col("__t"), "max", "__prior")
+    r = ordered_scan(r, ["topic", "partition"], "offset", offset_bucket(width=bucket_width), F.col("__t"), "max", "__prior")
     lateness = F.floor((F.col("__prior") - F.col("__t")) / 1000).cast("bigint")
     r = r.withColumn("__late", F.when(lateness > F.lit(late_seconds * 1000), lateness))
     return (r.groupBy("topic")

@@ -112,7 +112,8 @@ FROM l WHERE x[1] IS NOT NULL
 """
 
 
-def profile_change_history(spark: SparkSession, tables_dir: str, topic: str = "profiles") -> DataFrame:
+def profile_change_history(spark: SparkSession, tables_dir: str, topic: str = "profiles",
+                           bucket_width: int = 1 << 20) -> DataFrame:
     """Change history per (partition, key) in offset order: version number and
     change kind (insert, update, unchanged, delete).
 
@@ -123,8 +124,8 @@ def profile_change_history(spark: SparkSession, tables_dir: str, topic: str = "p
     r = _topic_records(spark, tables_dir, topic).where(F.col("key").isNotNull())
     digest = F.struct(F.col("offset").alias("o"), F.col("value").isNull().alias("n"),
                       F.sha2(F.col("value"), 256).alias("d"), F.octet_length("value").alias("l"))
-    r = ordered_scan(r, ["partition", "key"], "offset", offset_bucket(), digest, "max", "__prev")
-    r = ordered_scan(r, ["partition", "key"], "offset", offset_bucket(), F.lit(1), "sum", "__before")
+    r = ordered_scan(r, ["partition", "key"], "offset", offset_bucket(width=bucket_width), digest, "max", "__prev")
+    r = ordered_scan(r, ["partition", "key"], "offset", offset_bucket(width=bucket_width), F.lit(1), "sum", "__before")
     prev = F.col("__prev")
     same = (prev["d"] == F.sha2(F.col("value"), 256)) & (prev["l"] == F.octet_length("value"))
     change = (F.when(F.col("value").isNull(), F.lit("delete"))
