@@ -268,3 +268,16 @@ def test_replayed_landing_files_are_read_once(spark, tmp_tables, tmp_path, dedup
     land(tmp_tables, log)
     got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work, dedup=dedup).collect()
     assert sorted((r["partition"], r["records"]) for r in got) == [(0, 8), (1, 8)]
+
+
+def test_session_setting_switches_to_the_kafka_source(spark, tmp_tables):
+    from topicflow.sources.topics import session_kafka_options, subscribe
+    spark.conf.set("topicflow.kafka.kafka.bootstrap.servers", "broker-1:9092")
+    try:
+        assert session_kafka_options(spark) == {"kafka.bootstrap.servers": "broker-1:9092"}
+        # No Kafka connector is installed here: reaching Spark's Kafka source is the check.
+        with pytest.raises(Exception, match="(?i)kafka"):
+            subscribe(spark, "t", tmp_tables)
+    finally:
+        spark.conf.unset("topicflow.kafka.kafka.bootstrap.servers")
+    assert session_kafka_options(spark) is None
