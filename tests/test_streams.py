@@ -281,3 +281,25 @@ def test_session_setting_switches_to_the_kafka_source(spark, tmp_tables):
     finally:
         spark.conf.unset("topicflow.kafka.kafka.bootstrap.servers")
     assert session_kafka_options(spark) is None
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_tables, tmp_path):
+    import glob
+    write_tables(tmp_tables, topics=[topic_row("p", 1, "json", cleanup="compact")])
+    log, work = Log(), str(tmp_path / "work")
+    for n in range(40):
+        log.append("p", 0, f"u{n}", f"a{n}")
+    land(tmp_tables, log)
+    stream_jobs.streaming_profile_upsert(spark, tmp_tables, "p", work_dir=work, buckets=16)
+    first_versions = len(glob.glob(f"{work}/table/b=*/v*/_SUCCESS"))
+    late = {"key": b"u2", "value": b"stale", "topic": "p", "partition": 0, "offset": 1, "timestamp": T0,
+            "timestampType": 0}                      # an older record of u2 landing late
+    log.append("p", 0, "u1", None)                   # delete u1
+    log.append("p", 0, "u3", "b3")                   # update u3
+    log.rows.append(late)
+    land(tmp_tables, log)
+    got = {r["key"]: r["value"] for r in
+           stream_jobs.streaming_profile_upsert(spark, tmp_tables, "p", work_dir=work, buckets=16).collect()}
+    assert "u1" not in got and got["u2"] == "a2" and got["u3"] == "b3" and len(got) == 39
+    new_versions = len(glob.glob(f"{work}/table/b=*/v*/_SUCCESS")) - first_versions
+    assert 1 <= new_versions <= 3  # only the buckets of u1, u2, u3 were rewritten

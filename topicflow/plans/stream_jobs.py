@@ -28,13 +28,14 @@ from topicflow.operators.diagnostics import number_topic_partitions, partition_m
 from topicflow.operators.records import RECORD_ID, decode_strings
 from topicflow.plans.payload_jobs import trade_topics
 from topicflow.plans.sqlparts import DISTINCT_RECORDS
-from topicflow.session import list_paths, new_work_dir, path_exists, rename_path
+from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import subscribe_many
 from topicflow.streaming.dedup import OffsetDedup
 from topicflow.streaming.publish import publish_stream
 from topicflow.streaming.readers import commit_positions, reader_shares, resume_from
 from topicflow.streaming.runner import BatchSink, run_query
+from topicflow.streaming.upsert import KeyedTable
 from topicflow.streaming import writer as writer_module
 from topicflow.streaming.writer import EvenPartitions, PartitionFileWriter
 
@@ -581,46 +582,29 @@ FROM {DISTINCT_RECORDS} WHERE topic = 'telemetry' AND "partition" % 2 = 0
 # --------------------------------------------------------------------------- compacted topic upsert
 
 
-def _latest_version(spark: SparkSession, root: str, below: int) -> str | None:
-    done = [p.rsplit("/", 1)[0] for p in list_paths(spark, f"{root}/v*/_SUCCESS")]
-    done = [p for p in done if int(p.rsplit("/v", 1)[1]) < below]
-    return done[-1] if done else None
-
-
 def streaming_profile_upsert(spark: SparkSession, tables_dir: str, topic: str = "profiles",
-                             work_dir: str | None = None) -> DataFrame:
+                             work_dir: str | None = None, buckets: int = 64) -> DataFrame:
     """Keep a table of the current value per (partition, key) from a compacted topic stream.
 
-    Each batch is merged into the table: a record replaces its key's row only
-    with a higher offset, and a null value is kept as a tombstone so an older
-    record arriving later cannot bring the key back.  Every merge writes a new
-    table version (``v<batch>``) through a staging folder; a replayed batch
-    whose version exists is skipped, so restarts change nothing.
+    Each batch is merged into a ``KeyedTable``: a record replaces its key's row
+    only with a higher offset, and a null value is kept as a tombstone so an
+    older record arriving later cannot bring the key back.  Only the hash
+    buckets a batch touches are rewritten, as new versions; a replayed batch
+    rebuilds only versions that are missing, so restarts change nothing.
     """
     work = work_dir or new_work_dir(spark, "upsert")
-    root = f"{work}/table"
-    newest = F.max(F.struct("offset", "value", "timestamp")).alias("__n")
+    table = KeyedTable(spark, f"{work}/table", ["partition", "key"], "offset", buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/v{batch_id:012d}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
         rows = batch.where(F.col("key").isNotNull()).select("partition", "key", "offset", "value", "timestamp")
-        prev = _latest_version(spark, root, batch_id)
-        if prev:
-            rows = rows.unionByName(spark.read.parquet(prev))
-        merged = rows.groupBy("partition", "key").agg(newest).select("partition", "key", "__n.*")
-        staging = f"{work}/_staging/{batch_id:012d}"
-        merged.write.mode("overwrite").parquet(staging)
-        rename_path(spark, staging, target)
+        table.merge(rows, batch_id)
 
     run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint", sink=merge,
               state_partitions=_state_partitions(spark))
-    last = _latest_version(spark, root, 1 << 62)
-    if last is None:
+    current = table.read()
+    if current is None:
         return spark.createDataFrame([], "partition int, key string, value string, offset bigint, timestamp timestamp")
-    table = spark.read.parquet(last)
-    return table.where(F.col("value").isNotNull()).select(
+    return current.where(F.col("value").isNotNull()).select(
         "partition", text("key").alias("key"), text("value").alias("value"), "offset", "timestamp")
 
 
