@@ -60,8 +60,8 @@ def stamp_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 STAMP_RECORDS_SQL = """
 WITH m AS (SELECT DISTINCT * FROM outbox)
 SELECT m.msg_id, m.topic,
-       make_timestamp((epoch_us(CASE WHEN t.timestamp_policy = 'LogAppendTime' THEN m.arrived
-                                     ELSE COALESCE(m.created, m.arrived) END) // 1000) * 1000)::TIMESTAMPTZ AS "timestamp",
+       timezone('UTC', make_timestamp((epoch_us(CASE WHEN t.timestamp_policy = 'LogAppendTime' THEN m.arrived
+                                     ELSE COALESCE(m.created, m.arrived) END) // 1000) * 1000)) AS "timestamp",
        (CASE WHEN t.timestamp_policy = 'LogAppendTime' THEN 1 ELSE 0 END)::INT AS "timestampType"
 FROM m JOIN topics t ON t.topic = m.topic
 """
