@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topicflow.functions.timecols import diff_ms, floor_to
 from topicflow.operators.records import distinct_records
 from topicflow.operators.scans import offset_bucket, ordered_scan
+from topicflow.session import materialize
 from topicflow.sources.tables import read_table
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -119,8 +120,9 @@ def unread_records_by_group(spark: SparkSession, tables_dir: str, bucket_width:
                           F.lit(1).alias("is_rec"))
               .unionByName(lv.select("topic", "partition", F.col("next_offset").alias("offset"), "group_id",
                                      F.lit(0).alias("is_rec"))))
-    scanned = ordered_scan(merged, ["topic", "partition"], "offset", offset_bucket(width=bucket_width),
-                           F.col("is_rec"), "sum", "below")
+    # The scan reads its input from several branches: compute it once.
+    scanned = ordered_scan(materialize(merged), ["topic", "partition"], "offset",
+                           offset_bucket(width=bucket_width), F.col("is_rec"), "sum", "below")
     totals = recs.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("total"))
     return (scanned.where(F.col("is_rec") == 0).join(totals, ["topic", "partition"], "left")
             .select(*GROUP_PARTITION, (F.coalesce(F.col("total"), F.lit(0)) - F.col("below")).cast("bigint")
@@ -148,8 +150,9 @@ def consumer_time_lag(spark: SparkSession, tables_dir: str, bucket_width: int =
               .unionByName(lv.select("topic", "partition", F.col("next_offset").alias("offset"), "group_id",
                                      "committed_at", F.lit(None).cast(recs.select(rec_struct).schema[0].dataType)
                                      .alias("rec"))))
-    scanned = ordered_scan(merged, ["topic", "partition"], "offset", offset_bucket(width=bucket_width),
-                           F.col("rec"), "min", "first", direction="after", include_current=True)
+    scanned = ordered_scan(materialize(merged), ["topic", "partition"], "offset",
+                           offset_bucket(width=bucket_width), F.col("rec"), "min", "first", direction="after",
+                           include_current=True)
     first = F.col("first")
     return (scanned.where(F.col("group_id").isNotNull())
             .select(*GROUP_PARTITION, F.col("offset").alias("next_offset"),

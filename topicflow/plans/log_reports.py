@@ -21,6 +21,7 @@ from topicflow.operators.diagnostics import partition_sizes
 from topicflow.operators.records import distinct_records, timed
 from topicflow.operators.scans import offset_bucket, ordered_scan
 from topicflow.plans.sqlparts import DISTINCT_RECORDS, murmur2_ctes
+from topicflow.session import materialize
 from topicflow.sources.tables import read_table
 
 
@@ -481,7 +482,8 @@ def session_activity(spark: SparkSession, tables_dir: str, topic: str = "clickst
     from topicflow.operators.scans import sessionize
     r = (_records(spark, tables_dir, "key", "timestamp", "timestampType", topic=topic)
          .where(F.col("key").isNotNull() & (F.col("timestampType") != -1)))
-    s = sessionize(r, ["key"], "timestamp", gap_minutes * 60, bucket_seconds)
+    # The two chained scans read this input from several branches: compute it once.
+    s = sessionize(materialize(r), ["key"], "timestamp", gap_minutes * 60, bucket_seconds)
     return (s.groupBy("key", "session_id")
             .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias("records"))

@@ -14,7 +14,7 @@ from topicflow.operators.routing import route_by_topic
 from topicflow.operators.scans import offset_bucket, ordered_scan
 from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.schemas import RECORD
-from topicflow.session import new_work_dir
+from topicflow.session import materialize, new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import read_snapshot, stream_table
 from topicflow.streaming.runner import BatchSink, run_query
@@ -121,7 +121,9 @@ def profile_change_history(spark: SparkSession, tables_dir: str, topic: str = "p
     (offset, value digest) struct over lower offsets, in offset buckets), so
     a hot key is spread over many tasks.
     """
-    r = _topic_records(spark, tables_dir, topic).where(F.col("key").isNotNull())
+    # Two chained scans read this input from several branches: compute it once.
+    r = materialize(_topic_records(spark, tables_dir, topic).where(F.col("key").isNotNull())
+                    .select("partition", "key", "offset", "value"))
     digest = F.struct(F.col("offset").alias("o"), F.col("value").isNull().alias("n"),
                       F.sha2(F.col("value"), 256).alias("d"), F.octet_length("value").alias("l"))
     r = ordered_scan(r, ["partition", "key"], "offset", offset_bucket(width=bucket_width), digest, "max", "__prev")

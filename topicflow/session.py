@@ -112,3 +112,14 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same expensive input (e.g. de-duplicated
+    records) from several branches: the input is computed once, and lost
+    executors re-read the files instead of recomputing the shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -57,18 +57,12 @@ KAFKA_PREFIX = "topicflow.kafka."
 def session_kafka_options(spark: SparkSession) -> dict | None:
     """Kafka source options set on the session as ``topicflow.kafka.<option>``
     (e.g. ``topicflow.kafka.kafka.bootstrap.servers``), or None when unset."""
-    conf = spark.sparkContext.getConf().getAll() + [(k, v) for k, v in _session_conf(spark).items()]
-    opts = {k[len(KAFKA_PREFIX):]: v for k, v in conf if k.startswith(KAFKA_PREFIX)}
+    conf = dict(spark.sparkContext.getConf().getAll())
+    conf.update(spark.conf.getAll)
+    opts = {k[len(KAFKA_PREFIX):]: v for k, v in conf.items() if k.startswith(KAFKA_PREFIX)}
     return opts or None
 
 
-def _session_conf(spark: SparkSession) -> dict:
-    try:
-        return {r[0]: r[1] for r in spark.sql("SET").collect() if r[0].startswith(KAFKA_PREFIX)}
-    except Exception:
-        return {}
-
-
 def subscribe_many(spark: SparkSession, topics: Sequence[str], tables_dir: str | None = None,
                    kafka_options: dict | None = None, table: str = "topic_log") -> DataFrame:
     """Stream several topics as one.  Rows keep their topic and partition; a
