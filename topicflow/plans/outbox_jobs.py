@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.functions.timecols import diff_ms, utc_date
-from topicflow.operators.diagnostics import partition_sizes
+from topicflow.operators.diagnostics import partition_range, partition_sizes
 from topicflow.operators.records import stamp_records as stamp
-from topicflow.operators.routing import route_by_key, route_to_partition
+from topicflow.operators.routing import publish_files, route_by_key, route_to_partition
 from topicflow.plans.sqlparts import murmur2_ctes
+from topicflow.schemas import PUBLISHED
 from topicflow.session import new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import stream_table
@@ -79,8 +80,7 @@ def publish_outbox(spark: SparkSession, outbox: DataFrame, topics: DataFrame, to
     try:
         (routed.where(F.col("reject_reason").isNotNull()).drop("partition")
          .write.mode("append").parquet(rejected_path))
-        (_as_records(routed.where(F.col("reject_reason").isNull()))
-         .write.mode("append").partitionBy("topic", "partition").parquet(topic_path))
+        publish_files(_as_records(routed.where(F.col("reject_reason").isNull())), topic_path)
     finally:
         routed.unpersist()
 
@@ -92,22 +92,15 @@ def publish_outbox_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "outbox-publish")
     topics = read_table(spark, tables_dir, "topics")
     publish_outbox(spark, read_table(spark, tables_dir, "outbox"), topics, f"{work}/topic", f"{work}/rejected")
-    back = spark.readStream.schema(_published_schema()).parquet(f"{work}/topic")
+    back = spark.readStream.schema(PUBLISHED).parquet(f"{work}/topic")
     counts = back.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
     sink = BatchSink(spark, f"{work}/counts")
     run_query(counts, f"{work}/checkpoint", sink=sink, output_mode="complete")
     got = sink.latest()
-    accepted = got.select("topic").distinct()
-    dims = topics.join(accepted, "topic", "left_semi").select("topic", "partitions")
-    return partition_sizes(got.select("topic", "partition", "records"), dims, count_name="__n") \
-        .join(got, ["topic", "partition"], "left") \
-        .select("topic", "partition", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
-
-
-def _published_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-                         T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType())])
+    # Every partition of each topic that accepted a record, zeros included.
+    accepted = topics.join(got.select("topic").distinct(), "topic", "left_semi").select("topic", "partitions")
+    return (partition_range(accepted).drop("partitions").join(got, ["topic", "partition"], "left")
+            .select("topic", "partition", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
 
 
 _ROUTED_CTE = f"""o AS (SELECT o.*, t.partitions FROM outbox o JOIN topics t ON t.topic = o.topic
@@ -139,8 +132,8 @@ def publish_to_partition(spark: SparkSession, tables_dir: str, topic: str = "pla
     rows = read_table(spark, tables_dir, "outbox").where(F.col("topic") == topic)
     pinned = route_to_partition(rows.drop("partition"), partition, n)
     work = new_work_dir(spark, "pinned")
-    _as_records(pinned).write.mode("append").partitionBy("topic", "partition").parquet(f"{work}/topic")
-    back = spark.read.schema(_published_schema()).parquet(f"{work}/topic")
+    publish_files(_as_records(pinned), f"{work}/topic")
+    back = spark.read.schema(PUBLISHED).parquet(f"{work}/topic")
     return (partition_sizes(back, topics.select("topic", "partitions"))
             .select("partition", "records"))
 

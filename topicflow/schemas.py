@@ -15,6 +15,14 @@ RECORD = T.StructType([
 RECORD_DDL = ("key binary, value binary, topic string, partition int, offset bigint, "
               "timestamp timestamp, timestampType int")
 
+# Records as published to a topic table (the broker assigns offset and time).
+PUBLISHED = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+])
+
 TOPICS = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partitions", T.IntegerType()),
