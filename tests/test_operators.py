@@ -78,8 +78,9 @@ def test_trade_payload_round_trip_and_rejects(spark):
     assert all(r[0] is None for r in bdf.select(decode_trade(F.col("v").cast("binary"))).collect())
     ok = spark.createDataFrame([('  {"volume":2,"venue":"X","price":3,"symbol":"b "}  ',)], "v string")
     assert ok.select(decode_trade(F.col("v").cast("binary"))).collect()[0][0] == ("b ", 3.0, 2)
-    objs = spark.createDataFrame([("{}",), ("[]",), ('"s"',), ("",)], "v string")
-    assert [r[0] for r in objs.select(is_json_object("v")).collect()] == [True, False, False, False]
+    objs = spark.createDataFrame([("{}",), ("[]",), ('"s"',), ("",), ('{"a":1} x',), (' {"a": [1, {"b": 2}]}\n',)],
+                                 "v string")
+    assert [r[0] for r in objs.select(is_json_object("v")).collect()] == [True, False, False, False, False, True]
 
 
 def test_trade_ingest_increments_equal_one_load(spark, tmp_path):

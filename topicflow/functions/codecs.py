@@ -21,9 +21,15 @@ def valid_utf8(c: Column | str) -> Column:
 
 
 def json_variant(c: Column | str) -> Column:
-    """Parse UTF-8 JSON text (or bytes) into a VARIANT; null when it does not parse."""
-    col = _c(c)
-    return F.try_parse_json(col.cast("string"))
+    """Parse UTF-8 JSON text (or bytes) into a VARIANT; null when it does not parse.
+
+    Spark's parser stops after the first complete value, so text with trailing
+    characters after an object (``{"a":1} x``) is rejected here by also
+    requiring a trimmed object text to end with its closing brace.
+    """
+    txt = _c(c).cast("string")
+    complete = ~txt.rlike(r"^\s*\{") | txt.rlike(r"\}\s*$")
+    return F.when(complete, F.try_parse_json(txt))
 
 
 def json_kind(v: Column) -> Column:
