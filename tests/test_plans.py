@@ -53,3 +53,22 @@ def test_ordered_reports_window_by_bucket(spark, job):
     plan = _plan(job(spark, tables()))
     windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
     assert windows and any("__bucket" in line for line in windows)
+
+
+def test_declared_distinct_records_skip_the_deduplication(spark, tmp_path):
+    import duckdb
+    from tests.compare import compare, duck
+    folder = tmp_path / "clean"
+    folder.mkdir()
+    src = tables()
+    duckdb.sql(f"COPY (SELECT DISTINCT * FROM '{src}/topic_log.parquet') TO '{folder}/topic_log.parquet'")
+    duckdb.sql(f"COPY (SELECT * FROM '{src}/topics.parquet') TO '{folder}/topics.parquet'")
+    plain = _plan(log_reports.partition_offset_summary(spark, str(folder)))
+    spark.conf.set("topicflow.records.deduplicated", "true")
+    try:
+        df = log_reports.partition_offset_summary(spark, str(folder))
+        lean = _plan(df)
+        assert not compare(df, duck(str(folder)), log_reports.PARTITION_OFFSET_SUMMARY_SQL)
+    finally:
+        spark.conf.unset("topicflow.records.deduplicated")
+    assert lean.count("Exchange hashpartitioning") < plain.count("Exchange hashpartitioning")

@@ -24,8 +24,24 @@ RECORD_ID = ["topic", "partition", "offset"]
 TIMESTAMP_TYPE_NAMES = {0: "CreateTime", 1: "LogAppendTime", -1: "NoTimestampType"}
 
 
+# Session setting: "true" declares that record tables hold no repeated record
+# ids (e.g. the cleaned table written by the log ingestion job), so reports
+# skip the de-duplication shuffle.
+DEDUPLICATED_CONF = "topicflow.records.deduplicated"
+
+
+def records_are_distinct(spark) -> bool:
+    return str(spark.conf.get(DEDUPLICATED_CONF, "false")).lower() == "true"
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), for tables whose repeated ids are copies."""
+    """One row per (topic, partition, offset), for tables whose repeated ids are copies.
+
+    Returns the input unchanged when the session declares record tables
+    de-duplicated (``topicflow.records.deduplicated=true``).
+    """
+    if records_are_distinct(records.sparkSession):
+        return records
     return records.distinct()
 
 

@@ -17,6 +17,7 @@ from topicflow.schemas import RECORD
 from topicflow.session import materialize, new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import read_snapshot, stream_table
+from topicflow.streaming.dedup import drop_replays
 from topicflow.streaming.runner import BatchSink, run_query
 
 
@@ -201,7 +202,7 @@ def telemetry_to_table(spark: SparkSession, tables_dir: str, topic: str = "telem
     decode go to a quarantine folder with topic, partition and offset.
     """
     work = table_path or new_work_dir(spark, "telemetry")
-    src = stream_table(spark, tables_dir).where(F.col("topic") == topic).dropDuplicates(["topic", "partition", "offset"])
+    src = drop_replays(stream_table(spark, tables_dir).where(F.col("topic") == topic))
 
     def readings(batch: DataFrame, batch_id: int) -> DataFrame:
         d = decode_telemetry(batch)

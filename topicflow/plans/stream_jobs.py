@@ -25,13 +25,13 @@ from topicflow.functions.codecs import decode_trade, text
 from topicflow.functions.timecols import floor_to, utc_date
 from topicflow.operators.aggregates import merge_trade_summaries, trade_summary, vwap
 from topicflow.operators.diagnostics import number_topic_partitions, partition_map, partition_range
-from topicflow.operators.records import RECORD_ID, decode_strings
+from topicflow.operators.records import decode_strings
 from topicflow.plans.payload_jobs import trade_topics
 from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import subscribe_many
-from topicflow.streaming.dedup import OffsetDedup
+from topicflow.streaming.dedup import OffsetDedup, drop_replays
 from topicflow.streaming.publish import publish_stream
 from topicflow.streaming.readers import commit_positions, reader_shares, resume_from
 from topicflow.streaming.runner import BatchSink, run_query
@@ -49,14 +49,15 @@ def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | s
     """Stream of records of ``topics`` from the earliest record.
 
     ``dedup="state"`` drops replayed copies with streaming de-duplication
-    (exact in any arrival order; state holds every record id).  With
+    (exact in any arrival order; state holds every record id); it is skipped
+    for a Kafka source and when the session declares records de-duplicated.  With
     ``"offsets"`` the stream is left as is and the job's batch function is
     wrapped in ``OffsetDedup`` (state: one high-water mark per partition).
     """
     if isinstance(topics, str):
         topics = [topics]
     s = subscribe_many(spark, list(topics), tables_dir)
-    return s.dropDuplicates(RECORD_ID) if dedup == "state" else s
+    return drop_replays(s) if dedup == "state" else s
 
 
 def _batch_fn(spark: SparkSession, work: str, dedup: str, fn):

@@ -21,7 +21,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicflow.operators.records import RECORD_ID, records_are_distinct
 from topicflow.session import list_paths, path_exists
+from topicflow.sources.topics import session_kafka_options
+
+
+def drop_replays(stream: DataFrame) -> DataFrame:
+    """Drop replayed copies of a record from a record stream with streaming state.
+
+    Skipped when no copies can occur: a Kafka source delivers each offset once
+    per query, and a session may declare its record files de-duplicated.
+    """
+    spark = stream.sparkSession
+    if session_kafka_options(spark) is not None or records_are_distinct(spark):
+        return stream
+    return stream.dropDuplicates(RECORD_ID)
 
 
 class OffsetDedup:
