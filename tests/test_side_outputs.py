@@ -92,3 +92,22 @@ def test_payload_and_symbol_quarantines(spark, tmp_tables, tmp_path):
     assert got == [(" aaa", "unnormalized", 1, 1), ("AAA", "listed", 1, 1), ("OLD", "delisted", 1, 1),
                    ("OLD", "listed", 1, 2), ("ZZZ", "unknown", 1, 1)]
     assert sorted(r["trade_id"] for r in spark.read.parquet(sq).collect()) == [2, 3, 4]
+
+
+def test_replayed_batch_reaches_downstream_reader_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from topicflow.schemas import RECORD
+    from topicflow.streaming.publish import as_records
+    from topicflow.streaming.runner import BatchSink, run_query
+    relay = str(tmp_path / "relay")
+    sink = BatchSink(spark, relay, lambda b, i: as_records(b, F.lit("RunningCount"), F.col("n"), "relay", i))
+    batch = spark.createDataFrame([(1000,)], "n long")
+    sink(batch, 0)
+    sink(batch, 0)           # the same batch id again, as after a restart
+    sink(spark.createDataFrame([(2000,)], "n long"), 1)
+    downstream = spark.readStream.schema(RECORD).option("basePath", relay).parquet(f"{relay}/batch=*")
+    seen = BatchSink(spark, str(tmp_path / "seen"))
+    run_query(downstream, str(tmp_path / "cp"), sink=seen)
+    values = sorted(r["value"].decode() for r in seen.read_all().collect())
+    assert values == ["1000", "2000"]
