@@ -61,11 +61,14 @@ def publish_files(records: DataFrame, path: str, partition_cols=("topic", "parti
                   mode: str = "append") -> None:
     """Publish records as a topic table: Parquet partitioned by topic and partition.
 
-    Each task writes its own files (no funnel through one writer); the
-    ``partitionBy`` layout lets readers prune whole topics and partitions.
-    Use ``publish_kafka`` to send the same rows to a broker instead.
+    The ``REBALANCE`` hint clusters rows by their output folder, so each folder
+    gets few files, while adaptive execution splits a hot folder over several
+    tasks and merges small ones; the ``partitionBy`` layout lets readers prune
+    whole topics and partitions.  Use ``publish_kafka`` to send the same rows
+    to a broker instead.
     """
-    (records.write.mode(mode).partitionBy(*partition_cols).parquet(path))
+    cols = list(partition_cols)
+    records.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def publish_kafka(records: DataFrame, kafka_options: dict) -> None:

@@ -18,6 +18,7 @@ from topicflow.functions.codecs import is_json_object, valid_utf8
 from topicflow.functions.hashing import key_partition, murmur2, positive_hash
 from topicflow.functions.timecols import floor_to
 from topicflow.operators.diagnostics import partition_sizes
+from topicflow.operators.routing import publish_files
 from topicflow.operators.records import distinct_records, timed
 from topicflow.operators.scans import offset_bucket, ordered_scan
 from topicflow.plans.sqlparts import DISTINCT_RECORDS, murmur2_ctes
@@ -423,8 +424,7 @@ def retention_expiry(spark: SparkSession, tables_dir: str, rewrite_path: str | N
         "__expired", (F.col("timestampType") == -1) | F.coalesce(F.unix_micros("timestamp") < F.col("__cutoff"),
                                                                  F.lit(False)))
     if rewrite_path:
-        (marked.where(~F.col("__expired")).select(*raw.columns)
-         .write.mode("overwrite").partitionBy("topic", "partition").parquet(rewrite_path))
+        publish_files(marked.where(~F.col("__expired")).select(*raw.columns), rewrite_path, mode="overwrite")
     return (marked.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("__expired"), 1)).alias("expired"),
                  F.min(F.when(~F.col("__expired"), F.col("offset"))).alias("new_start_offset")))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from topicflow.functions.codecs import decode_trade, encode_trade, json_kind, json_variant, text, typed_field, valid_utf8
 from topicflow.functions.timecols import utc_date
 from topicflow.operators.records import describe_timestamps, distinct_records, dump_records as dump
-from topicflow.operators.routing import route_by_topic
+from topicflow.operators.routing import publish_files, route_by_topic
 from topicflow.operators.scans import offset_bucket, ordered_scan
 from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.schemas import RECORD
@@ -72,7 +72,7 @@ def encode_publish_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = route_by_topic(prints.select(encode_trade("symbol", "price", "volume").alias("value"), "symbol"),
                          F.concat(F.lit("ticks."), F.col("symbol")))
     work = new_work_dir(spark, "ticks")
-    out.select("key", "value", "topic", "partition").write.partitionBy("topic", "partition").parquet(f"{work}/topic")
+    publish_files(out.select("key", "value", "topic", "partition"), f"{work}/topic")
     back = spark.read.parquet(f"{work}/topic")
     v = json_variant(back["value"])
     return back.select("topic", "partition", typed_field(v, "symbol", "string").alias("symbol"),

@@ -32,13 +32,15 @@ def run_query(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int]
 
     ``sink`` is a ``foreachBatch`` function; otherwise ``fmt``/``path`` name a
     built-in sink (e.g. parquet, console).  ``state_partitions`` fixes the
-    number of shuffle (and state store) partitions of a new checkpoint; it is
-    read once when the query starts and kept in the checkpoint afterwards.
+    number of shuffle (and state store) partitions of a new checkpoint
+    (default: the cluster's parallelism); it is read once when the query
+    starts and kept in the checkpoint afterwards.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    if not state_partitions:
+        state_partitions = max(1, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         q = _start(df, checkpoint, sink, fmt, path, output_mode, processing_time, query_name, options)
     finally:
@@ -96,6 +98,8 @@ class BatchSink:
             if out is None:
                 return
             staging = f"{self.path}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            if self.partition_by:
+                out = out.hint("rebalance", *self.partition_by)
             writer = out.write.mode("overwrite")
             if self.partition_by:
                 writer = writer.partitionBy(*self.partition_by)

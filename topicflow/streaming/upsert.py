@@ -83,7 +83,7 @@ class KeyedTable:
                 merged = (merged.groupBy(*self.keys, "__b").agg(newest)
                           .select(*self.keys, "__b", "__n.*"))
             staging = f"{self.root}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            merged.write.partitionBy("__b").parquet(staging)
+            merged.hint("rebalance", "__b").write.partitionBy("__b").parquet(staging)
             for b in todo:
                 src = f"{staging}/__b={b}"
                 dst = self._path(b, batch_id)
