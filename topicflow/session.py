@@ -24,6 +24,7 @@ def build_session(app_name: str = "topicflow", master: str | None = None,
     * AQE with partition coalescing and skew-join splitting.
     * RocksDB state store with changelog checkpoints, so streaming state
       (running counts, de-duplication keys) lives off-heap and spills to disk.
+    * Checkpoint files of intermediate results are cleaned up when unused.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +39,8 @@ def build_session(app_name: str = "topicflow", master: str | None = None,
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Remove checkpoint files of intermediate results once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
