@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.timecols import diff_ms, floor_to, utc_date
 from topicflow.operators.aggregates import vwap
-from topicflow.session import new_work_dir, path_exists
+from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
 
 TRADE_COLUMNS = ["trade_id", "symbol", "price", "volume", "venue", "traded_at", "received_at"]
@@ -53,9 +53,8 @@ def merge_trades(spark: SparkSession, table_path: str, increment: DataFrame,
         reason = F.when(F.col("price").isNull(), F.lit("null_price")).otherwise(F.lit("non_positive_volume"))
         (increment.where(~is_valid_print(increment)).withColumn("reason", reason)
          .write.mode("append").parquet(quarantine_path))
-    version = 0
-    while path_exists(spark, f"{table_path}/v{version:06d}/_SUCCESS"):
-        version += 1
+    done = list_paths(spark, f"{table_path}/v*/_SUCCESS")
+    version = 1 + max((int(p.rsplit("/", 2)[1][1:]) for p in done), default=-1)
     valid = increment.where(is_valid_print(increment)).select(*TRADE_COLUMNS)
     if version > 0:
         valid = valid.unionByName(spark.read.parquet(f"{table_path}/v{version - 1:06d}"))
