@@ -206,3 +206,17 @@ def test_console_sink_prints_batches(spark, tmp_tables, tmp_path):
     progress = [p for p in q.recentProgress if p["numInputRows"] > 0]
     assert [p["numInputRows"] for p in progress] == [3]
     assert "Console" in progress[0]["sink"]["description"]
+
+
+def test_route_by_key_rules(spark):
+    from tests.tables import route
+    from topicflow.operators.routing import route_by_key
+    topics = spark.createDataFrame([("t", 6)], "topic string, partitions int")
+    # Outbox rows made up for the test, one per routing rule.
+    rows = [("t", "abc", "v", None), ("t", None, "payload", None), ("t", None, None, None), ("t", "abc", "v", 5),
+            ("t", "abc", "v", 6), ("t", "abc", "v", -1), ("nowhere", "abc", "v", None), ("t", "", "v", None)]
+    df = spark.createDataFrame(rows, "topic string, key string, value string, partition int")
+    got = [(r["partition"], r["reject_reason"]) for r in route_by_key(df, topics).collect()]
+    assert got == [(route(b"abc", 6), None), (route(b"payload", 6), None), (0, None), (5, None),
+                   (None, "partition_out_of_range"), (None, "partition_out_of_range"), (None, "unknown_topic"),
+                   (route(b"", 6), None)]
