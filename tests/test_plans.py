@@ -21,7 +21,8 @@ def tables():
                                  log_reports.hot_keys_top_k, log_reports.key_first_last_seen,
                                  log_reports.late_record_report, log_reports.misrouted_records,
                                  log_reports.key_routing, log_reports.growth_key_moves,
-                                 consumer_reports.consumer_lag, sketch_reports.approx_distinct_keys])
+                                 consumer_reports.consumer_lag, sketch_reports.approx_distinct_keys,
+                                 payload_jobs.timestamp_report])
 def test_payload_bytes_are_not_read(spark, job):
     plan = _plan(job(spark, tables()))
     assert "ReadSchema: struct<" in plan or "ReadSchema" in plan

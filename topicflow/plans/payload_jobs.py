@@ -21,10 +21,15 @@ from topicflow.streaming.dedup import drop_replays
 from topicflow.streaming.runner import BatchSink, run_query
 
 
-def _topic_records(spark: SparkSession, tables_dir: str, topics) -> DataFrame:
+def _topic_records(spark: SparkSession, tables_dir: str, topics, cols=None) -> DataFrame:
+    """Distinct records of ``topics``, projected to ``cols`` (plus the record id)
+    before de-duplication so unused payload bytes are never shuffled."""
     if isinstance(topics, str):
         topics = [topics]
-    return distinct_records(read_table(spark, tables_dir, "topic_log").where(F.col("topic").isin(list(topics))))
+    df = read_table(spark, tables_dir, "topic_log").where(F.col("topic").isin(list(topics)))
+    if cols is not None:
+        df = df.select(*dict.fromkeys(["topic", "partition", "offset", *cols]))
+    return distinct_records(df)
 
 
 def trade_topics(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -43,7 +48,7 @@ def decode_trades(records: DataFrame) -> DataFrame:
 def decode_trade_payload(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed symbol, price and volume of every decoding trade-topic record.
     Records that do not decode are written to ``quarantine_path`` when given."""
-    r = decode_trades(_topic_records(spark, tables_dir, trade_topics(spark, tables_dir)))
+    r = decode_trades(_topic_records(spark, tables_dir, trade_topics(spark, tables_dir), ["value"]))
     if quarantine_path:
         (r.where(F.col("trade").isNull()).select("topic", "partition", "offset", F.lit("undecodable").alias("reason"))
          .write.mode("overwrite").parquet(quarantine_path))
@@ -102,7 +107,7 @@ def current_values(records: DataFrame) -> DataFrame:
 
 def compacted_profiles_snapshot(spark: SparkSession, tables_dir: str, topic: str = "profiles") -> DataFrame:
     """Current value of every key of a compacted topic."""
-    return current_values(_topic_records(spark, tables_dir, topic))
+    return current_values(_topic_records(spark, tables_dir, topic, ["key", "value", "timestamp"]))
 
 
 COMPACTED_PROFILES_SNAPSHOT_SQL = f"""
@@ -123,7 +128,7 @@ def profile_change_history(spark: SparkSession, tables_dir: str, topic: str = "p
     a hot key is spread over many tasks.
     """
     # Two chained scans read this input from several branches: compute it once.
-    r = materialize(_topic_records(spark, tables_dir, topic).where(F.col("key").isNotNull())
+    r = materialize(_topic_records(spark, tables_dir, topic, ["key", "value"]).where(F.col("key").isNotNull())
                     .select("partition", "key", "offset", "value"))
     digest = F.struct(F.col("offset").alias("o"), F.col("value").isNull().alias("n"),
                       F.sha2(F.col("value"), 256).alias("d"), F.octet_length("value").alias("l"))
@@ -165,7 +170,8 @@ def decode_telemetry(records: DataFrame) -> DataFrame:
 def telemetry_device_summary(spark: SparkSession, tables_dir: str, topic: str = "telemetry") -> DataFrame:
     """Per device (record key): records, valid readings, mean/min/max temperature
     and last contact time."""
-    r = decode_telemetry(_topic_records(spark, tables_dir, topic).where(F.col("key").isNotNull()))
+    r = decode_telemetry(_topic_records(spark, tables_dir, topic, ["key", "value", "timestamp", "timestampType"])
+                         .where(F.col("key").isNotNull()))
     temp = F.when(F.col("decoded"), F.col("temp_c"))
     return (r.groupBy("key")
             .agg(F.count(F.lit(1)).alias("records"), F.count(temp).alias("valid_readings"),
@@ -230,7 +236,7 @@ FROM t WHERE ok
 
 def timestamp_report(spark: SparkSession, tables_dir: str, topics=("alerts", "plain-text")) -> DataFrame:
     """Every record of the topics with key text, timestamp type name and UTC time of day."""
-    return describe_timestamps(_topic_records(spark, tables_dir, list(topics)))
+    return describe_timestamps(_topic_records(spark, tables_dir, list(topics), ["key", "timestamp", "timestampType"]))
 
 
 TIMESTAMP_REPORT_SQL = f"""
@@ -246,7 +252,7 @@ def dump_records(spark: SparkSession, tables_dir: str, topic: str = "clickstream
     """Every record of the topic with the read task holding it, one task per topic partition."""
     n = read_table(spark, tables_dir, "topics").where(F.col("topic") == topic).select("partitions").collect()
     parts = n[0][0] if n else 1
-    return dump(_topic_records(spark, tables_dir, topic), parts)
+    return dump(_topic_records(spark, tables_dir, topic, ["key", "value"]), parts)
 
 
 DUMP_RECORDS_SQL = f"""
@@ -257,7 +263,7 @@ FROM {DISTINCT_RECORDS} WHERE topic = 'clickstream'
 
 def topic_snapshot(spark: SparkSession, tables_dir: str, topic: str = "profiles", n: int = 5) -> DataFrame:
     """First ``n`` records of the topic by offset then partition."""
-    snap = read_snapshot(_topic_records(spark, tables_dir, topic), n)
+    snap = read_snapshot(_topic_records(spark, tables_dir, topic, ["key", "value"]), n)
     return snap.select("partition", "offset", text("key").alias("key"), text("value").alias("value"))
 
 
