@@ -59,10 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     required, because a machine-local folder would not survive a lost executor.
     """
     root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        # Named by the session but not applied to the context: register it so
+        # DataFrame.checkpoint() writes there too.
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running topicflow jobs on a cluster")
