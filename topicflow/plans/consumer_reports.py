@@ -26,6 +26,10 @@ def _commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "consumer_commits").distinct()
 
 
+def _day_bucket():
+    return F.floor(F.col("__t") / F.lit(86_400_000_000))
+
+
 def valid_commits(commits: DataFrame, topics: DataFrame) -> DataFrame:
     """Commits with a non-negative offset on an existing topic partition."""
     dims = F.broadcast(topics.select("topic", "partitions"))
@@ -178,10 +182,10 @@ def commit_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     reached); one row per commit and reason."""
     c = _commits(spark, tables_dir)
     topics = F.broadcast(read_table(spark, tables_dir, "topics").select("topic", "partitions"))
-    w = (Window.partitionBy(*GROUP_PARTITION).orderBy(F.unix_micros("committed_at"))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    x = (c.join(topics, "topic", "left")
-         .withColumn("__prior_max", F.max("next_offset").over(w)))
+    # Highest offset of strictly earlier commits, scanned in daily buckets of
+    # commit time so one busy group partition is not a single task.
+    x = ordered_scan(c.join(topics, "topic", "left").withColumn("__t", F.unix_micros("committed_at")),
+                     GROUP_PARTITION, "__t", _day_bucket(), F.col("next_offset"), "max", "__prior_max")
     reasons = F.array(
         F.when(F.col("next_offset") < 0, F.lit("invalid_offset")),
         F.when(F.col("partitions").isNull() | (F.col("partition") < 0) | (F.col("partition") >= F.col("partitions")),
@@ -213,10 +217,16 @@ def group_progress_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and UTC hour: valid commits, offsets advanced (positive steps from
     the previous commit of the same partition) and rewinds (negative steps)."""
     topics = read_table(spark, tables_dir, "topics")
-    v = valid_commits(_commits(spark, tables_dir), topics)
-    w = Window.partitionBy(*GROUP_PARTITION).orderBy("committed_at", "next_offset")
-    step = F.col("next_offset") - F.lag("next_offset").over(w)
-    x = v.withColumn("__adv", step)
+    v = valid_commits(_commits(spark, tables_dir), topics).withColumn("__t", F.unix_micros("committed_at"))
+    # Previous commit in (time, offset) order: among commits at the same time,
+    # the next lower offset (a tiny window per time); otherwise the latest
+    # earlier commit, found by a bucketed scan so a busy partition is spread.
+    same_time = Window.partitionBy(*GROUP_PARTITION, "__t").orderBy("next_offset")
+    v = v.withColumn("__prev_tie", F.lag("next_offset").over(same_time))
+    earlier = F.struct(F.col("__t").alias("t"), F.col("next_offset").alias("o"))
+    v = ordered_scan(v, GROUP_PARTITION, "__t", _day_bucket(), earlier, "max", "__prev_time")
+    prev = F.coalesce(F.col("__prev_tie"), F.col("__prev_time.o"))
+    x = v.withColumn("__adv", F.col("next_offset") - prev)
     return (x.groupBy("group_id", floor_to("committed_at", "hour").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("commits"),
                  F.coalesce(F.sum(F.when(F.col("__adv") > 0, F.col("__adv"))), F.lit(0)).cast("bigint")
