@@ -22,8 +22,10 @@ def jobs() -> dict:
     for m in MODULES:
         mod = importlib.import_module(f"topicflow.plans.{m}")
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            returns_frame = "DataFrame" in str(sig.return_annotation)
+            if (fn.__module__ == mod.__name__ and not name.startswith("_") and returns_frame
+                    and list(sig.parameters)[:2] == ["spark", "tables_dir"]):
                 found[name] = fn
     return found
 
