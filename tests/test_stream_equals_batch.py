@@ -51,3 +51,17 @@ def test_three_landings_equal_one_run(spark, tmp_path, job, kwargs):
         pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
         last = [tuple(r) for r in job(spark, dst, work_dir=work, **kwargs).collect()]
     _same(last, whole)
+
+
+def test_streamed_throughput_equals_batch_report(spark, tmp_path):
+    from topicflow.plans import log_reports
+    src = os.path.join(data_root(), "sf0.001")
+    batch = [tuple(r) for r in log_reports.throughput_per_minute(spark, src).collect()]
+    dst = str(tmp_path / "tables")
+    os.makedirs(dst)
+    work = str(tmp_path / "work")
+    last = None
+    for i, (folder, part) in enumerate(_land_in_parts(src, dst)):
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+        last = [tuple(r) for r in stream_jobs.throughput_per_minute_stream(spark, dst, work_dir=work).collect()]
+    _same(last, batch)

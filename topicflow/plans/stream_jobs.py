@@ -655,3 +655,25 @@ def approx_distinct_devices_hourly(spark: SparkSession, tables_dir: str, topic:
     sink = BatchSink(spark, f"{work}/updates")
     run_query(agg, f"{work}/checkpoint", sink=sink, output_mode="update", state_partitions=_state_partitions(spark))
     return sink.latest_per_key(["hour_start"]).select("hour_start", "records", "devices_est")
+
+
+def throughput_per_minute_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = None,
+                                 work_dir: str | None = None) -> DataFrame:
+    """Records, key bytes and value bytes per topic and UTC minute of record time,
+    kept up to date over a record stream (update mode, late records included).
+
+    The final state equals the batch report ``log_reports.throughput_per_minute``.
+    With ``topics`` None every topic of the topic list is read.
+    """
+    work = work_dir or new_work_dir(spark, "throughput")
+    if topics is None:
+        topics = [r[0] for r in read_table(spark, tables_dir, "topics").select("topic").collect()]
+    s = topic_stream(spark, tables_dir, list(topics)).where(F.col("timestampType") != -1)
+    agg = (s.groupBy("topic", floor_to("timestamp", "minute").alias("minute_start"))
+           .agg(F.count(F.lit(1)).alias("records"),
+                F.coalesce(F.sum(F.octet_length("key")), F.lit(0)).cast("bigint").alias("key_bytes"),
+                F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes")))
+    sink = BatchSink(spark, f"{work}/updates")
+    run_query(agg, f"{work}/checkpoint", sink=sink, output_mode="update")
+    return sink.latest_per_key(["topic", "minute_start"]).select("topic", "minute_start", "records", "key_bytes",
+                                                                 "value_bytes")
