@@ -306,7 +306,7 @@ def ingest_topic_log(spark: SparkSession, tables_dir: str, table_path: str | Non
          .parquet(f"{work}/quarantine/batch={batch_id:012d}"))
         return checked.where(F.col("reason").isNull()).drop("reason")
 
-    valid_ids = src.dropDuplicates(["topic", "partition", "offset"])
+    valid_ids = drop_replays(src)
     sink = BatchSink(spark, f"{work}/records", clean, partition_by=("topic", "partition"))
     run_query(valid_ids, f"{work}/checkpoint", sink=sink)
     schema = T.StructType(list(RECORD.fields) + [T.StructField("batch", T.LongType())])
