@@ -303,3 +303,11 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_tables, tmp_path):
     assert "u1" not in got and got["u2"] == "a2" and got["u3"] == "b3" and len(got) == 39
     new_versions = len(glob.glob(f"{work}/table/b=*/v*/_SUCCESS")) - first_versions
     assert 1 <= new_versions <= 3  # only the buckets of u1, u2, u3 were rewritten
+
+
+def test_offset_mode_restart_and_partition_map(spark, tmp_tables):
+    _basic(tmp_tables)
+    got = rows(stream_jobs.restart_after_failure(spark, tmp_tables, "t", dedup="offsets"), "batch_date", "records")
+    assert got == [(T0.date(), 1000)]
+    maps = stream_jobs.multi_topic_partition_map(spark, tmp_tables, ["t"], dedup="offsets").collect()
+    assert sorted(r["records"] for r in maps) == sorted([252, 253, 237, 258])

@@ -221,7 +221,7 @@ SELECT batch_date, "partition", records::BIGINT AS records,
 
 
 def multi_topic_partition_map(spark: SparkSession, tables_dir: str, topics=("plain-text", "audit-log"),
-                              work_dir: str | None = None) -> DataFrame:
+                              work_dir: str | None = None, dedup: str = "state") -> DataFrame:
     """Read several topics as one stream and report, per batch date, records per
     read task, topic and partition, with each task's total.
 
@@ -243,8 +243,8 @@ def multi_topic_partition_map(spark: SparkSession, tables_dir: str, topics=("pla
             F.count(F.lit(1)).alias("records"))
 
     sink = BatchSink(spark, f"{work}/maps", tasks_of)
-    run_query(topic_stream(spark, tables_dir, topics), f"{work}/checkpoint", sink=sink,
-              state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topics, dedup), f"{work}/checkpoint",
+              sink=_batch_fn(spark, work, dedup, sink), state_partitions=_state_partitions(spark))
     total = (sink.read_all().groupBy("batch_date", "spark_partition", "topic", "partition")
              .agg(F.sum("records").cast("bigint").alias("records")))
     w = Window.partitionBy("batch_date", "spark_partition")
@@ -483,7 +483,7 @@ class InjectedBatchFailure(RuntimeError):
 
 
 def restart_after_failure(spark: SparkSession, tables_dir: str, topic: str = "telemetry",
-                          work_dir: str | None = None, fail_batch: int = 0) -> DataFrame:
+                          work_dir: str | None = None, fail_batch: int = 0, dedup: str = "state") -> DataFrame:
     """Count records per batch date in a stream whose batch ``fail_batch`` fails
     once; the failure reaches the waiting caller, the query is restarted from
     its checkpoint and finishes.  The idempotent sink writes each batch once."""
@@ -496,16 +496,17 @@ def restart_after_failure(spark: SparkSession, tables_dir: str, topic: str = "te
             raise InjectedBatchFailure(f"injected failure in batch {batch_id}")
         return batch.groupBy(_batch_date()).agg(F.count(F.lit(1)).alias("records"))
 
-    sink = BatchSink(spark, f"{work}/counts", counts)
+    sink = _batch_fn(spark, work, dedup, BatchSink(spark, f"{work}/counts", counts))
     try:
-        run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint", sink=sink,
+        run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint", sink=sink,
                   state_partitions=_state_partitions(spark))
     except StreamingQueryException:
         pass  # surfaced to us as the waiting caller; restart below
     if not state["failed"]:
         raise RuntimeError("the injected failure did not happen")
-    run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint", sink=sink)
-    return sink.read_all().groupBy("batch_date").agg(F.sum("records").cast("bigint").alias("records"))
+    run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint", sink=sink)
+    return (BatchSink(spark, f"{work}/counts").read_all().groupBy("batch_date")
+            .agg(F.sum("records").cast("bigint").alias("records")))
 
 
 RESTART_AFTER_FAILURE_SQL = f"""
