@@ -678,3 +678,11 @@ def throughput_per_minute_stream(spark: SparkSession, tables_dir: str, topics: S
     run_query(agg, f"{work}/checkpoint", sink=sink, output_mode="update")
     return sink.latest_per_key(["topic", "minute_start"]).select("topic", "minute_start", "records", "key_bytes",
                                                                  "value_bytes")
+
+
+THROUGHPUT_PER_MINUTE_STREAM_SQL = f"""
+SELECT topic, to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS minute_start, COUNT(*)::BIGINT AS records,
+       COALESCE(SUM(octet_length(key)), 0)::BIGINT AS key_bytes,
+       COALESCE(SUM(octet_length(value)), 0)::BIGINT AS value_bytes
+FROM {DISTINCT_RECORDS} WHERE "timestampType" <> -1 AND topic IN (SELECT topic FROM topics) GROUP BY ALL
+"""
