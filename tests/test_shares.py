@@ -23,3 +23,19 @@ def test_known_shares_and_assign_option():
     assert reader_shares(4, 5) == [[0], [1], [2], [3], []]
     assert reader_shares(12, 5) == [[0, 1, 2], [3, 4, 5], [6, 7], [8, 9], [10, 11]]
     assert assign_option("telemetry", [2, 3]) == '{"telemetry": [2, 3]}'
+
+
+def test_hand_over_reads_every_record_once(spark):
+    from topicflow.streaming.readers import commit_positions, resume_from
+    # Record ids made up for the test: partitions 0-1 existed before growth, 2-3 after.
+    ids = [("t", p, o) for p in range(4) for o in range(0, 20, 3 if p % 2 else 2)]
+    records = spark.createDataFrame(ids, "topic string, partition int, offset long")
+    first = records.where("partition < 2")
+    positions = commit_positions(first)
+    assert sorted(tuple(r) for r in positions.collect()) == [("t", 0, 19), ("t", 1, 19)]
+    second = resume_from(records, positions)
+    got_first = {tuple(r) for r in first.collect()}
+    got_second = {tuple(r) for r in second.collect()}
+    assert not got_first & got_second
+    assert got_first | got_second == set(ids)
+    assert {p for _, p, _ in got_second} == {2, 3}
