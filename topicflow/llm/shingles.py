@@ -20,8 +20,9 @@ SLICE_BYTES = 2 << 20
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: 0 for white space, 1 for all other bytes: each run of one class other than 0 is a word.
+_CLASSES = np.ones(256, dtype=np.uint8)
+_CLASSES[[9, 10, 11, 12, 13, 32]] = 0
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -61,25 +62,28 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of the texts, and the index of each text's first word (plus the end)."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_VALUES,
+                classes: np.ndarray = _CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, and the index of each text's first word (plus the end).
+
+    ``values`` gives each byte's number in the hash; bytes with equal numbers count as equal.
+    """
     if len(data) == 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(starts), dtype=np.int64)
     _POWERS.grow(len(data) + 1)
-    space = _IS_SPACE[data]
+    kind = classes[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[starts] = True
-    begins = ~space
-    begins[1:] &= space[:-1] | edge[1:-1]
-    ends = ~space
-    ends[:-1] &= space[1:] | edge[1:-1]
+    edge[1:-1] |= kind[1:] != kind[:-1]
+    edge[0] = edge[-1] = True
+    begins, ends = (kind > 0) & edge[:-1], (kind > 0) & edge[1:]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _POWERS.up[:len(data)], out=sums[1:])
+    np.cumsum(values[data] * _POWERS.up[:len(data)], out=sums[1:])
     return _mix((sums[last] - sums[first]) * _POWERS.down[first]), np.searchsorted(first, starts)
 
 
-def _slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+def text_slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about SLICE_BYTES each; a longer text stands alone."""
     at, count = 0, len(starts) - 1
     while at < count:
@@ -91,7 +95,7 @@ def _slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """For each text in turn, the sorted distinct hashes of its word windows."""
     data, starts = text_bytes(column)
-    for a, b in _slices(starts):
+    for a, b in text_slices(starts):
         words, firsts = word_hashes(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
         windows = np.zeros(max(0, len(words) - WINDOW + 1), dtype=np.uint64)
         for step in range(WINDOW):
