@@ -62,15 +62,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_VALUES,
-                classes: np.ndarray = _CLASSES) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word of the texts, and the index of each text's first word (plus the end).
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """A hash of the bytes from each ``first`` to the ``last`` beside it, which is left out.
 
     ``values`` gives each byte's number in the hash; bytes with equal numbers count as equal.
     """
+    _POWERS.grow(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * _POWERS.up[:len(data)], out=sums[1:])
+    return _mix((sums[last] - sums[first]) * _POWERS.down[first])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_VALUES,
+                classes: np.ndarray = _CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of the texts, and the index of each text's first word (plus the end)."""
     if len(data) == 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(starts), dtype=np.int64)
-    _POWERS.grow(len(data) + 1)
     kind = classes[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[starts] = True
@@ -78,9 +85,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE
     edge[0] = edge[-1] = True
     begins, ends = (kind > 0) & edge[:-1], (kind > 0) & edge[1:]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values[data] * _POWERS.up[:len(data)], out=sums[1:])
-    return _mix((sums[last] - sums[first]) * _POWERS.down[first]), np.searchsorted(first, starts)
+    return span_hashes(data, first, last, values), np.searchsorted(first, starts)
 
 
 def text_slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:

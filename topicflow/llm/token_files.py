@@ -18,59 +18,129 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import struct
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from topicflow.llm.shingles import span_hashes
+
 INDEX = np.dtype([("doc_id", "<i8"), ("start", "<u8")])
-#: Texts are encoded, and ids written as one row, in slices of about this many characters.
-SLICE_CHARS = 1_000_000
+#: Texts are encoded, and ids written as one row, in slices of about this many bytes.
+SLICE_BYTES = 4_000_000
 #: Slices in a file.
-FILE_SLICES = 64
+FILE_SLICES = 16
 #: Pieces whose ids an encoder remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character by which a byte-level vocabulary writes each byte: itself if printable, else the next one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (n for n in range(256) if n not in printable)
+    return {n: chr(n) for n in printable} | {n: chr(256 + i) for i, n in enumerate(others)}
 
 
 class Encoder:
     """Encodes whole texts with a tokenizer of the tokenizers library, as bytes of little-endian integers.
 
     Strings of special tokens in a text are ordinary text.  A byte-level tokenizer never joins a
-    word with white space after it, so texts that have only spaces and line feeds as white space are encoded in
-    pieces of one word with the white space before it, whose ids are remembered.  The ids are the same.
+    word with white space or a mark after it.  So texts that have only spaces and line feeds as white space are
+    encoded in pieces: words with the white space before them, and what follows a word up to the next white space.
+    The ids are the same.  Each different piece of a call is encoded once, and ``REMEMBERED`` of them are remembered.
     """
 
-    _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-    _OTHER_SPACE = re.compile(r"[^\S \n]")
+    #: White space other than space and line feed, in UTF-8.
+    _OTHER_SPACE = re.compile(rb"[\t\x0b-\r\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
+    _ONE_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+    _SPACE, _LETTER, _MARK = (np.isin(np.arange(256), [*found]) for found in (b" \n", string.ascii_letters.encode(), b".,;:!?)"))
+    _VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
+    _BYTES = _byte_characters()
 
     def __init__(self, path: str, dtype: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = dtype
+        self.dtype, self.pack = np.dtype(dtype), {2: "<%dH", 4: "<%dI"}[np.dtype(dtype).itemsize]
         made = json.loads(Path(path).read_text())
         before = made.get("pre_tokenizer") or {}
         self.in_pieces = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                           and not before.get("add_prefix_space") and made.get("normalizer") is None)
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [self._PIECE.findall(t) if self.in_pieces and not self._OTHER_SPACE.search(t) else None for t in texts]
+        self.known: dict[bytes, bytes] = {}
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(self.pack % len(ids), *ids)
+
+    def _whole(self, texts: list[bytes]) -> list[bytes]:
+        return [self._bytes(e.ids) for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Add pieces to the known ones.  A single word goes straight to the tokenizer's model."""
+        model, others = self.tokenizer.model, []
+        for piece in pieces:
+            if self._ONE_WORD.fullmatch(piece):
+                self.known[piece] = self._bytes([token.id for token in model.tokenize(piece.decode("latin-1").translate(self._BYTES))])
+            else:
+                others.append(piece)
+        self.known.update(zip(others, self._whole(others), strict=True))
+
+    def _piece_starts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where pieces begin: at each text, at white space after anything else, and at a mark after a letter."""
+        space, letter = self._SPACE[data], self._LETTER[data]
+        # Latin-1 letters are 0xC3 and a second byte, other than the signs for times and divided by.
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        begins[1:-1] = (space[1:] & ~space[:-1]) | (self._MARK[data[1:]] & letter[:-1])
+        begins[starts] = True
+        return np.flatnonzero(begins[:-1])
+
+    def _in_pieces(self, texts: list[bytes]) -> list[bytes]:
+        whole = b"".join(texts)
+        if not whole:
+            return [b""] * len(texts)
+        data, starts = np.frombuffer(whole, dtype=np.uint8), np.cumsum([0, *map(len, texts)])
+        first = self._piece_starts(data, starts)
+        last = np.append(first[1:], len(data))
+        numbers, different = pd.factorize(span_hashes(data, first, last, self._VALUES))
+        example = np.empty(len(different), dtype=np.int64)
+        example[numbers] = np.arange(len(numbers))
+        pieces = [whole[a:b] for a, b in zip(first[example].tolist(), last[example].tolist(), strict=True)]
+        new = [p for p in pieces if p not in self.known]
+        self._learn(new)
+        encoded = [self.known[p] for p in pieces]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*(p for p in pieces if p)).difference(self.known))
-        self.known.update(zip(new, self._whole(new), strict=True))
-        rest = iter(self._whole([t for t, p in zip(texts, pieces, strict=True) if p is None]))
-        return [next(rest) if p is None else b"".join(map(self.known.__getitem__, p)) for p in pieces]
+            for piece in new:  # the pieces met first are mostly the frequent ones
+                del self.known[piece]
+        # Copy the ids of each piece to its places in the texts.
+        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // self.dtype.itemsize
+        source, size = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
+        ends = np.cumsum(size)
+        ids = np.frombuffer(b"".join(encoded), dtype=self.dtype)[np.repeat(source - (ends - size), size) + np.arange(ends[-1])]
+        bounds = np.append(0, ends)[np.searchsorted(first, starts)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, given in UTF-8."""
+        plain = [self.in_pieces and not self._OTHER_SPACE.search(t) for t in texts]
+        found = {True: iter(self._in_pieces([t for t, p in zip(texts, plain, strict=True) if p])),
+                 False: iter(self._whole([t for t, p in zip(texts, plain, strict=True) if not p]))}
+        return [next(found[p]) for p in plain]
+
+
+@cache
+def shared_encoder(path: str, dtype: str) -> Encoder:
+    """The encoder of this Python worker, which later tasks go on using."""
+    return Encoder(path, dtype)
 
 
 def token_dtype(tokenizer: str, end_id: int) -> str:
@@ -78,14 +148,14 @@ def token_dtype(tokenizer: str, end_id: int) -> str:
     return "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 and end_id < 1 << 8 else "<u4"
 
 
-def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
     ids, texts, size = [], [], 0
     for batch in batches:
-        for identifier, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        for identifier, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
             ids.append(identifier)
-            texts.append(text.as_py() or "")
+            texts.append(text.as_py() or b"")
             size += len(texts[-1])
-            if size >= SLICE_CHARS:
+            if size >= SLICE_BYTES:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:
@@ -103,7 +173,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     end = np.array([end_id], dtype=dtype).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, position = Encoder(tokenizer, dtype), 0
+        encoder, position = shared_encoder(tokenizer, dtype), 0
         for number, (ids, texts) in enumerate(_text_slices(batches)):
             encoded = [ids_of + end for ids_of in encoder.encode(texts)]
             sizes = np.array([len(e) for e in encoded]) // len(end)
@@ -160,8 +230,6 @@ def map_documents(spark: SparkSession, path: str, dtype: str, summarise, columns
     names = ["doc_id", "start", "n_tokens", *[c.split()[0] for c in columns.split(",")]]
 
     def read(frames):
-        import pandas as pd
-
         for frame in frames:
             for row in frame.itertuples():
                 ids, entries = read_array(row.file, dtype), read_array(row.index, INDEX)
