@@ -81,14 +81,13 @@ def text_measures(documents: DataFrame) -> DataFrame:
                                   lambda w: F.size("common") - F.size(F.array_remove("common", w))),
                       F.array(F.size("words") - F.size("common")))
     return counted.select(
-        "doc_id", "lang", F.size("words").cast("long").alias("n_words"), F.col("word_chars").cast("long"),
+        "doc_id", "lang", "chars", F.size("words").cast("long").alias("n_words"), F.col("word_chars").cast("long"),
         F.col("n_symbols").cast("long"), F.col("n_dup_lines").cast("long"),
         _repeated_window_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.array(*classes).cast("array<long>").alias("classes"), common.cast("array<long>").alias("common"))
 
 
-def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0).cast("double"), lambda a, b: a + b)
+def _shares(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda n: F.when(total > 0, n / total).otherwise(0.0))
 
 
@@ -103,7 +102,8 @@ def language_references(measures: DataFrame) -> DataFrame:
     """Both histograms summed over all documents of each language (null is a language of its own)."""
     sums = [F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)]).alias(f"{name}_reference")
             for name, size in (("classes", 6), ("common", len(COMMON_WORDS) + 1))]
-    return measures.groupBy(F.col("lang").alias("reference_lang")).agg(*sums)
+    return measures.groupBy(F.col("lang").alias("reference_lang")).agg(
+        *sums, F.sum("chars").alias("all_chars"), F.sum("n_words").alias("all_words"))
 
 
 def judged_documents(documents: DataFrame) -> DataFrame:
@@ -114,8 +114,8 @@ def judged_documents(documents: DataFrame) -> DataFrame:
     """
     measures = materialize(text_measures(documents))
     joined = measures.join(language_references(measures), F.col("lang").eqNullSafe(F.col("reference_lang")))
-    shares = joined.select("*", *[_shares(F.col(c)).alias(f"{c}_share")
-                                  for c in ("classes", "common", "classes_reference", "common_reference")])
+    totals = {"classes": "chars", "common": "n_words", "classes_reference": "all_chars", "common_reference": "all_words"}
+    shares = joined.select("*", *[_shares(F.col(c), F.col(total)).alias(f"{c}_share") for c, total in totals.items()])
     far = shares.select("*", js_distance(F.col("classes_share"), F.col("classes_reference_share")).alias("class_distance"),
                         js_distance(F.col("common_share"), F.col("common_reference_share")).alias("common_distance"))
     base_failed = ((F.col("n_words") < MIN_WORDS)
