@@ -14,6 +14,8 @@ from topicflow.session import materialize
 MAX_RATIO = 0.2
 #: A host with fewer pages says too little about its lines, and keeps all.
 MIN_PAGES = 5
+#: Parts into which the pages of each host are split where they meet its boilerplate lines.
+HOST_PARTS = 64
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BREAK = r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
@@ -41,6 +43,7 @@ def without_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_page
     common = (counts.filter("having > 1").join(totals, "host").filter(F.col("having") > max_ratio * F.col("pages"))
               .groupBy("host").agg(F.collect_list("line").alias("common")))
     left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False)))
-    return (lined.join(common, "host", "left").withColumn("left", left)
+    part, parts = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)), F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    return (lined.withColumn("part", part).join(common.withColumn("part", parts), ["host", "part"], "left").withColumn("left", left)
             .select("page_id", "host", F.array_join("left", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),
                     (F.size("lines") - F.size("left")).cast("long").alias("n_dropped")))
