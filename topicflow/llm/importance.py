@@ -43,30 +43,25 @@ def _ngram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ((hashes >> np.uint64(20)) % np.uint64(BUCKETS)).astype(np.int64), a + np.concatenate([owner, owner[1:][same]])
 
 
-def bucket_counts(documents: DataFrame, target: str) -> np.ndarray:
-    """N-gram counts by bucket, over all rows and over those where the column ``target`` is true: (2, BUCKETS)."""
+def bucket_counts(documents: DataFrame) -> np.ndarray:
+    """How many n-grams of the column ``text`` fall into each bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), dtype=np.int64)
+        counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            chosen = batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
-            for buckets, owner in _ngram_buckets(batch.column("text")):
-                counts[0] += np.bincount(buckets, minlength=BUCKETS)
-                counts[1] += np.bincount(buckets[chosen[owner]], minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[0]), pa.array(counts[1])],
-                                         names=["bucket", "raw", "chosen"])
-
-    rows = documents.select("text", F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    summed = (rows.mapInArrow(count, "bucket long, raw long, chosen long").groupBy("bucket")
-              .agg(F.sum("raw").alias("raw"), F.sum("chosen").alias("chosen")).orderBy("bucket").toPandas())
-    counts = np.zeros((2, BUCKETS))
-    counts[:, summed["bucket"]] = summed[["raw", "chosen"]].to_numpy().T
+            for buckets, _ in _ngram_buckets(batch.column("text")):
+                counts += np.bincount(buckets, minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], names=["bucket", "n"])
+
+    summed = documents.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[summed["bucket"]] = summed["n"]
     return counts
 
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """Logarithm of target over raw probability for each bucket."""
-    raw = (counts[0] + 1) / (counts[0].sum() + BUCKETS)
-    return np.log((counts[1] + PRIOR * raw) / (counts[1].sum() + PRIOR)) - np.log(raw)
+def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Logarithm of target over raw probability for each bucket, from the counts of both."""
+    share = (raw + 1) / (raw.sum() + BUCKETS)
+    return np.log((target + PRIOR * share) / (target.sum() + PRIOR)) - np.log(share)
 
 
 def log_importance(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -97,15 +92,15 @@ def kth_largest(rows: DataFrame, column: str, k: int, bins: int = 1000) -> float
     return low
 
 
-def resampled(documents: DataFrame, target: str, k: int, seed: int = 0) -> DataFrame:
+def resampled(documents: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """One row per document: doc_id, log_importance, draw (with Gumbel noise) and kept, true for the k largest draws.
 
-    ``target`` names a boolean column of ``documents`` that marks the target text; null counts as false.
+    ``target`` holds the target documents in its column text; without any text there, all documents are alike.
     The noise is a hash of doc_id and the seed, so reruns agree and rows that repeat an id and a text
     tie; rows that tie with the k-th are kept too.  With k at or above the number of rows, all are kept.
-    Columns other than doc_id, text and ``target`` are ignored.
+    Columns other than doc_id and text are ignored.
     """
-    scored = log_importance(documents, log_ratios(bucket_counts(documents, target)))
+    scored = log_importance(documents, log_ratios(bucket_counts(target), bucket_counts(documents)))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(float(2**53))
     drawn = materialize(scored.withColumn("draw", F.col("log_importance") - F.log(-F.log(uniform))))
     if k <= 0 or drawn.isEmpty():

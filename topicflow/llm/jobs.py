@@ -19,6 +19,8 @@ from topicflow.sources.tables import table_path
 
 #: Closes each document in the token files.
 END_ID = 2
+#: Good documents that show what to look for, at most.
+TARGET_DOCUMENTS = 20_000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,11 +33,15 @@ def byte_tokens(text: Column) -> Column:
 
 
 def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that look like those labelled good; as large a share is kept as the good have among the labelled."""
-    labels = _table(spark, tables_dir, "labels").filter("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
-    return importance.resampled(documents, "good", round(share * documents.count()))
+    """Documents that look like those labelled good; as large a share is kept as the good have among the labelled.
+
+    The target text is that of at most TARGET_DOCUMENTS good documents, chosen by a hash of their id.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").filter("quality is not null and doc_id is not null")
+    good = labels.filter("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0] or 0.0
+    return importance.resampled(documents, documents.join(F.broadcast(good), "doc_id"), round(share * documents.count()))
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
