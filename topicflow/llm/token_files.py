@@ -1,6 +1,6 @@
 """Token files: flat unsigned integers on disk, with 64-bit document offsets beside them.
 
-Layout below one folder, both kinds in ascending document order:
+Layout below one folder, both kinds in the same order of documents:
 
 * ``kind=tokens/part-N-*.cM*``: the token ids of all documents one after another, each document closed by
   the end id, as little-endian unsigned integers of 16 or 32 bits.
@@ -162,9 +162,11 @@ def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int],
         yield ids, texts
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> str:
+def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int, ordered: bool = True) -> str:
     """Encode every document (doc_id, text), in ascending doc_id order, into token files below ``path``.
 
+    With ``ordered`` false the documents keep the order in which they are read, which saves moving their texts.
+
     A null text counts as empty and has the end id alone.  Rows that repeat a doc_id all have a place.  Null
     ids come first, and the index has -1 for them.  ``tokenizer`` is a file that every executor can open.
     Returns the numpy type of the ids.
@@ -189,8 +191,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                                              names=["kind", "number", "value"])
 
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (documents.select("doc_id", "text").repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
-            .mapInArrow(encode, "kind string, number long, value binary").sortWithinPartitions("kind", "number"))
+    texts = documents.select("doc_id", "text")
+    if ordered:
+        texts = texts.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
+    rows = texts.mapInArrow(encode, "kind string, number long, value binary").sortWithinPartitions("kind", "number")
     (rows.select("kind", F.col("value").cast("string").alias("value")).write.partitionBy("kind")
      .option("maxRecordsPerFile", FILE_SLICES).text(path, lineSep="\0"))
     return dtype
