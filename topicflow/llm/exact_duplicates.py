@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.llm.radix import EqualStrings
 from topicflow.session import materialize
 
-GROUPS = "doc_id long, keep_id long, group_size long, first boolean, text_sha256 string, part int"
+GROUPS = "doc_id long, keep_id long, group_size long, first boolean, text_sha256 string, task int"
 OUTPUT_ROWS = 50_000
 
 
@@ -47,10 +48,11 @@ def duplicate_groups(documents: DataFrame, keep: str = "smallest") -> DataFrame:
         "part", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(-1)).cast("int"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, part_of = EqualStrings(keep), []
+        # Parts of a hot text may share a task, where they form one group.  So what is added up are tasks' groups.
+        found, task_of, task = EqualStrings(keep), [], TaskContext.get().partitionId()
         for batch in batches:
             columns = batch.to_pydict()
-            part_of += columns["part"]
+            task_of += [-1 if part < 0 else task for part in columns["part"]]
             for identifier, key in zip(columns["doc_id"], columns["text"], strict=True):
                 found.add(key, identifier)
         found.close()
@@ -60,14 +62,14 @@ def duplicate_groups(documents: DataFrame, keep: str = "smallest") -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array([found.ids[i] for i in span], pa.int64()), pa.array([g[0] for g in groups], pa.int64()),
                 pa.array([g[2] for g in groups], pa.int64()), pa.array([g[1] == i for i, g in zip(span, groups, strict=True)]),
-                pa.array([g[3] for g in groups], pa.string()), pa.array([part_of[i] for i in span], pa.int32()),
-            ], names=["doc_id", "keep_id", "group_size", "first", "text_sha256", "part"])
+                pa.array([g[3] for g in groups], pa.string()), pa.array([task_of[i] for i in span], pa.int32()),
+            ], names=["doc_id", "keep_id", "group_size", "first", "text_sha256", "task"])
 
     groups = (parts.select("doc_id", "text", "length", "hash", "part").repartition(tasks, "length", "hash", "part")
               .select("doc_id", "text", "part").mapInArrow(find, GROUPS))
     if not hot.isEmpty():
         groups = materialize(groups)
-        whole = (groups.filter("part >= 0").select("text_sha256", "part", "keep_id", "group_size").distinct()
+        whole = (groups.filter("task >= 0").select("text_sha256", "task", "keep_id", "group_size").distinct()
                  .groupBy("text_sha256").agg((F.max if keep == "largest" else F.min)("keep_id").alias("whole_id"),
                                              F.sum("group_size").alias("whole_size")))
         groups = groups.join(F.broadcast(whole), "text_sha256", "left").withColumns({

@@ -200,9 +200,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     return dtype
 
 
-def list_files(spark: SparkSession, path: str, dtype: str) -> DataFrame:
-    """Token files below ``path`` in order: file, its n_ids, and its base, the number of ids in all files before it."""
-    files = spark.read.format("binaryFile").load(path).select("path", "length")
+def list_files(spark: SparkSession, path: str, dtype: str, kind: str = "") -> DataFrame:
+    """Files below ``path`` (of one kind, if given) in order: file, its n_ids, and its base, the number of ids in all files before it."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length").filter(F.col("path").contains(f"/{kind}"))
     part = lambda pattern: F.regexp_extract("path", pattern, 1).cast("int")
     # One row per file, so that a single task can sum them up.
     order = Window.orderBy("part", "roll", "path")
@@ -229,8 +229,8 @@ def map_documents(spark: SparkSession, path: str, dtype: str, summarise, columns
     Returns doc_id, start (ids of all documents before it), n_tokens and the ``columns`` (a schema) that
     ``summarise`` returns as a tuple.  Each task maps one pair of files after another.
     """
-    tokens = list_files(spark, f"{path}/kind=tokens", dtype)
-    index = list_files(spark, f"{path}/kind=index", "u1").select("part", "roll", F.col("file").alias("index"))
+    tokens = list_files(spark, path, dtype, "kind=tokens/")
+    index = list_files(spark, path, "u1", "kind=index/").select("part", "roll", F.col("file").alias("index"))
     names = ["doc_id", "start", "n_tokens", *[c.split()[0] for c in columns.split(",")]]
 
     def read(frames):
