@@ -27,7 +27,7 @@ def _records(topic=None):
 
 
 def test_subscribe_decode_strings_matches_python_decoding(spark):
-    got = collections.Counter(tuple(r) for r in stream_jobs.subscribe_decode_strings(spark, sf(), show_rows=0).collect())
+    got = collections.Counter(tuple(r) for r in stream_jobs.subscribe_decode_strings(spark, sf(), show=False).collect())
     dec = (lambda b: None if b is None else b.decode("utf-8", "replace"))
     expected = collections.Counter((dec(r["key"]), dec(r["value"])) for r in _records("plain-text"))
     assert got == expected

@@ -252,21 +252,20 @@ def test_topic_snapshot(spark, tmp_tables):
     assert len(payload_jobs.topic_snapshot(spark, tmp_tables, "s", n=2).collect()) == 2
 
 
-@pytest.mark.parametrize("dedup", ["state", "offsets"])
-def test_replayed_landing_files_are_read_once(spark, tmp_tables, tmp_path, dedup):
+def test_replayed_landing_files_are_read_once(spark, tmp_tables, tmp_path):
     write_tables(tmp_tables, topics=[topic_row("t", 2)])
-    log, work = Log(), str(tmp_path / f"work-{dedup}")
+    log, work = Log(), str(tmp_path / "work")
     for n in range(10):
         log.append("t", n % 2, f"k{n}", f"v{n}", ts=T0 + dt.timedelta(seconds=n))
     first = list(log.rows)
     land(tmp_tables, log)
-    got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work, dedup=dedup)
+    got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work)
     assert sum(r["records"] for r in got.collect()) == 10
     log.rows = [dict(r) for r in first[5:]]  # a replayed landing batch: copies of records already read
     for n in range(10, 16):
         log.append("t", n % 2, f"k{n}", f"v{n}", ts=T0 + dt.timedelta(seconds=n))
     land(tmp_tables, log)
-    got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work, dedup=dedup).collect()
+    got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work).collect()
     assert sorted((r["partition"], r["records"]) for r in got) == [(0, 8), (1, 8)]
 
 
@@ -291,7 +290,7 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_tables, tmp_path):
         log.append("p", 0, f"u{n}", f"a{n}")
     land(tmp_tables, log)
     stream_jobs.streaming_profile_upsert(spark, tmp_tables, "p", work_dir=work, buckets=16)
-    first_versions = len(glob.glob(f"{work}/table/b=*/v*/_SUCCESS"))
+    first_versions = len(glob.glob(f"{work}/table/b=*/v*"))
     late = {"key": b"u2", "value": b"stale", "topic": "p", "partition": 0, "offset": 1, "timestamp": T0,
             "timestampType": 0}                      # an older record of u2 landing late
     log.append("p", 0, "u1", None)                   # delete u1
@@ -301,13 +300,59 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_tables, tmp_path):
     got = {r["key"]: r["value"] for r in
            stream_jobs.streaming_profile_upsert(spark, tmp_tables, "p", work_dir=work, buckets=16).collect()}
     assert "u1" not in got and got["u2"] == "a2" and got["u3"] == "b3" and len(got) == 39
-    new_versions = len(glob.glob(f"{work}/table/b=*/v*/_SUCCESS")) - first_versions
+    new_versions = len(glob.glob(f"{work}/table/b=*/v*")) - first_versions
     assert 1 <= new_versions <= 3  # only the buckets of u1, u2, u3 were rewritten
 
 
-def test_offset_mode_restart_and_partition_map(spark, tmp_tables):
+def test_restart_and_partition_map(spark, tmp_tables):
     _basic(tmp_tables)
-    got = rows(stream_jobs.restart_after_failure(spark, tmp_tables, "t", dedup="offsets"), "batch_date", "records")
+    got = rows(stream_jobs.restart_after_failure(spark, tmp_tables, "t"), "batch_date", "records")
     assert got == [(T0.date(), 1000)]
-    maps = stream_jobs.multi_topic_partition_map(spark, tmp_tables, ["t"], dedup="offsets").collect()
+    maps = stream_jobs.multi_topic_partition_map(spark, tmp_tables, ["t"]).collect()
     assert sorted(r["records"] for r in maps) == sorted([252, 253, 237, 258])
+
+
+def test_records_landing_late_with_low_offsets_are_kept(spark, tmp_tables, tmp_path):
+    write_tables(tmp_tables, topics=[topic_row("t", 1)])
+    log, work = Log(), str(tmp_path / "work")
+    for n in range(10):
+        log.append("t", 0, f"k{n}", f"v{n}")
+    late = log.rows[:3]
+    log.rows = log.rows[3:]
+    land(tmp_tables, log)
+    stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work)
+    log.rows = late
+    land(tmp_tables, log)
+    got = stream_jobs.stream_partition_report(spark, tmp_tables, "t", work_dir=work)
+    assert sum(r["records"] for r in got.collect()) == 10
+
+
+def test_a_batch_that_cannot_be_moved_fails_and_is_written_on_restart(spark, tmp_path, monkeypatch):
+    from topicflow.streaming import runner
+    sink = runner.BatchSink(spark, str(tmp_path / "out"))
+    monkeypatch.setattr(runner, "rename_path", lambda *_: False)
+    with pytest.raises(OSError, match="could not move"):
+        sink(spark.range(3), 0)
+    monkeypatch.undo()
+    sink(spark.range(3), 0)
+    assert sink.read_all().count() == 3
+
+
+def test_published_offsets_are_unique_and_rise_across_batches(spark):
+    from pyspark.sql import functions as F
+    from topicflow.streaming.publish import as_records
+    offsets = []
+    for batch in range(2):
+        rows = spark.range(0, 40, numPartitions=4).where("id % 3 > 0").persist()
+        offsets.append([r["offset"] for r in as_records(rows, F.lit("k"), F.col("id"), "t", batch).collect()])
+    assert len(set(offsets[0])) == 26 and max(offsets[0]) - min(offsets[0]) == 25
+    assert max(offsets[0]) < min(offsets[1])
+
+
+def test_exactly_one_json_object(spark):
+    from topicflow.functions.codecs import is_json_object
+    # Made-up payloads, most of them deliberately broken.
+    cases = {'{"a":1}': True, ' {"a":{"b":[1]}}\n': True, '{"a":1} {"b":2}': False, '{"a":1} x}': False, '{"a":1},{"b":2}': False,
+             '{"a":1}],[{"b":2}': False, '[{"a":1}]': False, '"x"': False, "": False, "{x": False, '{"a":1,"a":2}': True}
+    got = spark.createDataFrame([(k,) for k in cases], "t string").select("t", is_json_object("t").alias("ok")).collect()
+    assert {r["t"]: r["ok"] for r in got} == cases

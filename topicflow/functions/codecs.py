@@ -21,15 +21,17 @@ def valid_utf8(c: Column | str) -> Column:
 
 
 def json_variant(c: Column | str) -> Column:
-    """Parse UTF-8 JSON text (or bytes) into a VARIANT; null when it does not parse.
+    """Parse UTF-8 JSON text (or bytes) into a VARIANT; null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first complete value, so text with trailing
-    characters after an object (``{"a":1} x``) is rejected here by also
-    requiring a trimmed object text to end with its closing brace.
+    Spark's parser stops after the first complete value.  So the text is parsed as the first
+    element of an array whose second and last element is the text's checksum: text after the value
+    would end the array early, or put something else in the second place.
     """
     txt = _c(c).cast("string")
-    complete = ~txt.rlike(r"^\s*\{") | txt.rlike(r"\}\s*$")
-    return F.when(complete, F.try_parse_json(txt))
+    checksum = F.crc32(txt.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), txt, F.lit(","), checksum.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == checksum) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:

@@ -86,20 +86,21 @@ lv AS (SELECT group_id, topic, "partition", next_offset, committed_at FROM (
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and topic partition: last valid committed offset, log end offset
-    (highest offset + 1) and lag = log end - committed (floored at 0)."""
+    (highest offset + 1) and lag = log end - committed (floored at 0; null for a partition without records)."""
     ends = (read_table(spark, tables_dir, "topic_log").groupBy("topic", "partition")
             .agg((F.max("offset") + 1).alias("log_end_offset")))
     lv = last_valid_commit(spark, tables_dir)
     return (lv.join(ends, ["topic", "partition"], "left")
             .select(*GROUP_PARTITION, "next_offset", "log_end_offset",
-                    F.greatest(F.col("log_end_offset") - F.col("next_offset"), F.lit(0)).alias("lag")))
+                    F.when(F.col("log_end_offset").isNotNull(),
+                           F.greatest(F.col("log_end_offset") - F.col("next_offset"), F.lit(0))).alias("lag")))
 
 
 CONSUMER_LAG_SQL = f"""
 WITH {_LAST_VALID_CTES},
 e AS (SELECT topic, "partition", MAX("offset") + 1 AS log_end_offset FROM topic_log GROUP BY ALL)
 SELECT lv.group_id, lv.topic, lv."partition", lv.next_offset, e.log_end_offset,
-       GREATEST(e.log_end_offset - lv.next_offset, 0) AS lag
+       CASE WHEN e.log_end_offset IS NOT NULL THEN GREATEST(e.log_end_offset - lv.next_offset, 0) END AS lag
 FROM lv LEFT JOIN e ON e.topic = lv.topic AND e."partition" = lv."partition"
 """
 

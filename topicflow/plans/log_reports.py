@@ -22,7 +22,7 @@ from topicflow.operators.routing import publish_files
 from topicflow.operators.records import distinct_records, timed
 from topicflow.operators.scans import offset_bucket, ordered_scan
 from topicflow.plans.sqlparts import DISTINCT_RECORDS, murmur2_ctes
-from topicflow.session import materialize
+from topicflow.session import materialize, new_work_dir
 from topicflow.sources.tables import read_table
 
 
@@ -294,12 +294,12 @@ def payload_problems(records: DataFrame, topics: DataFrame) -> DataFrame:
 def payload_validation_report(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Per topic: records, null values, values that are not UTF-8, and JSON-format
     values that are not one JSON object.  Failing records (topic, partition,
-    offset, reason) are written to ``quarantine_path`` when given."""
+    offset, reason) are written to ``quarantine_path``, or else to a new work folder."""
+    quarantine_path = quarantine_path or new_work_dir(spark, "payload-validation-report")
     topics = read_table(spark, tables_dir, "topics")
     checked = payload_problems(_records(spark, tables_dir, "value"), topics).drop("value")
-    if quarantine_path:
-        (checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+    (checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+     .write.parquet(quarantine_path))
     return (checked.groupBy("topic", "payload_format")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.when(F.col("reason") == "null_value", 1)).alias("null_values"),
@@ -409,8 +409,9 @@ FROM pk JOIN mh_out m ON m.k = pk.key CROSS JOIN t GROUP BY ALL
 
 def retention_expiry(spark: SparkSession, tables_dir: str, rewrite_path: str | None = None) -> DataFrame:
     """Per topic partition under time retention: records, expired records and the
-    new earliest offset.  With ``rewrite_path`` the kept records of those topics
+    new earliest offset.  The kept records of those topics
     are written there, partitioned by topic and partition."""
+    rewrite_path = rewrite_path or new_work_dir(spark, "retention-expiry")
     topics = (read_table(spark, tables_dir, "topics")
               .where(F.col("retention_hours").isNotNull() & (F.col("cleanup_policy") != "compact"))
               .select("topic", "retention_hours"))
@@ -423,8 +424,7 @@ def retention_expiry(spark: SparkSession, tables_dir: str, rewrite_path: str | N
     marked = r.join(F.broadcast(now), "topic", "left").withColumn(
         "__expired", (F.col("timestampType") == -1) | F.coalesce(F.unix_micros("timestamp") < F.col("__cutoff"),
                                                                  F.lit(False)))
-    if rewrite_path:
-        publish_files(marked.where(~F.col("__expired")).select(*raw.columns), rewrite_path, mode="overwrite")
+    publish_files(marked.where(~F.col("__expired")).select(*raw.columns), rewrite_path)
     return (marked.groupBy("topic", "partition")
             .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("__expired"), 1)).alias("expired"),
                  F.min(F.when(~F.col("__expired"), F.col("offset"))).alias("new_start_offset")))

@@ -97,6 +97,8 @@ def publish_outbox_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = BatchSink(spark, f"{work}/counts")
     run_query(counts, f"{work}/checkpoint", sink=sink, output_mode="complete")
     got = sink.latest()
+    if got is None:  # no record was accepted
+        return spark.createDataFrame([], "topic string, partition int, records bigint")
     # Every partition of each topic that accepted a record, zeros included.
     accepted = topics.join(got.select("topic").distinct(), "topic", "left_semi").select("topic", "partitions")
     return (partition_range(accepted).drop("partitions").join(got, ["topic", "partition"], "left")
@@ -151,21 +153,23 @@ def outbox_exactly_once_publish(spark: SparkSession, tables_dir: str, work_dir:
 
     The outbox is read as a stream with a checkpoint; ``dropDuplicates`` on
     msg_id keeps the ids already seen in checkpointed state, and every batch
-    is written once by an idempotent sink (accepted records and rejected rows
-    with their reason).  Run it again with the same ``work_dir`` to resume.
+    is written once by an idempotent sink, rejected rows with their reason to a
+    folder of their own.  Run it again with the same ``work_dir`` to resume.
     """
     work = work_dir or new_work_dir(spark, "outbox-once")
     topics = read_table(spark, tables_dir, "topics")
     src = stream_table(spark, tables_dir, "outbox", max_files_per_trigger=max_files_per_trigger)
 
+    rejected = BatchSink(spark, f"{work}/rejected")
+
     def write_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        return route_by_key(batch, topics).select(
-            "msg_id", "topic", "partition", "key", "value", "reject_reason")
+        routed = route_by_key(batch, topics).select("msg_id", "topic", "partition", "key", "value", "reject_reason")
+        rejected(routed.where(F.col("reject_reason").isNotNull()), batch_id)
+        return routed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
-    sink = BatchSink(spark, f"{work}/published", write_batch)
+    sink = BatchSink(spark, f"{work}/published", write_batch, persist=True)
     run_query(src.dropDuplicates(["msg_id"]), f"{work}/checkpoint", sink=sink)
-    out = sink.read_all()
-    return out.where(F.col("reject_reason").isNull()).select("msg_id", "topic", "partition", "key", "value")
+    return sink.read_all().select("msg_id", "topic", "partition", "key", "value")
 
 
 OUTBOX_EXACTLY_ONCE_PUBLISH_SQL = f"""

@@ -47,11 +47,11 @@ def decode_trades(records: DataFrame) -> DataFrame:
 
 def decode_trade_payload(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed symbol, price and volume of every decoding trade-topic record.
-    Records that do not decode are written to ``quarantine_path`` when given."""
+    Records that do not decode are written to ``quarantine_path``, or else to a new work folder."""
+    quarantine_path = quarantine_path or new_work_dir(spark, "decode-trade-payload")
     r = decode_trades(_topic_records(spark, tables_dir, trade_topics(spark, tables_dir), ["value"]))
-    if quarantine_path:
-        (r.where(F.col("trade").isNull()).select("topic", "partition", "offset", F.lit("undecodable").alias("reason"))
-         .write.mode("overwrite").parquet(quarantine_path))
+    (r.where(F.col("trade").isNull()).select("topic", "partition", "offset", F.lit("undecodable").alias("reason"))
+     .write.parquet(quarantine_path))
     return r.where(F.col("trade").isNotNull()).select("topic", "partition", "offset", "trade.*")
 
 
@@ -210,17 +210,20 @@ def telemetry_to_table(spark: SparkSession, tables_dir: str, topic: str = "telem
     work = table_path or new_work_dir(spark, "telemetry")
     src = drop_replays(stream_table(spark, tables_dir).where(F.col("topic") == topic))
 
+    quarantine = BatchSink(spark, f"{work}/quarantine")
+
     def readings(batch: DataFrame, batch_id: int) -> DataFrame:
         d = decode_telemetry(batch)
-        (d.where(~F.col("decoded")).select("topic", "partition", "offset", F.lit("undecodable").alias("reason"))
-         .write.mode("append").parquet(f"{work}/quarantine/batch={batch_id:012d}"))
+        quarantine(d.where(~F.col("decoded")).select("topic", "partition", "offset", F.lit("undecodable").alias("reason")), batch_id)
         return d.where(F.col("decoded")).select(
             "partition", "offset", "device", "seq", "temp_c", "battery", "fw", F.col("timestamp").alias("ts"),
             F.when(F.col("timestampType") != -1, utc_date("timestamp")).alias("day"))
 
-    sink = BatchSink(spark, f"{work}/readings", readings, partition_by=("day",))
+    sink = BatchSink(spark, f"{work}/readings", readings, partition_by=("day",), persist=True)
     run_query(src, f"{work}/checkpoint", sink=sink)
-    return sink.read_all().drop("batch").select("partition", "offset", "device", "seq", "temp_c", "battery", "fw",
+    schema = ("partition int, offset bigint, device string, seq bigint, temp_c double, battery double, fw string, "
+              "ts timestamp, day date, batch bigint")
+    return sink.read_all(schema).select("partition", "offset", "device", "seq", "temp_c", "battery", "fw",
                                                  "ts", F.col("day").cast("date").alias("day"))
 
 
@@ -300,14 +303,15 @@ def ingest_topic_log(spark: SparkSession, tables_dir: str, table_path: str | Non
     topics = read_table(spark, tables_dir, "topics")
     src = stream_table(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
 
+    quarantine = BatchSink(spark, f"{work}/quarantine")
+
     def clean(batch: DataFrame, batch_id: int) -> DataFrame:
         checked = record_problems(batch, topics)
-        (checked.where(F.col("reason").isNotNull()).write.mode("append")
-         .parquet(f"{work}/quarantine/batch={batch_id:012d}"))
+        quarantine(checked.where(F.col("reason").isNotNull()), batch_id)
         return checked.where(F.col("reason").isNull()).drop("reason")
 
     valid_ids = drop_replays(src)
-    sink = BatchSink(spark, f"{work}/records", clean, partition_by=("topic", "partition"))
+    sink = BatchSink(spark, f"{work}/records", clean, partition_by=("topic", "partition"), persist=True)
     run_query(valid_ids, f"{work}/checkpoint", sink=sink)
     schema = T.StructType(list(RECORD.fields) + [T.StructField("batch", T.LongType())])
     return sink.read_all(schema).select(*RECORD.fieldNames())

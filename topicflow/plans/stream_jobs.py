@@ -18,7 +18,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.codecs import decode_trade, text
@@ -30,9 +30,9 @@ from topicflow.plans.payload_jobs import trade_topics
 from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
-from topicflow.sources.topics import subscribe_many
-from topicflow.streaming.dedup import OffsetDedup, drop_replays
-from topicflow.streaming.publish import publish_stream
+from topicflow.sources.topics import stream_table, subscribe_many
+from topicflow.streaming.dedup import drop_replays
+from topicflow.streaming.publish import print_rows, publish_stream
 from topicflow.streaming.readers import commit_positions, reader_shares, resume_from
 from topicflow.streaming.runner import BatchSink, run_query
 from topicflow.streaming.upsert import KeyedTable
@@ -40,29 +40,27 @@ from topicflow.streaming import writer as writer_module
 from topicflow.streaming.writer import EvenPartitions, PartitionFileWriter
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """State store partitions for a new checkpoint: the cluster's parallelism."""
-    return max(1, spark.sparkContext.defaultParallelism)
+#: What jobs that only count records read of each.
+COUNTED = ("topic", "partition", "offset", "timestamp")
 
 
-def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | str, dedup: str = "state") -> DataFrame:
-    """Stream of records of ``topics`` from the earliest record.
+def _state_partitions(spark: SparkSession) -> int:
+    """State store partitions of a new checkpoint, which keeps them for good: the session setting
+    ``topicflow.stream.statePartitions``, or else the cluster's parallelism at this moment."""
+    return int(spark.conf.get("topicflow.stream.statePartitions", str(max(1, spark.sparkContext.defaultParallelism))))
 
-    ``dedup="state"`` drops replayed copies with streaming de-duplication
-    (exact in any arrival order; state holds every record id); it is skipped
-    for a Kafka source and when the session declares records de-duplicated.  With
-    ``"offsets"`` the stream is left as is and the job's batch function is
-    wrapped in ``OffsetDedup`` (state: one high-water mark per partition).
-    """
-    if isinstance(topics, str):
-        topics = [topics]
-    s = subscribe_many(spark, list(topics), tables_dir)
-    return drop_replays(s) if dedup == "state" else s
 
+def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | str, columns: Sequence[str] | None = None,
+                 partitions: Column | None = None) -> DataFrame:
+    """Stream of records of ``topics`` from the earliest record, replayed copies dropped.
 
-def _batch_fn(spark: SparkSession, work: str, dedup: str, fn):
-    """The job's batch function, preceded by offset de-duplication when asked for."""
-    return OffsetDedup(spark, f"{work}/marks").wrap(fn) if dedup == "offsets" else fn
+    De-duplication keeps every record id in state, so it comes last: only ``columns``
+    (all by default) of records that meet the condition ``partitions`` get there.
+    """
+    s = subscribe_many(spark, [topics] if isinstance(topics, str) else list(topics), tables_dir)
+    if partitions is not None:
+        s = s.where(partitions)
+    return drop_replays(s.select(*columns) if columns else s)
 
 
 def _partitions_of(spark: SparkSession, tables_dir: str, topics: Sequence[str]) -> DataFrame:
@@ -75,8 +73,7 @@ def _batch_date():
 
 # --------------------------------------------------------------------------- trade feed
 
-def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                    dedup: str = "state") -> DataFrame:
+def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per batch date and symbol: trades, total volume, total amount and VWAP of the
     trade topics read as one stream.
 
@@ -105,8 +102,8 @@ def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None =
         finally:
             batch.unpersist()
 
-    run_query(topic_stream(spark, tables_dir, topics, dedup), f"{work}/checkpoint",
-              sink=_batch_fn(spark, work, dedup, per_batch), state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topics), f"{work}/checkpoint",
+              sink=per_batch, state_partitions=_state_partitions(spark))
     return merge_trade_summaries(summaries.read_all(), ["batch_date", "symbol"]).select(
         "batch_date", "symbol", "trades", "total_volume", "total_amount", "vwap")
 
@@ -187,7 +184,7 @@ FROM trades WHERE "timestampType" <> -1 GROUP BY ALL
 
 
 def stream_partition_report(spark: SparkSession, tables_dir: str, topic: str = "telemetry",
-                            work_dir: str | None = None, dedup: str = "state") -> DataFrame:
+                            work_dir: str | None = None) -> DataFrame:
     """Per batch date and partition of the topic (zeros included): records, and
     all records of that date."""
     work = work_dir or new_work_dir(spark, "partition-report")
@@ -196,8 +193,8 @@ def stream_partition_report(spark: SparkSession, tables_dir: str, topic: str = "
         return batch.groupBy(_batch_date(), "partition").agg(F.count(F.lit(1)).alias("records"))
 
     sink = BatchSink(spark, f"{work}/sizes", sizes)
-    run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint",
-              sink=_batch_fn(spark, work, dedup, sink), state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topic, COUNTED), f"{work}/checkpoint",
+              sink=sink, state_partitions=_state_partitions(spark))
     counts = sink.read_all().groupBy("batch_date", "partition").agg(F.sum("records").alias("records"))
     n = _partitions_of(spark, tables_dir, [topic]).collect()  # one row: the topic's partition count
     dates = counts.select("batch_date").distinct().withColumn("partitions", F.lit(n[0]["partitions"] if n else 0))
@@ -221,7 +218,7 @@ SELECT batch_date, "partition", records::BIGINT AS records,
 
 
 def multi_topic_partition_map(spark: SparkSession, tables_dir: str, topics=("plain-text", "audit-log"),
-                              work_dir: str | None = None, dedup: str = "state") -> DataFrame:
+                              work_dir: str | None = None) -> DataFrame:
     """Read several topics as one stream and report, per batch date, records per
     read task, topic and partition, with each task's total.
 
@@ -235,16 +232,15 @@ def multi_topic_partition_map(spark: SparkSession, tables_dir: str, topics=("pla
     tasks = max(1, numbering.count())
 
     def tasks_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        ids = batch.select(_batch_date(), "topic", "partition")  # only ids are moved, never payloads
-        laid_out = (ids.join(F.broadcast(numbering), ["topic", "partition"])
-                    .repartitionById(tasks, F.col("spark_partition"))
-                    .select("batch_date", F.spark_partition_id().alias("spark_partition"), "topic", "partition"))
-        return laid_out.groupBy("batch_date", "spark_partition", "topic", "partition").agg(
-            F.count(F.lit(1)).alias("records"))
+        # Counted before they are laid out: each task gets a few rows per day, not its partition's records.
+        counts = batch.groupBy(_batch_date(), "topic", "partition").agg(F.count(F.lit(1)).alias("records"))
+        return (counts.join(F.broadcast(numbering), ["topic", "partition"])
+                .repartitionById(tasks, F.col("spark_partition"))
+                .select("batch_date", F.spark_partition_id().alias("spark_partition"), "topic", "partition", "records"))
 
     sink = BatchSink(spark, f"{work}/maps", tasks_of)
-    run_query(topic_stream(spark, tables_dir, topics, dedup), f"{work}/checkpoint",
-              sink=_batch_fn(spark, work, dedup, sink), state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topics, COUNTED), f"{work}/checkpoint",
+              sink=sink, state_partitions=_state_partitions(spark))
     total = (sink.read_all().groupBy("batch_date", "spark_partition", "topic", "partition")
              .agg(F.sum("records").cast("bigint").alias("records")))
     w = Window.partitionBy("batch_date", "spark_partition")
@@ -264,21 +260,20 @@ SELECT batch_date, spark_partition, topic, "partition", records::BIGINT AS recor
 
 
 def subscribe_decode_strings(spark: SparkSession, tables_dir: str, topic: str = "plain-text",
-                             work_dir: str | None = None, show_rows: int = 20, dedup: str = "state") -> DataFrame:
+                             work_dir: str | None = None, show: bool = True) -> DataFrame:
     """Every record of the topic as key and value text.  Each batch's new rows are
-    written out, and the first ``show_rows`` of them printed."""
+    written out and printed by the tasks that hold them."""
     work = work_dir or new_work_dir(spark, "decode-strings")
 
     def rows(batch: DataFrame, batch_id: int) -> DataFrame:
         out = decode_strings(batch)
-        if show_rows:
-            print(f"batch {batch_id}")
-            out.show(show_rows, truncate=False)
+        if show:
+            print_rows(out)
         return out
 
     sink = BatchSink(spark, f"{work}/rows", rows)
-    run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint",
-              sink=_batch_fn(spark, work, dedup, sink), state_partitions=_state_partitions(spark))
+    run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint",
+              sink=sink, state_partitions=_state_partitions(spark))
     return sink.read_all().select("key", "value")
 
 
@@ -325,7 +320,7 @@ def running_count_relay(spark: SparkSession, tables_dir: str, topic: str = "plai
                .select(text("key").alias("key"), text("value").alias("value"), "offset"))
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.show(truncate=False)
+        print_rows(batch)
         return batch
 
     kept = BatchSink(spark, f"{work}/relay-read", show_and_keep)
@@ -351,7 +346,7 @@ def consumer_group_fan_out(spark: SparkSession, tables_dir: str, topic: str = "t
     for r in range(1, readers + 1):
         sink = BatchSink(spark, f"{work}/reader={r}",
                          lambda b, i: b.groupBy("partition").agg(F.count(F.lit(1)).alias("records")))
-        queries.append(run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint-{r}", sink=sink,
+        queries.append(run_query(topic_stream(spark, tables_dir, topic, COUNTED), f"{work}/checkpoint-{r}", sink=sink,
                                  wait=False, state_partitions=_state_partitions(spark)))
         sinks.append((r, sink))
     for q in queries:
@@ -381,7 +376,7 @@ def consumer_group_split(spark: SparkSession, tables_dir: str, topic: str = "tel
             continue
         sink = BatchSink(spark, f"{work}/reader={r}",
                          lambda b, i: b.groupBy("partition").agg(F.count(F.lit(1)).alias("records")))
-        stream = topic_stream(spark, tables_dir, topic).where(F.col("partition").isin(share))
+        stream = topic_stream(spark, tables_dir, topic, COUNTED, F.col("partition").isin(share))
         queries.append(run_query(stream, f"{work}/checkpoint-{r}", sink=sink, wait=False,
                                  state_partitions=_state_partitions(spark)))
         parts.append((r, share, sink))
@@ -444,7 +439,7 @@ def resume_after_growth(spark: SparkSession, tables_dir: str, topic: str = "audi
             F.count(F.lit(1)).alias("records"), F.max("offset").alias("max_offset"))
 
     first = BatchSink(spark, f"{work}/first", per_wave)
-    run_query(topic_stream(spark, tables_dir, topic).where(F.col("partition") < initial),
+    run_query(topic_stream(spark, tables_dir, topic, COUNTED, F.col("partition") < initial),
               f"{work}/checkpoint-first", sink=first, state_partitions=_state_partitions(spark))
     got_first = first.read_all()
     commits = commit_positions(got_first.withColumnRenamed("max_offset", "offset"))
@@ -452,7 +447,7 @@ def resume_after_growth(spark: SparkSession, tables_dir: str, topic: str = "audi
     committed = spark.read.parquet(f"{work}/commits")
 
     second = BatchSink(spark, f"{work}/second", per_wave)
-    run_query(resume_from(topic_stream(spark, tables_dir, topic), committed), f"{work}/checkpoint-second",
+    run_query(resume_from(topic_stream(spark, tables_dir, topic, COUNTED), committed), f"{work}/checkpoint-second",
               sink=second, state_partitions=_state_partitions(spark))
     counts = (got_first.withColumn("reader", F.lit("first"))
               .unionByName(second.read_all().withColumn("reader", F.lit("second")))
@@ -483,7 +478,7 @@ class InjectedBatchFailure(RuntimeError):
 
 
 def restart_after_failure(spark: SparkSession, tables_dir: str, topic: str = "telemetry",
-                          work_dir: str | None = None, fail_batch: int = 0, dedup: str = "state") -> DataFrame:
+                          work_dir: str | None = None, fail_batch: int = 0) -> DataFrame:
     """Count records per batch date in a stream whose batch ``fail_batch`` fails
     once; the failure reaches the waiting caller, the query is restarted from
     its checkpoint and finishes.  The idempotent sink writes each batch once."""
@@ -496,15 +491,15 @@ def restart_after_failure(spark: SparkSession, tables_dir: str, topic: str = "te
             raise InjectedBatchFailure(f"injected failure in batch {batch_id}")
         return batch.groupBy(_batch_date()).agg(F.count(F.lit(1)).alias("records"))
 
-    sink = _batch_fn(spark, work, dedup, BatchSink(spark, f"{work}/counts", counts))
+    sink = BatchSink(spark, f"{work}/counts", counts)
     try:
-        run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint", sink=sink,
+        run_query(topic_stream(spark, tables_dir, topic, COUNTED), f"{work}/checkpoint", sink=sink,
                   state_partitions=_state_partitions(spark))
     except StreamingQueryException:
         pass  # surfaced to us as the waiting caller; restart below
     if not state["failed"]:
         raise RuntimeError("the injected failure did not happen")
-    run_query(topic_stream(spark, tables_dir, topic, dedup), f"{work}/checkpoint", sink=sink)
+    run_query(topic_stream(spark, tables_dir, topic, COUNTED), f"{work}/checkpoint", sink=sink)
     return (BatchSink(spark, f"{work}/counts").read_all().groupBy("batch_date")
             .agg(F.sum("records").cast("bigint").alias("records")))
 
@@ -528,7 +523,7 @@ def failure_propagation(spark: SparkSession, tables_dir: str, topic: str = "tele
         seen["batch"] = batch_id
         raise InjectedBatchFailure(f"batch {batch_id} rejected on purpose")
 
-    q = run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint", sink=explode_batch, wait=False,
+    q = run_query(topic_stream(spark, tables_dir, topic, COUNTED), f"{work}/checkpoint", sink=explode_batch, wait=False,
                   state_partitions=_state_partitions(spark))
     error, message = None, None
     try:
@@ -627,8 +622,10 @@ def windowed_counts_with_watermark(spark: SparkSession, tables_dir: str, topic:
     the watermark (append mode); records arriving behind the watermark are
     dropped, so window state stays bounded.  Keys are shown as text."""
     work = work_dir or new_work_dir(spark, "windowed")
-    s = (topic_stream(spark, tables_dir, topic).where(F.col("timestampType") != -1)
-         .withWatermark("timestamp", watermark))
+    # The watermark comes before the de-duplication, so that its state is cleared too.
+    s = drop_replays(subscribe_many(spark, [topic], tables_dir).where(F.col("timestampType") != -1)
+                     .select("topic", "partition", "offset", "key", "timestamp").withWatermark("timestamp", watermark),
+                     ["timestamp"])
     counts = (s.groupBy(text("key").alias("key"), F.window("timestamp", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("records"))
               .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records"))
@@ -640,19 +637,19 @@ def windowed_counts_with_watermark(spark: SparkSession, tables_dir: str, topic:
 
 
 def approx_distinct_devices_hourly(spark: SparkSession, tables_dir: str, topic: str = "telemetry",
-                                   work_dir: str | None = None, rsd: float = 0.01) -> DataFrame:
+                                   work_dir: str | None = None, log_buckets: int = 12) -> DataFrame:
     """Per UTC hour of record time: exact records and an estimate of distinct
     devices (keys), updated as late records arrive (update mode).
 
-    The estimate is a HyperLogLog++ sketch kept in streaming state with
-    relative standard deviation ``rsd``; its state per hour is a few KB
-    whatever the number of devices.
+    The estimate is a HyperLogLog sketch of 2 ** ``log_buckets`` buckets kept in
+    streaming state: one binary value of a few KB per hour, whatever the number of
+    devices, with a relative error of about 1.6% at 12.
     """
     work = work_dir or new_work_dir(spark, "devices-hourly")
     s = topic_stream(spark, tables_dir, topic).where(F.col("key").isNotNull() & (F.col("timestampType") != -1))
     agg = (s.groupBy(floor_to("timestamp", "hour").alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("records"),
-                F.approx_count_distinct("key", rsd).cast("double").alias("devices_est")))
+                F.hll_sketch_estimate(F.hll_sketch_agg("key", log_buckets)).cast("double").alias("devices_est")))
     sink = BatchSink(spark, f"{work}/updates")
     run_query(agg, f"{work}/checkpoint", sink=sink, output_mode="update", state_partitions=_state_partitions(spark))
     return sink.latest_per_key(["hour_start"]).select("hour_start", "records", "devices_est")
@@ -664,16 +661,16 @@ def throughput_per_minute_stream(spark: SparkSession, tables_dir: str, topics: S
     kept up to date over a record stream (update mode, late records included).
 
     The final state equals the batch report ``log_reports.throughput_per_minute``.
-    With ``topics`` None every topic of the topic list is read.
+    With ``topics`` None every topic of the log is read.
     """
     work = work_dir or new_work_dir(spark, "throughput")
-    if topics is None:
-        topics = [r[0] for r in read_table(spark, tables_dir, "topics").select("topic").collect()]
-    s = topic_stream(spark, tables_dir, list(topics)).where(F.col("timestampType") != -1)
+    read = stream_table(spark, tables_dir) if topics is None else subscribe_many(spark, list(topics), tables_dir)
+    s = drop_replays(read.where(F.col("timestampType") != -1).select(
+        "topic", "partition", "offset", "timestamp", F.octet_length("key").alias("key_size"), F.octet_length("value").alias("value_size")))
     agg = (s.groupBy("topic", floor_to("timestamp", "minute").alias("minute_start"))
            .agg(F.count(F.lit(1)).alias("records"),
-                F.coalesce(F.sum(F.octet_length("key")), F.lit(0)).cast("bigint").alias("key_bytes"),
-                F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes")))
+                F.coalesce(F.sum("key_size"), F.lit(0)).cast("bigint").alias("key_bytes"),
+                F.coalesce(F.sum("value_size"), F.lit(0)).cast("bigint").alias("value_bytes")))
     sink = BatchSink(spark, f"{work}/updates")
     run_query(agg, f"{work}/checkpoint", sink=sink, output_mode="update")
     return sink.latest_per_key(["topic", "minute_start"]).select("topic", "minute_start", "records", "key_bytes",
@@ -684,5 +681,5 @@ THROUGHPUT_PER_MINUTE_STREAM_SQL = f"""
 SELECT topic, to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS minute_start, COUNT(*)::BIGINT AS records,
        COALESCE(SUM(octet_length(key)), 0)::BIGINT AS key_bytes,
        COALESCE(SUM(octet_length(value)), 0)::BIGINT AS value_bytes
-FROM {DISTINCT_RECORDS} WHERE "timestampType" <> -1 AND topic IN (SELECT topic FROM topics) GROUP BY ALL
+FROM {DISTINCT_RECORDS} WHERE "timestampType" <> -1 GROUP BY ALL
 """

@@ -17,6 +17,7 @@ from topicflow.functions.timecols import diff_ms, floor_to, utc_date
 from topicflow.operators.aggregates import vwap
 from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
+from topicflow.streaming.runner import BatchSink
 
 TRADE_COLUMNS = ["trade_id", "symbol", "price", "volume", "venue", "traded_at", "received_at"]
 
@@ -39,20 +40,25 @@ def pick_winners(prints: DataFrame) -> DataFrame:
             .select(*[F.col(f"__w.c_{c}").alias(c) for c in TRADE_COLUMNS]))
 
 
+def _content_id(prints: DataFrame) -> int:
+    """A number that is the same whenever the same rows are given, in whatever order."""
+    total = prints.agg(F.sum(F.xxhash64(*prints.columns).cast("decimal(38,0)"))).first()[0]
+    return int(total or 0) % (1 << 62)
+
+
 def merge_trades(spark: SparkSession, table_path: str, increment: DataFrame,
                  quarantine_path: str | None = None) -> DataFrame:
     """Merge an increment of prints into the trade table at ``table_path``.
 
     Valid prints are unioned with the current table and the winner per trade
-    is kept; invalid ones go to ``quarantine_path`` with a reason and never
-    replace a valid print.  Each merge writes a new numbered version folder and
+    is kept; invalid ones go to the increment's own folder below ``quarantine_path``
+    with a reason and never replace a valid print.  Each merge writes a new numbered version folder and
     reads it back (cutting lineage); the rule is idempotent, so repeating an
     increment after a restart changes nothing.
     """
     if quarantine_path:
         reason = F.when(F.col("price").isNull(), F.lit("null_price")).otherwise(F.lit("non_positive_volume"))
-        (increment.where(~is_valid_print(increment)).withColumn("reason", reason)
-         .write.mode("append").parquet(quarantine_path))
+        BatchSink(spark, quarantine_path)(increment.where(~is_valid_print(increment)).withColumn("reason", reason), _content_id(increment))
     done = list_paths(spark, f"{table_path}/v*/_SUCCESS")
     version = 1 + max((int(p.rsplit("/", 2)[1][1:]) for p in done), default=-1)
     valid = increment.where(is_valid_print(increment)).select(*TRADE_COLUMNS)
@@ -223,7 +229,7 @@ def classify_symbols(prints: DataFrame, symbols: DataFrame) -> DataFrame:
     listed = F.broadcast(symbols.select(F.col("symbol").alias("__ls"), "delisted_at"))
     norm = F.broadcast(symbols.select(F.col("symbol").alias("__ns")).distinct())
     x = (prints.join(listed, F.col("symbol") == F.col("__ls"), "left")
-         .join(norm, F.upper(F.trim(F.col("symbol"))) == F.col("__ns"), "left"))
+         .join(norm, F.upper(F.regexp_replace("symbol", r"^\s+|\s+$", "")) == F.col("__ns"), "left"))
     status = (F.when(F.col("__ls").isNotNull() & (F.col("delisted_at").isNull() |
                                                   (F.col("traded_at") < F.col("delisted_at"))), F.lit("listed"))
               .when(F.col("__ls").isNotNull(), F.lit("delisted"))
@@ -234,11 +240,11 @@ def classify_symbols(prints: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def trade_symbol_validation(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Per symbol as written and status: rows and volume.  Trades whose status is
-    not ``listed`` are written to ``quarantine_path`` when given."""
+    not ``listed`` are written to ``quarantine_path``, or else to a new work folder."""
+    quarantine_path = quarantine_path or new_work_dir(spark, "trade-symbol-validation")
     prints = read_table(spark, tables_dir, "trade_prints").distinct()
     c = classify_symbols(prints, read_table(spark, tables_dir, "symbols"))
-    if quarantine_path:
-        c.where(F.col("status") != "listed").write.mode("overwrite").parquet(quarantine_path)
+    c.where(F.col("status") != "listed").write.parquet(quarantine_path)
     return (c.groupBy("symbol", "status")
             .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume")))
 
@@ -248,7 +254,7 @@ WITH p AS (SELECT DISTINCT * FROM trade_prints),
 c AS (SELECT p.*, CASE
         WHEN s.symbol IS NOT NULL AND (s.delisted_at IS NULL OR p.traded_at < s.delisted_at) THEN 'listed'
         WHEN s.symbol IS NOT NULL THEN 'delisted'
-        WHEN EXISTS (SELECT 1 FROM symbols n WHERE n.symbol = upper(trim(p.symbol))) THEN 'unnormalized'
+        WHEN EXISTS (SELECT 1 FROM symbols n WHERE n.symbol = upper(regexp_replace(p.symbol, '^\\s+|\\s+$', '', 'g'))) THEN 'unnormalized'
         ELSE 'unknown' END AS status
       FROM p LEFT JOIN symbols s ON s.symbol = p.symbol)
 SELECT symbol, status, COUNT(*)::BIGINT AS rows, COALESCE(SUM(volume), 0)::BIGINT AS volume FROM c GROUP BY ALL

@@ -39,6 +39,8 @@ def build_session(app_name: str = "topicflow", master: str | None = None,
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # A JSON object that repeats a field is still an object; the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         # Remove checkpoint files of intermediate results once nothing refers to them.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

@@ -1,75 +1,23 @@
-"""De-duplication of replayed records in micro-batches by offset high-water marks.
-
-Streaming ``dropDuplicates`` on (topic, partition, offset) is exact whatever
-order records arrive in, but keeps every record id in state.  When each topic
-partition's new records arrive with offsets above all earlier ones -- true
-for a Kafka source, and for landing that appends files in offset order -- a
-replayed copy is exactly a record at or below the partition's high-water mark.
-``OffsetDedup`` keeps only that mark (one row per topic partition):
-
-1. drop exact copies within the batch (a grouped ``distinct``);
-2. drop rows at or below the marks of the previous batch (broadcast join of
-   the small mark table);
-3. write the new marks as version ``v<batch>`` *before* the batch's output, so
-   a replayed batch is filtered with the marks it saw the first time.
-"""
+"""De-duplication of replayed records in streams."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from topicflow.operators.records import RECORD_ID, records_are_distinct
-from topicflow.session import list_paths, path_exists
 from topicflow.sources.topics import session_kafka_options
 
 
-def drop_replays(stream: DataFrame) -> DataFrame:
+def drop_replays(stream: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Drop replayed copies of a record from a record stream with streaming state.
 
     Skipped when no copies can occur: a Kafka source delivers each offset once
-    per query, and a session may declare its record files de-duplicated.
+    per query, and a session may declare its record files de-duplicated.  Copies are equal in all columns; naming the watermark's column in ``also``
+    lets the state of old records be cleared.
     """
     spark = stream.sparkSession
     if session_kafka_options(spark) is not None or records_are_distinct(spark):
         return stream
-    return stream.dropDuplicates(RECORD_ID)
-
-
-class OffsetDedup:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _version(self, batch_id: int) -> str:
-        return f"{self.path}/v{batch_id:012d}"
-
-    def _marks_before(self, batch_id: int) -> DataFrame | None:
-        done = [p.rsplit("/", 1)[0] for p in list_paths(self.spark, f"{self.path}/v*/_SUCCESS")]
-        done = [p for p in done if int(p.rsplit("/v", 1)[1]) < batch_id]
-        return self.spark.read.parquet(done[-1]) if done else None
-
-    def filter(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """New records of the batch; records the marks (idempotently) as a side effect."""
-        fresh = batch.distinct()
-        marks = self._marks_before(batch_id)
-        if marks is not None:
-            fresh = (fresh.join(F.broadcast(marks.withColumnRenamed("high", "__high")), ["topic", "partition"], "left")
-                     .where(F.col("__high").isNull() | (F.col("offset") > F.col("__high"))).drop("__high"))
-        if not path_exists(self.spark, f"{self._version(batch_id)}/_SUCCESS"):
-            high = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("high"))
-            if marks is not None:
-                high = (high.unionByName(marks).groupBy("topic", "partition").agg(F.max("high").alias("high")))
-            high.write.mode("overwrite").parquet(self._version(batch_id))
-        return fresh
-
-    def wrap(self, sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function that de-duplicates each batch before ``sink``."""
-        def run(batch: DataFrame, batch_id: int) -> None:
-            fresh = self.filter(batch, batch_id).persist()
-            try:
-                sink(fresh, batch_id)
-            finally:
-                fresh.unpersist()
-        return run
+    return stream.dropDuplicates([*RECORD_ID, *also])

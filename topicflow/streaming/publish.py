@@ -9,23 +9,47 @@ idempotent ``BatchSink`` (one ``batch=<id>`` folder per batch, written once).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicflow.streaming.runner import BatchSink, run_query
 
 
+#: Offsets of one batch, of which there can be 2**27.
+BATCH_OFFSETS = 1 << 36
+
+
 def as_records(df: DataFrame, key: Column, value: Column, topic: str, batch_id: int) -> DataFrame:
-    """Rows of one batch as records of ``topic``: offsets number the rows of the
-    batch after the batch id, so a reader can order the topic."""
-    return df.select(key.cast("string").cast("binary").alias("key"), value.cast("string").cast("binary").alias("value"),
-                     F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-                     (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.monotonically_increasing_id() % (1 << 32))
-                     .alias("offset"),
-                     F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
+    """Rows of one batch as records of ``topic``, partition 0.
+
+    Offsets are unique and rise from batch to batch: each task numbers its rows from the
+    number of rows in the tasks before it.  ``df`` should be persisted, since it is counted first.
+    """
+    # The upper bits of the id are the task's number, the lower 33 the row's.
+    rows = df.select(key.cast("string").cast("binary").alias("key"), value.cast("string").cast("binary").alias("value"),
+                     F.monotonically_increasing_id().alias("id"))
+    task = F.shiftright("id", 33)
+    starts, start = [], batch_id * BATCH_OFFSETS
+    for number, count in sorted(rows.groupBy(task).count().collect()):  # one row per task
+        starts.append((number, start))
+        start += count
+    bases = F.broadcast(df.sparkSession.createDataFrame(starts, "task long, start long"))
+    return rows.join(bases, task == F.col("task")).select(
+        "key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+        (F.col("start") + F.col("id").bitwiseAND((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
+
+
+def print_rows(df: DataFrame) -> None:
+    """Print every row from the task that holds it; nothing passes through the driver."""
+    def show(rows: Iterable[Row]) -> None:
+        for row in rows:
+            print(*row, sep="\t")
+
+    df.foreachPartition(show)
 
 
 def publish_stream(df: DataFrame, topic: str, checkpoint: str, key: Callable[[], Column], value: Callable[[], Column],
@@ -41,12 +65,10 @@ def publish_stream(df: DataFrame, topic: str, checkpoint: str, key: Callable[[],
         return run_query(shaped, checkpoint, fmt="kafka", output_mode=output_mode, options=kafka_options, **run_args)
     if path is None:
         raise ValueError("give path or kafka_options")
-    sink = BatchSink(df.sparkSession, path, lambda b, i: as_records(b, key(), value(), topic, i))
+    sink = BatchSink(df.sparkSession, path, lambda b, i: as_records(b, key(), value(), topic, i), persist=True)
     return run_query(df, checkpoint, sink=sink, output_mode=output_mode, **run_args)
 
 
-def to_console(df: DataFrame, checkpoint: str, output_mode: str = "append", rows: int = 20,
-               **run_args) -> StreamingQuery:
-    """Print each batch with Spark's console sink (at most ``rows`` rows per batch)."""
-    return run_query(df, checkpoint, fmt="console", output_mode=output_mode,
-                     options={"numRows": str(rows), "truncate": "false"}, **run_args)
+def to_console(df: DataFrame, checkpoint: str, output_mode: str = "append", **run_args) -> StreamingQuery:
+    """Print every row of each batch: the new rows, or the whole running result."""
+    return run_query(df, checkpoint, sink=lambda batch, batch_id: print_rows(batch), output_mode=output_mode, **run_args)

@@ -105,6 +105,9 @@ class BatchSink:
                 writer = writer.partitionBy(*self.partition_by)
             writer.parquet(staging)
             if not rename_path(self.spark, staging, final):
+                if not path_exists(self.spark, final):
+                    # The checkpoint must not commit a batch that is not in place.
+                    raise OSError(f"could not move {staging} to {final}")
                 delete_own_path(self.spark, staging)
         finally:
             if self.persist:

@@ -6,8 +6,8 @@ numbered versions ``b=<bucket>/v<batch>``.  Merging batch *n*:
 1. reduce the batch to its newest row per key;
 2. read the latest version (below *n*) of each bucket the batch touches;
 3. keep the newest row per key of both, write the touched buckets in one job
-   to a staging folder, and move each into place as version *n*, with a
-   ``_SUCCESS`` marker.
+   to a staging folder, and move each into place as version *n*.  A version is
+   complete as soon as its folder is there.
 
 Untouched buckets are neither read nor written.  A replayed batch rebuilds
 only the buckets whose version *n* is missing, from the versions below *n*, so
@@ -27,12 +27,6 @@ from pyspark.sql import functions as F
 from topicflow.session import list_paths, path_exists, rename_path
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
-
-
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: str, buckets: int = 64):
         self.spark, self.root, self.keys, self.order, self.buckets = spark, root.rstrip("/"), list(keys), order, buckets
@@ -42,8 +36,8 @@ class KeyedTable:
 
     def _versions(self) -> dict[int, list[int]]:
         found: dict[int, list[int]] = {}
-        for p in list_paths(self.spark, f"{self.root}/b=*/v*/_SUCCESS"):
-            b, v = p.rsplit("/", 3)[1:3]
+        for p in list_paths(self.spark, f"{self.root}/b=*/v*"):
+            b, v = p.rsplit("/", 2)[1:]
             found.setdefault(int(b[2:]), []).append(int(v[1:]))
         return found
 
@@ -71,7 +65,7 @@ class KeyedTable:
         latest = latest.persist()
         try:
             touched = sorted(r[0] for r in latest.select("__b").distinct().collect())  # at most `buckets` values
-            todo = [b for b in touched if not path_exists(self.spark, f"{self._path(b, batch_id)}/_SUCCESS")]
+            todo = [b for b in touched if not path_exists(self.spark, self._path(b, batch_id))]
             if not todo:
                 return
             before = self.current_paths(below=batch_id)
@@ -89,8 +83,8 @@ class KeyedTable:
                 dst = self._path(b, batch_id)
                 if path_exists(self.spark, src):
                     self._ensure_dir(f"{self.root}/b={b:05d}")
-                    rename_path(self.spark, src, dst)
-                    _touch(self.spark, f"{dst}/_SUCCESS")
+                    if not rename_path(self.spark, src, dst):
+                        raise OSError(f"could not move {src} to {dst}")
         finally:
             latest.unpersist()
 
