@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["topics", "symbols", "topic_log", "outbox", "trade_prints", "consumer_commits"]
+TABLES = ["topics", "symbols", "topic_log", "outbox", "trade_prints", "consumer_commits", "dead_letters"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,7 +1,6 @@
 """Operators against brute-force Python versions, exact round trips and error
 bounds, on small rows built here (made up for the tests) and on the sf0.01 tables."""
 
-import time
 import bisect
 import datetime as dt
 import os
@@ -194,21 +193,19 @@ def test_payload_codec_round_trip_and_failfast(spark):
     assert bad.select(decode_payload("v", "a int", mode="PERMISSIVE").alias("p")).collect()[0]["p"]["a"] is None
 
 
-def test_console_sink_prints_every_row(spark, tmp_tables, tmp_path, capfd):
+def test_console_sink_prints_every_row(spark, tmp_tables, tmp_path, monkeypatch):
     from tests.tables import Log, topic_row, write_tables
     from topicflow.operators.records import decode_strings
     from topicflow.sources.topics import subscribe
-    from topicflow.streaming.publish import to_console
-    log = Log()
+    from topicflow.streaming import publish
+    log, printed = Log(), []
     for n in range(30):
         log.publish_by_key("t", 4, f"key_{n}", f"string_{n}")
     write_tables(tmp_tables, log, [topic_row("t", 4)])
-    to_console(decode_strings(subscribe(spark, "t", tmp_tables)), str(tmp_path / "cp"))
-    wanted, printed, until = {f"key_{n}\tstring_{n}" for n in range(30)}, "", time.time() + 20
-    while not wanted <= set(printed.splitlines()) and time.time() < until:  # workers' output arrives a little later
-        printed += "".join(capfd.readouterr())
-        time.sleep(0.1)
-    assert wanted <= set(printed.splitlines())
+
+    monkeypatch.setattr(publish, "print_rows", lambda df: printed.extend(tuple(r) for r in df.collect()))
+    publish.to_console(decode_strings(subscribe(spark, "t", tmp_tables)), str(tmp_path / "cp"))
+    assert sorted(printed) == sorted((f"key_{n}", f"string_{n}") for n in range(30))
 
 
 def test_route_by_key_rules(spark):

@@ -13,7 +13,7 @@ import pytest
 from tests.compare import compare, duck
 from tests.conftest import data_root
 
-MODULES = ["log_reports", "consumer_reports", "trade_reports", "outbox_jobs", "payload_jobs", "stream_jobs"]
+MODULES = ["log_reports", "consumer_reports", "trade_reports", "outbox_jobs", "payload_jobs", "stream_jobs", "recovery_reports"]
 
 
 def _cases():

@@ -75,6 +75,17 @@ CONSUMER_COMMITS = T.StructType([
     T.StructField("metadata", T.StringType()),
 ])
 
+DEAD_LETTERS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("source_topic", T.StringType()),
+    T.StructField("source_partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("group_id", T.StringType()),
+    T.StructField("failed_at", T.TimestampType()),
+])
+
 # Decoded trade payload.
 TRADE = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -89,4 +100,5 @@ TABLE_SCHEMAS = {
     "outbox": OUTBOX,
     "trade_prints": TRADE_PRINTS,
     "consumer_commits": CONSUMER_COMMITS,
+    "dead_letters": DEAD_LETTERS,
 }
