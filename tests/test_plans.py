@@ -73,3 +73,12 @@ def test_declared_distinct_records_skip_the_deduplication(spark, tmp_path):
     finally:
         spark.conf.unset("topicflow.records.deduplicated")
     assert lean.count("Exchange hashpartitioning") < plain.count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("job", ["value_size_stats", "throughput_per_minute", "sender_retry_report"])
+def test_payloads_are_not_shuffled(spark, job):
+    from topicflow.plans import log_reports
+    plan = getattr(log_reports, job)(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.rpartition("Aggregate")
+    first_group = below.splitlines()[0]
+    assert "value#" not in first_group, first_group

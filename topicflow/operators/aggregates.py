@@ -36,11 +36,6 @@ def merge_trade_summaries(summaries: DataFrame, by: Sequence[str] = ("symbol",))
             .withColumn("vwap", vwap(F.col("total_amount"), F.col("total_volume"))))
 
 
-def batch_count(df: DataFrame) -> DataFrame:
-    """Number of records in a (micro-)batch, as a one-row table."""
-    return df.agg(F.count(F.lit(1)).alias("records"))
-
-
 def running_count_by_key(records: DataFrame, key: Column) -> DataFrame:
     """Count per key; on a stream this is a stateful running count."""
     return records.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("count"))

@@ -93,9 +93,9 @@ FROM g GROUP BY topic
 def sender_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: create-time records, sender retries (same key, value and create
     time at a later offset of the same partition) and distinct retried keys."""
-    r = _records(spark, tables_dir, "key", "value", "timestamp", "timestampType").where(F.col("timestampType") == 0)
-    same = (r.groupBy("topic", "partition", "key", F.sha2("value", 256).alias("vd"),
-                      F.octet_length("value").alias("vl"), "timestamp")
+    r = distinct_records(read_table(spark, tables_dir, "topic_log").where(F.col("timestampType") == 0).select(
+        "topic", "partition", "offset", "key", F.sha2("value", 256).alias("vd"), F.octet_length("value").alias("vl"), "timestamp"))
+    same = (r.groupBy("topic", "partition", "key", "vd", "vl", "timestamp")
             .agg(F.count(F.lit(1)).alias("n")))
     per_key = same.groupBy("topic", "key").agg(F.sum("n").alias("recs"), F.sum(F.col("n") - 1).alias("retries"))
     return (per_key.groupBy("topic")
@@ -216,12 +216,13 @@ FROM {DISTINCT_RECORDS} WHERE key IS NOT NULL GROUP BY topic, key HAVING COUNT(D
 
 def throughput_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and UTC minute of record time: records, key bytes and value bytes."""
-    r = _records(spark, tables_dir, "key", "value", "timestamp", "timestampType")
-    r = r.where(F.col("timestampType") != -1)
+    # Sizes first: the de-duplication shuffle then carries no payloads.
+    r = distinct_records(read_table(spark, tables_dir, "topic_log").where(F.col("timestampType") != -1).select(
+        "topic", "partition", "offset", "timestamp", F.octet_length("key").alias("key_size"), F.octet_length("value").alias("value_size")))
     return (r.groupBy("topic", floor_to("timestamp", "minute").alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum(F.octet_length("key")), F.lit(0)).cast("bigint").alias("key_bytes"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes")))
+                 F.coalesce(F.sum("key_size"), F.lit(0)).cast("bigint").alias("key_bytes"),
+                 F.coalesce(F.sum("value_size"), F.lit(0)).cast("bigint").alias("value_bytes")))
 
 
 THROUGHPUT_PER_MINUTE_SQL = f"""
@@ -263,10 +264,11 @@ FROM l GROUP BY topic
 
 def value_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: records, null values, and total, mean and largest value size in bytes."""
-    r = _records(spark, tables_dir, "value")
-    size = F.octet_length("value")
+    r = distinct_records(read_table(spark, tables_dir, "topic_log").select(
+        "topic", "partition", "offset", F.octet_length("value").alias("size")))
+    size = F.col("size")
     return (r.groupBy("topic")
-            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(size.isNull(), 1)).alias("null_values"),
                  F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),
                  F.avg(size).alias("mean_bytes"), F.max(size).cast("int").alias("max_bytes")))
 
@@ -297,7 +299,8 @@ def payload_validation_report(spark: SparkSession, tables_dir: str, quarantine_p
     offset, reason) are written to ``quarantine_path``, or else to a new work folder."""
     quarantine_path = quarantine_path or new_work_dir(spark, "payload-validation-report")
     topics = read_table(spark, tables_dir, "topics")
-    checked = payload_problems(_records(spark, tables_dir, "value"), topics).drop("value")
+    log = read_table(spark, tables_dir, "topic_log").select("topic", "partition", "offset", "value")
+    checked = distinct_records(payload_problems(log, topics).drop("value"))
     (checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
      .write.parquet(quarantine_path))
     return (checked.groupBy("topic", "payload_format")

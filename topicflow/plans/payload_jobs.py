@@ -16,7 +16,7 @@ from topicflow.plans.sqlparts import DISTINCT_RECORDS
 from topicflow.schemas import RECORD
 from topicflow.session import materialize, new_work_dir
 from topicflow.sources.tables import read_table
-from topicflow.sources.topics import read_snapshot, stream_table
+from topicflow.sources.topics import read_snapshot, read_topic, stream_table
 from topicflow.streaming.dedup import drop_replays
 from topicflow.streaming.runner import BatchSink, run_query
 
@@ -49,7 +49,8 @@ def decode_trade_payload(spark: SparkSession, tables_dir: str, quarantine_path:
     """Typed symbol, price and volume of every decoding trade-topic record.
     Records that do not decode are written to ``quarantine_path``, or else to a new work folder."""
     quarantine_path = quarantine_path or new_work_dir(spark, "decode-trade-payload")
-    r = decode_trades(_topic_records(spark, tables_dir, trade_topics(spark, tables_dir), ["value"]))
+    log = read_topic(spark, tables_dir, trade_topics(spark, tables_dir)).select("topic", "partition", "offset", "value")
+    r = distinct_records(decode_trades(log).drop("value"))
     (r.where(F.col("trade").isNull()).select("topic", "partition", "offset", F.lit("undecodable").alias("reason"))
      .write.parquet(quarantine_path))
     return r.where(F.col("trade").isNotNull()).select("topic", "partition", "offset", "trade.*")
@@ -170,8 +171,9 @@ def decode_telemetry(records: DataFrame) -> DataFrame:
 def telemetry_device_summary(spark: SparkSession, tables_dir: str, topic: str = "telemetry") -> DataFrame:
     """Per device (record key): records, valid readings, mean/min/max temperature
     and last contact time."""
-    r = decode_telemetry(_topic_records(spark, tables_dir, topic, ["key", "value", "timestamp", "timestampType"])
-                         .where(F.col("key").isNotNull()))
+    log = read_topic(spark, tables_dir, topic).where(F.col("key").isNotNull())
+    r = distinct_records(decode_telemetry(log).select(
+        "topic", "partition", "offset", "key", "timestamp", "timestampType", "decoded", "temp_c"))
     temp = F.when(F.col("decoded"), F.col("temp_c"))
     return (r.groupBy("key")
             .agg(F.count(F.lit(1)).alias("records"), F.count(temp).alias("valid_readings"),

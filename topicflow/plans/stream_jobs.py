@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.codecs import decode_trade, text
 from topicflow.functions.timecols import floor_to, utc_date
-from topicflow.operators.aggregates import merge_trade_summaries, trade_summary, vwap
+from topicflow.operators.aggregates import merge_trade_summaries, running_count, running_count_by_key, trade_summary, vwap
 from topicflow.operators.diagnostics import number_topic_partitions, partition_map, partition_range
 from topicflow.operators.records import decode_strings
 from topicflow.plans.payload_jobs import trade_topics
@@ -283,8 +283,7 @@ def running_key_counts(spark: SparkSession, tables_dir: str, topic: str = "plain
                        work_dir: str | None = None) -> DataFrame:
     """Running count of records per key (as text), the whole table emitted after each batch."""
     work = work_dir or new_work_dir(spark, "key-counts")
-    counts = topic_stream(spark, tables_dir, topic).groupBy(text("key").alias("key")).agg(
-        F.count(F.lit(1)).alias("count"))
+    counts = running_count_by_key(topic_stream(spark, tables_dir, topic, [*COUNTED, "key"]), text("key"))
     sink = BatchSink(spark, f"{work}/snapshots")
     run_query(counts, f"{work}/checkpoint", sink=sink, output_mode="complete",
               state_partitions=_state_partitions(spark))
@@ -309,7 +308,7 @@ def running_count_relay(spark: SparkSession, tables_dir: str, topic: str = "plai
     """
     work = work_dir or new_work_dir(spark, "relay")
     relay = f"{work}/relay-topic"
-    total = topic_stream(spark, tables_dir, topic).groupBy().agg(F.count(F.lit(1)).alias("count"))
+    total = running_count(topic_stream(spark, tables_dir, topic, COUNTED))
 
     q1 = publish_stream(total, "relay", f"{work}/checkpoint-count", key=lambda: F.lit("RunningCount"),
                         value=lambda: F.col("count"), path=relay, output_mode="complete", wait=False,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicflow.operators.records import to_records
 from topicflow.streaming.runner import BatchSink, run_query
 
 
@@ -29,8 +30,7 @@ def as_records(df: DataFrame, key: Column, value: Column, topic: str, batch_id:
     number of rows in the tasks before it.  ``df`` should be persisted, since it is counted first.
     """
     # The upper bits of the id are the task's number, the lower 33 the row's.
-    rows = df.select(key.cast("string").cast("binary").alias("key"), value.cast("string").cast("binary").alias("value"),
-                     F.monotonically_increasing_id().alias("id"))
+    rows = to_records(df, key, value, topic, F.lit(0)).withColumn("id", F.monotonically_increasing_id())
     task = F.shiftright("id", 33)
     starts, start = [], batch_id * BATCH_OFFSETS
     for number, count in sorted(rows.groupBy(task).count().collect()):  # one row per task
@@ -38,7 +38,7 @@ def as_records(df: DataFrame, key: Column, value: Column, topic: str, batch_id:
         start += count
     bases = F.broadcast(df.sparkSession.createDataFrame(starts, "task long, start long"))
     return rows.join(bases, task == F.col("task")).select(
-        "key", "value", F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+        "key", "value", "topic", "partition",
         (F.col("start") + F.col("id").bitwiseAND((1 << 33) - 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
 
