@@ -300,7 +300,7 @@ def payload_validation_report(spark: SparkSession, tables_dir: str, quarantine_p
     quarantine_path = quarantine_path or new_work_dir(spark, "payload-validation-report")
     topics = read_table(spark, tables_dir, "topics")
     log = read_table(spark, tables_dir, "topic_log").select("topic", "partition", "offset", "value")
-    checked = distinct_records(payload_problems(log, topics).drop("value"))
+    checked = materialize(distinct_records(payload_problems(log, topics).drop("value")))  # two outputs, checked once
     (checked.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
      .write.parquet(quarantine_path))
     return (checked.groupBy("topic", "payload_format")

@@ -50,7 +50,7 @@ def decode_trade_payload(spark: SparkSession, tables_dir: str, quarantine_path:
     Records that do not decode are written to ``quarantine_path``, or else to a new work folder."""
     quarantine_path = quarantine_path or new_work_dir(spark, "decode-trade-payload")
     log = read_topic(spark, tables_dir, trade_topics(spark, tables_dir)).select("topic", "partition", "offset", "value")
-    r = distinct_records(decode_trades(log).drop("value"))
+    r = materialize(distinct_records(decode_trades(log).drop("value")))  # two outputs, decoded once
     (r.where(F.col("trade").isNull()).select("topic", "partition", "offset", F.lit("undecodable").alias("reason"))
      .write.parquet(quarantine_path))
     return r.where(F.col("trade").isNotNull()).select("topic", "partition", "offset", "trade.*")
