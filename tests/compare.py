@@ -12,7 +12,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["topics", "symbols", "topic_log", "outbox", "trade_prints", "consumer_commits", "dead_letters"]
+TABLES = ["topics", "symbols", "topic_log", "outbox", "trade_prints", "consumer_commits", "dead_letters",
+          "group_members"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,7 +13,8 @@ import pytest
 from tests.compare import compare, duck
 from tests.conftest import data_root
 
-MODULES = ["log_reports", "consumer_reports", "trade_reports", "outbox_jobs", "payload_jobs", "stream_jobs", "recovery_reports"]
+MODULES = ["log_reports", "consumer_reports", "trade_reports", "outbox_jobs", "payload_jobs", "stream_jobs", "recovery_reports",
+           "republish_jobs", "rebalance_jobs"]
 
 
 def _cases():

@@ -7,6 +7,8 @@ Modules:
 * ``log_reports``      -- reports over the record log (offsets, keys, sizes, lateness).
 * ``consumer_reports`` -- consumer-group positions, lag and commit checks.
 * ``trade_reports``    -- trade ingestion, bars, VWAPs and trade checks.
+* ``republish_jobs``   -- grown topics rewritten, failed records sent again.
+* ``rebalance_jobs``   -- group members that join and leave while a topic is read.
 * ``outbox_jobs``      -- publishing an outbox: routing, stamping, exactly-once.
 * ``payload_jobs``     -- decoding payloads, compacted topics, telemetry tables.
 * ``stream_jobs``      -- Structured Streaming jobs over a topic.

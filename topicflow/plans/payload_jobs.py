@@ -12,7 +12,7 @@ from topicflow.functions.timecols import utc_date
 from topicflow.operators.records import describe_timestamps, distinct_records, dump_records as dump
 from topicflow.operators.routing import publish_files, route_by_topic
 from topicflow.operators.scans import offset_bucket, ordered_scan
-from topicflow.plans.sqlparts import DISTINCT_RECORDS
+from topicflow.plans.sqlparts import DISTINCT_RECORDS, trade_payload_ctes
 from topicflow.schemas import RECORD
 from topicflow.session import materialize, new_work_dir
 from topicflow.sources.tables import read_table
@@ -56,16 +56,8 @@ def decode_trade_payload(spark: SparkSession, tables_dir: str, quarantine_path:
     return r.where(F.col("trade").isNotNull()).select("topic", "partition", "offset", "trade.*")
 
 
-_TRADE_JSON_CTE = f"""d AS (SELECT r.topic, r."partition", r."offset", r."timestamp", r."timestampType",
-           TRY(decode(r.value)::JSON) AS j
-    FROM {DISTINCT_RECORDS} r JOIN topics t ON t.topic = r.topic WHERE t.payload_format = 'trade'),
-trades AS (SELECT topic, "partition", "offset", "timestamp", "timestampType", j ->> 'symbol' AS symbol,
-                  (j ->> 'price')::DOUBLE AS price, (j ->> 'volume')::BIGINT AS volume FROM d
-    WHERE json_type(j) = 'OBJECT' AND json_type(j, 'symbol') = 'VARCHAR'
-      AND json_type(j, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(j, 'volume') IN ('BIGINT', 'UBIGINT'))"""
-
 DECODE_TRADE_PAYLOAD_SQL = f"""
-WITH {_TRADE_JSON_CTE}
+WITH {trade_payload_ctes()}
 SELECT topic, "partition", "offset", symbol, price, volume FROM trades
 """
 

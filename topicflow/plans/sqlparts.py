@@ -37,3 +37,14 @@ def murmur2_ctes(source: str, key: str = "k", prefix: str = "mh") -> str:
 {prefix}_d AS (SELECT k, xor(h, h >> 13) AS h FROM {prefix}_c),
 {prefix}_e AS (SELECT k, (h * {M}) % {P32} AS h FROM {prefix}_d),
 {prefix}_out AS (SELECT k, xor(h, h >> 15) AS hash FROM {prefix}_e)"""
+
+
+def trade_payload_ctes(name: str = "trades") -> str:
+    """CTEs ending in ``name``: the distinct records of trade topics whose payload is a valid trade."""
+    return f"""d AS (SELECT r.topic, r."partition", r."offset", r."timestamp", r."timestampType",
+           TRY(decode(r.value)::JSON) AS j
+    FROM {DISTINCT_RECORDS} r JOIN topics t ON t.topic = r.topic WHERE t.payload_format = 'trade'),
+{name} AS (SELECT topic, "partition", "offset", "timestamp", "timestampType", j ->> 'symbol' AS symbol,
+                  (j ->> 'price')::DOUBLE AS price, (j ->> 'volume')::BIGINT AS volume FROM d
+    WHERE json_type(j) = 'OBJECT' AND json_type(j, 'symbol') = 'VARCHAR'
+      AND json_type(j, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(j, 'volume') IN ('BIGINT', 'UBIGINT'))"""

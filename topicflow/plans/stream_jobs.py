@@ -27,7 +27,7 @@ from topicflow.operators.aggregates import merge_trade_summaries, running_count,
 from topicflow.operators.diagnostics import number_topic_partitions, partition_map, partition_range
 from topicflow.operators.records import decode_strings
 from topicflow.plans.payload_jobs import trade_topics
-from topicflow.plans.sqlparts import DISTINCT_RECORDS
+from topicflow.plans.sqlparts import DISTINCT_RECORDS, trade_payload_ctes
 from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import stream_table, subscribe_many
@@ -108,15 +108,8 @@ def trade_feed_vwap(spark: SparkSession, tables_dir: str, work_dir: str | None =
         "batch_date", "symbol", "trades", "total_volume", "total_amount", "vwap")
 
 
-_TRADE_STREAM_CTE = f"""d AS (SELECT r.*, TRY(decode(r.value)::JSON) AS j
-    FROM {DISTINCT_RECORDS} r JOIN topics t ON t.topic = r.topic WHERE t.payload_format = 'trade'),
-trades AS (SELECT "timestamp", "timestampType", j ->> 'symbol' AS symbol, (j ->> 'price')::DOUBLE AS price,
-                  (j ->> 'volume')::BIGINT AS volume FROM d
-    WHERE json_type(j) = 'OBJECT' AND json_type(j, 'symbol') = 'VARCHAR'
-      AND json_type(j, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND json_type(j, 'volume') IN ('BIGINT', 'UBIGINT'))"""
-
 TRADE_FEED_VWAP_SQL = f"""
-WITH {_TRADE_STREAM_CTE}
+WITH {trade_payload_ctes()}
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS batch_date, symbol, COUNT(*)::BIGINT AS trades, SUM(volume)::BIGINT AS total_volume,
        SUM(price * volume) AS total_amount, CASE WHEN SUM(volume) <> 0 THEN SUM(price * volume) / SUM(volume) END AS vwap
 FROM trades GROUP BY ALL
@@ -141,7 +134,7 @@ def running_vwap_by_symbol(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 RUNNING_VWAP_BY_SYMBOL_SQL = f"""
-WITH {_TRADE_STREAM_CTE}
+WITH {trade_payload_ctes()}
 SELECT symbol, COUNT(*)::BIGINT AS trades, SUM(volume)::BIGINT AS total_volume, SUM(price * volume) AS total_amount,
        CASE WHEN SUM(volume) <> 0 THEN SUM(price * volume) / SUM(volume) END AS vwap
 FROM trades GROUP BY symbol
@@ -173,7 +166,7 @@ def vwap_per_minute(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
 
 VWAP_PER_MINUTE_SQL = f"""
-WITH {_TRADE_STREAM_CTE}
+WITH {trade_payload_ctes()}
 SELECT symbol, to_timestamp((epoch_ms("timestamp") // 60000) * 60) AS window_start, COUNT(*)::BIGINT AS trades,
        SUM(volume)::BIGINT AS total_volume,
        CASE WHEN SUM(volume) <> 0 THEN SUM(price * volume) / SUM(volume) END AS vwap

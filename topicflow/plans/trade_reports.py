@@ -13,10 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicflow.functions.codecs import decode_trade
 from topicflow.functions.timecols import diff_ms, floor_to, utc_date
 from topicflow.operators.aggregates import vwap
-from topicflow.session import list_paths, new_work_dir
+from topicflow.operators.scans import ordered_scan
+from topicflow.plans.payload_jobs import trade_topics
+from topicflow.plans.sqlparts import trade_payload_ctes
+from topicflow.session import list_paths, materialize, new_work_dir
 from topicflow.sources.tables import read_table
+from topicflow.sources.topics import read_topic
 from topicflow.streaming.runner import BatchSink
 
 TRADE_COLUMNS = ["trade_id", "symbol", "price", "volume", "venue", "traded_at", "received_at"]
@@ -259,3 +264,32 @@ c AS (SELECT p.*, CASE
       FROM p LEFT JOIN symbols s ON s.symbol = p.symbol)
 SELECT symbol, status, COUNT(*)::BIGINT AS rows, COALESCE(SUM(volume), 0)::BIGINT AS volume FROM c GROUP BY ALL
 """
+
+
+def trade_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ingested trade beside the last price that the trade feed had shown for its symbol, and the deviation from it.
+
+    The feed price is that of the latest feed record up to the trade's time, however old; of several at one time the highest counts.
+    Trades and feed records are put in one order per symbol and scanned in hours, so a busy symbol is spread over tasks.
+    """
+    feed = (read_topic(spark, tables_dir, trade_topics(spark, tables_dir)).where("timestampType != -1")
+            .select("timestamp", decode_trade("value").alias("t")).where("t is not null")
+            .groupBy("t.symbol", F.col("timestamp").alias("at")).agg(F.max("t.price").alias("feed_price")))
+    trades = ingested_trades(spark, tables_dir).select(
+        "symbol", F.col("traded_at").alias("at"), "trade_id", "price").withColumn("is_trade", F.lit(True))
+    both = feed.unionByName(trades, allowMissingColumns=True).withColumn("us", F.unix_micros("at"))
+    shown = F.when(F.col("is_trade").isNull(), F.struct(F.col("at").alias("feed_time"), "feed_price"))
+    scanned = ordered_scan(materialize(both), ["symbol"], "us", F.floor(F.col("us") / 3_600_000_000), shown, "max", "shown",
+                           include_current=True)
+    return scanned.where("is_trade").select(
+        "trade_id", "symbol", F.col("at").alias("traded_at"), "price", "shown.feed_price", "shown.feed_time",
+        F.when(F.col("shown.feed_price") != 0, F.col("price") / F.col("shown.feed_price") - 1).alias("deviation"))
+
+
+TRADE_PRICE_CHECK_SQL = f"""
+WITH {_TRADES_CTE}, {trade_payload_ctes("feed")},
+f AS (SELECT symbol, "timestamp" AS feed_time, MAX(price) AS feed_price FROM feed WHERE "timestampType" <> -1 GROUP BY ALL)
+SELECT t.trade_id, t.symbol, t.traded_at, t.price, f.feed_price, f.feed_time,
+       CASE WHEN f.feed_price <> 0 THEN t.price / f.feed_price - 1 END AS deviation
+FROM trades t ASOF LEFT JOIN f ON t.symbol = f.symbol AND t.traded_at >= f.feed_time
+"""
