@@ -8,13 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicflow.llm.hot_keys import join_groups
 from topicflow.session import materialize
 
 
-def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """Each (node, other) with the smallest of the node and all its others."""
-    smallest = pairs.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
-    return pairs.join(smallest, "node")
+def _smallest(pairs: DataFrame) -> DataFrame:
+    """For each node of (node, other) the smallest of the node and all its others, and how many these are."""
+    return pairs.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"), F.count("*").alias("others"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,18 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     whole and never add edges, and the paths shrink to stars around the smallest node.
     """
     edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).filter("node != other").distinct()
-    edges, before = materialize(edges), None
+    edges = materialize(edges)
+    size, before = edges.count(), None
     while True:
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = (_to_smallest(both).filter("other > node").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
-                 .distinct())
-        small = _to_smallest(large)
+        # The smallest node of a large component is a neighbour of nearly all others there.
+        large = (join_groups(both, _smallest(both), "node", "others", 2 * size).filter("other > node")
+                 .select(F.col("other").alias("node"), F.col("smallest").alias("other")).distinct())
+        small = large.join(_smallest(large), "node")
         edges = materialize(small.select(F.explode(F.array("node", "other")).alias("node"), F.col("smallest").alias("other"))
                             .filter("node != other").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        size, before = state[0], state
     centres = edges.select(F.col("other").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select("node", F.col("other").alias("component")).unionByName(centres)
 

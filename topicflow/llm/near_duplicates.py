@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.llm.components import connected_components, local_components
+from topicflow.llm.hot_keys import join_groups
 from topicflow.llm.shingles import shingle_sets
 from topicflow.llm.sorted_runs import runs
 from topicflow.session import materialize
@@ -105,7 +106,7 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all nodes of ``sets`` (node, signature) whose signatures agree often enough."""
     postings = sets.select("node", F.posexplode("signature").alias("place", "value"))
     common = postings.groupBy("value").agg(F.count("*").alias("frequency")).filter("frequency > 1")
-    shared = (postings.join(common, "value").groupBy("node")
+    shared = (join_groups(postings, common, "value", "frequency", COORDINATES * sets.count()).groupBy("node")
               .agg(F.sort_array(F.collect_list(F.struct("frequency", "value", "place"))).alias("shared"))
               .filter(F.size("shared") >= MATCHES))
     prefix = shared.withColumn("posted", F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))))
@@ -161,8 +162,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                        .select("digest", "copies", F.col("least.doc_id").alias("node"), "least.signature", "least.n_shingles"))
     families = connected_components(candidate_edges(sets))
     weighed = families.join(sets.select("node", "n_shingles"), "node")
-    blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks"))
-    members = _blocks(weighed.join(blocks, "component"), "component", "blocks").select("node", "run")
+    # Families of several blocks are few: one for every FAMILY_BLOCK shingles at most.
+    blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks")).filter("blocks > 1")
+    dealt = weighed.join(F.broadcast(blocks), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    members = _blocks(dealt, "component", "blocks").select("node", "run")
     texts = members.join(documents.select(F.col("doc_id").alias("node"), "text"), "node")
     links = texts.repartition("run").sortWithinPartitions("run").mapInArrow(_confirm, "a long, b long")
     copies = usable.join(sets.filter("copies > 1").select("digest", "node"), "digest").select(
