@@ -223,14 +223,20 @@ def read_array(uri: str, dtype: str | np.dtype, start: int = 0, count: int = -1)
         return np.frombuffer(file.read_at(size, start * dtype.itemsize), dtype=dtype)
 
 
+def _file_pairs(spark: SparkSession, path: str, dtype: str) -> DataFrame:
+    """Each token file with its base and the index file that belongs to it, dealt out to tasks."""
+    tokens = list_files(spark, path, dtype, "kind=tokens/")
+    index = list_files(spark, path, "u1", "kind=index/").select("part", "roll", F.col("file").alias("index"))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tokens.join(index, ["part", "roll"]).select("file", "index", "base").repartition(tasks, "file")
+
+
 def map_documents(spark: SparkSession, path: str, dtype: str, summarise, columns: str) -> DataFrame:
     """Read the token files back: ``summarise(ids)`` for each document's ids, end id included.
 
     Returns doc_id, start (ids of all documents before it), n_tokens and the ``columns`` (a schema) that
     ``summarise`` returns as a tuple.  Each task maps one pair of files after another.
     """
-    tokens = list_files(spark, path, dtype, "kind=tokens/")
-    index = list_files(spark, path, "u1", "kind=index/").select("part", "roll", F.col("file").alias("index"))
     names = ["doc_id", "start", "n_tokens", *[c.split()[0] for c in columns.split(",")]]
 
     def read(frames):
@@ -242,6 +248,15 @@ def map_documents(spark: SparkSession, path: str, dtype: str, summarise, columns
                     entries["doc_id"].tolist(), entries["start"].tolist(), ends.tolist(), strict=True)]
                 yield pd.DataFrame(rows, columns=names)
 
-    pairs = tokens.join(index, ["part", "roll"]).select("file", "index", "base")
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return (pairs.repartition(tasks, "file").mapInPandas(read, f"doc_id long, start long, n_tokens long, {columns}"))
+    return _file_pairs(spark, path, dtype).mapInPandas(read, f"doc_id long, start long, n_tokens long, {columns}")
+
+
+def document_starts(spark: SparkSession, path: str, dtype: str) -> DataFrame:
+    """doc_id and start (ids of all documents before it) of each document, from the index alone."""
+    def read(frames):
+        for frame in frames:
+            for row in frame.itertuples():
+                entries = read_array(row.index, INDEX)
+                yield pd.DataFrame({"doc_id": entries["doc_id"], "start": row.base + entries["start"].astype(np.int64)})
+
+    return _file_pairs(spark, path, dtype).mapInPandas(read, "doc_id long, start long")
