@@ -116,3 +116,9 @@ def test_lines_that_a_site_repeats_go(spark):
     found = {r.page_id: r for r in boilerplate.without_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert len(found) == len(rows) and found[3].text == "Text 3" and found[3].n_dropped == 2
     assert found[10].n_dropped == found[11].n_dropped == 0 and found[12].text == found[13].text == ""
+
+
+def test_small_sites_lose_their_repeated_lines_too(spark):
+    rows = [(10 * n + i, f"http://site{n}.example/{i}", f"<nav>Menu {n}</nav><p>Text {i}</p>") for n in range(1, 6) for i in range(n)]
+    found = boilerplate.without_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: "Menu 1\nText 0" if i == 10 else f"Text {i % 10}" for i, _, _ in rows}

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from topicflow.session import materialize
 
 MAX_RATIO = 0.2
-#: A host with fewer pages says too little about its lines, and keeps all.
-MIN_PAGES = 5
-#: Parts into which the pages of each host are split where they meet its boilerplate lines.
+#: Parts, at most, into which the pages of each host are split where they meet its boilerplate lines.
 HOST_PARTS = 64
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
@@ -28,22 +26,23 @@ def page_lines(html: Column) -> Column:
     return F.coalesce(F.array_remove(lines, ""), F.array().cast("array<string>"))
 
 
-def without_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def without_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO) -> DataFrame:
     """One row per page of ``pages`` (page_id, url, html): page_id, host, text, n_lines and n_dropped.
 
-    A page whose url is null or has no host belongs to no site and keeps all of its lines.  A null
-    html gives an empty text.  Repeated rows count as pages of their own.
+    A page whose url is null or has no host belongs to no site and keeps all of its lines, and so does a
+    host's only page.  A null html gives an empty text.  Repeated rows count as pages of their own.
     """
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     lined = materialize(pages.select("page_id", host.alias("host"), page_lines(F.col("html")).alias("lines")))
-    totals = lined.filter("host is not null").groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
+    part = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS))
+    totals = lined.filter("host is not null").groupBy("host").agg(F.count("*").alias("pages"), F.collect_set(part).alias("parts"))
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     counts = lined.filter("host is not null").select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("having"))
     # At most (lines per page) / max_ratio lines of a host can be above the ratio.
     common = (counts.filter("having > 1").join(totals, "host").filter(F.col("having") > max_ratio * F.col("pages"))
-              .groupBy("host").agg(F.collect_list("line").alias("common")))
+              .groupBy("host").agg(F.collect_list("line").alias("common"), F.first("parts").alias("parts"))
+              .select("host", "common", F.explode("parts").alias("part")))
     left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False)))
-    part, parts = F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)), F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
-    return (lined.withColumn("part", part).join(common.withColumn("part", parts), ["host", "part"], "left").withColumn("left", left)
+    return (lined.withColumn("part", part).join(common, ["host", "part"], "left").withColumn("left", left)
             .select("page_id", "host", F.array_join("left", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"),
                     (F.size("lines") - F.size("left")).cast("long").alias("n_dropped")))
