@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm import exact_duplicates, mixing, near_duplicates, packing, toxicity
-from topicflow.llm.jobs import byte_tokens
+from topicflow.llm import exact_duplicates, mixing, near_duplicates, toxicity
+from topicflow.llm.jobs import packed_tokens
 from topicflow.session import new_work_dir
 from topicflow.sources.tables import table_path
 
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document in the training sequences, one row per piece."""
-    return packing.packed_documents(docs, byte_tokens(F.col("text")))
+    """The place of every document's tokens in the training sequences, one row per piece."""
+    return packed_tokens(docs)
 
 
 STAGES = [

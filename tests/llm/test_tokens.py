@@ -1,11 +1,13 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD
+from topicflow.llm import jobs
 from topicflow.llm.packing import LENGTHS, best_fit, packed_documents
 from topicflow.llm.token_counts import count_tokens
 from topicflow.llm.token_files import Encoder, map_documents, write_token_files
@@ -86,3 +88,13 @@ def test_packed_documents_cover_each_document(documents):
         total[r.doc_id] = total.get(r.doc_id, 0) + r.n_tokens
     assert total[7] == 60_000 and total[3] == 0 and total[6] == 14
     assert packed_documents(documents(ODD).limit(0), F.octet_length("text")).count() == 0
+
+
+def test_packed_pieces_cover_the_tokens_of_the_token_files(spark, documents, tmp_path):
+    documents(ODD).write.parquet(f"{tmp_path}/documents.parquet")
+    packed, wanted = Counter(), Counter()
+    for r in jobs.packed_sequences(spark, str(tmp_path)).collect():
+        packed[r.doc_id] += r.n_tokens
+    for i, ids in expected_ids(ODD, 2):
+        wanted[i] += len(ids)
+    assert packed == wanted

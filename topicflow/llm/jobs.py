@@ -27,9 +27,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def byte_tokens(text: Column) -> Column:
-    """Length of a text for a model that reads bytes: its UTF-8 bytes and an end token."""
-    return F.coalesce(F.octet_length(text), F.lit(0)) + 1
+def _tokenizer() -> str:
+    """byte_bpe_50k.json in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_tokens(documents: DataFrame) -> DataFrame:
+    """Places in training sequences for the tokens of all documents, as the token files hold them; one row per piece."""
+    # Packing reads the sizes more than once, and the texts are encoded only once.
+    return packing.packed_documents(materialize(token_files.document_sizes(documents, _tokenizer())), F.col("n_tokens"))
 
 
 def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +56,8 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document goes in the training sequences of a byte-level model; one row per piece of a document."""
-    return packing.packed_documents(_table(spark, tables_dir, "documents"), byte_tokens(F.col("text")))
+    """Where the tokens of each document go in the training sequences; one row per piece of a document."""
+    return packed_tokens(_table(spark, tables_dir, "documents"))
 
 
 def token_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +66,7 @@ def token_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     The tokenizer is byte_bpe_50k.json in the folder that the environment variable TOKENIZER_DIR names.
     """
     path = new_work_dir(spark, "tokens")
-    dtype = token_files.write_token_files(_table(spark, tables_dir, "documents"), path,
-                                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_ID)
+    dtype = token_files.write_token_files(_table(spark, tables_dir, "documents"), path, _tokenizer(), END_ID)
     return token_files.map_documents(spark, path, dtype, _checksum, "ids_crc32 long")
 
 

@@ -162,6 +162,19 @@ def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int],
         yield ids, texts
 
 
+def document_sizes(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id and n_tokens of each document (doc_id, text) as token files hold it, with the end id."""
+    dtype = token_dtype(tokenizer, 0)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, width = shared_encoder(tokenizer, dtype), np.dtype(dtype).itemsize
+        for ids, texts in _text_slices(batches):
+            sizes = [len(ids_of) // width + 1 for ids_of in encoder.encode(texts)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
+
+    return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_tokens long")
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int, ordered: bool = True) -> str:
     """Encode every document (doc_id, text), in ascending doc_id order, into token files below ``path``.
 
