@@ -1,19 +1,23 @@
 """The corpus operators applied to the tables of a folder: ``documents``, ``labels`` and ``pages``.
 
-Each job takes (spark, tables_dir) and returns one row per document or page unless it says otherwise.
+Each job takes (spark, tables_dir) and returns one row per document or page unless it says otherwise.  The reports on
+conversations take a DataFrame of turns or events.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.llm import (boilerplate, divergence, exact_duplicates, importance, mixing, near_duplicates, packing,
-                           token_files, toxicity)
+from topicflow.llm import (boilerplate, chat_format, divergence, exact_duplicates, importance, mixing, near_duplicates,
+                           packing, prefix_trie, structure_repair, token_files, toxicity)
 from topicflow.session import materialize, new_work_dir
 from topicflow.sources.tables import table_path
 
@@ -108,3 +112,58 @@ def toxicity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = toxicity.learn_lexicon(documents, _table(spark, tables_dir, "labels"), held_out(F.col("doc_id")))
     return toxicity.toxicity_scores(documents, lexicon).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each group's ids, joined by commas; the rows are sorted, and only the hash so far is kept."""
+    group, digest = None, None
+    for batch in batches:
+        found = []
+        for first_end, conv_id in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if first_end != group:
+                if digest:
+                    found.append((group, digest.hexdigest()))
+                group, digest = first_end, sha256(str(conv_id).encode())
+            else:
+                digest.update(b",%d" % conv_id)
+        yield _digest_batch(found)
+    if digest:
+        yield _digest_batch([(group, digest.hexdigest())])
+
+
+def _digest_batch(found: list[tuple[int, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"first_end": group, "ends_sha256": digest} for group, digest in found],
+                                      pa.schema([("first_end", pa.int64()), ("ends_sha256", pa.string())]))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the conversations that end there."""
+    paths = prefix_trie.conversation_paths(turns, conversations)
+    nodes = materialize(prefix_trie.trie_nodes(paths).withColumnRenamed("saved_bytes", "saved_tokens"))
+    ends = prefix_trie.joint_ends(paths).repartition("first_end").sortWithinPartitions("first_end", "conv_id")
+    joint = nodes.filter("n_ends > 1").join(ends.mapInArrow(_id_digests, "first_end long, ends_sha256 string"), "first_end")
+    single = nodes.filter("n_ends <= 1").withColumn(
+        "ends_sha256", F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")).cast("binary"), 256))
+    return single.unionByName(joint).select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                                            "saved_tokens", "ends_sha256")
+
+
+def chat_report(events: DataFrame) -> DataFrame:
+    """Training texts made of chat event logs, read back: per conversation, digests of its turns and of the text trained on."""
+    chats = chat_format.rendered_chats(chat_format.final_messages(events))
+    read = (chats.select("conv_id", chat_format.formatted_text(F.col("segments")).alias("formatted"),
+                         chat_format.read_loss_text(F.col("segments")).alias("loss"))
+            .withColumn("turns", chat_format.read_turns(F.col("formatted"))))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"),
+                       F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cost and edits of each conversation's repair, with a digest of the repaired turns."""
+    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    return structure_repair.repaired_conversations(turns, conversations).withColumn(
+        "repaired_sha256", F.sha2(F.array_join(lines, "\n").cast("binary"), 256)).drop("repaired")
