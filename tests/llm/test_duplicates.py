@@ -1,9 +1,12 @@
 import random
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import ODD
+from topicflow.llm import importance, shingles
 from topicflow.llm import near_duplicates as near
 from topicflow.llm.components import connected_components
 from topicflow.llm.exact_duplicates import duplicate_groups, without_duplicates
@@ -101,3 +104,22 @@ def test_near_duplicates_of_odd_rows(documents):
     assert [(r.component_id, r.kept) for r in rows if r.doc_id is None] == [(None, True)]
     assert near.without_near_duplicates(table).columns == table.columns
     assert near.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_a_repeated_id_with_an_empty_text_takes_no_part(documents):
+    # Made-up near copies; one id is there again without a text.
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "x"])), (1, None), (2, " \n"), (3, None)]
+    found = near.near_duplicates(documents([(i, text, "en", "a") for i, text in rows])).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_shingles) for r in found) == [(1, 1, 0), (1, 1, 56), (2, 1, 0), (2, 1, 56), (3, 3, 0)]
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    draw = random.Random(4)
+    texts = [" ".join("w" * draw.randint(1, 9) + str(draw.randint(0, 99)) for _ in range(n)) for n in (3, 4, 5, 900)] + ["x" * 9000, "", None, " " * 700]
+    column = pa.array(texts)
+    whole = [s.tolist() for s in shingles.shingle_sets(column)]
+    grams = [sorted(zip(*map(np.ndarray.tolist, part))) for part in importance._ngram_buckets(column)]
+    monkeypatch.setattr(shingles, "SLICE_BYTES", 100)
+    assert [s.tolist() for s in shingles.shingle_sets(column)] == whole
+    assert sorted(g for part in importance._ngram_buckets(column) for g in zip(*map(np.ndarray.tolist, part))) == sorted(sum(grams, []))

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -122,3 +123,43 @@ def test_small_sites_lose_their_repeated_lines_too(spark):
     rows = [(10 * n + i, f"http://site{n}.example/{i}", f"<nav>Menu {n}</nav><p>Text {i}</p>") for n in range(1, 6) for i in range(n)]
     found = boilerplate.without_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: "Menu 1\nText 0" if i == 10 else f"Text {i % 10}" for i, _, _ in rows}
+
+
+def test_a_page_that_was_fetched_twice_keeps_its_own_text(spark):
+    rows = [(i, f"http://a.example/{i}", f"<nav>Menu</nav><p>Text {i}</p>") for i in range(5)]
+    rows += [rows[2], (7, "http://a.example/3", "<nav>Menu</nav><p>Text 3</p>")]
+    found = boilerplate.without_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [(0, "Text 0"), (1, "Text 1"), (2, "Text 2"), (2, "Text 2"), (3, "Text 3"), (4, "Text 4"), (7, "Text 3")]
+
+
+def test_dropped_lines_equal_plain_counts(spark):
+    # Made-up pages: one site with most of them, small ones, repeated urls and lines.
+    draw = random.Random(9)
+    rows = []
+    for i in range(1500):
+        host = "hot" if draw.random() < 0.4 else f"h{draw.randint(0, 200)}"
+        lines = [f"line {int(draw.expovariate(0.2))}" for _ in range(draw.randint(0, 5))]
+        rows.append((i, f"http://{host}.example/{draw.randint(0, 300)}", "".join(f"<p>{line}</p>" for line in lines), host, lines))
+    pages = {}
+    for _, url, _, host, lines in rows:
+        pages.setdefault(host, {}).setdefault(url, set()).update(lines)
+    having = {host: Counter(line for lines in urls.values() for line in lines) for host, urls in pages.items()}
+    expected = {i: "\n".join(line for line in lines if having[host][line] < 2 or having[host][line] <= 0.2 * len(pages[host])) for i, _, _, host, lines in rows}
+    table = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in boilerplate.without_boilerplate(table).collect()} == expected
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_copies_follow_the_rates_and_come_near_the_targets(documents, monkeypatch, few):
+    monkeypatch.setattr(mixing, "FEW_SOURCES", few)
+    draw = random.Random(1)
+    rows = [(i, "w " * draw.randint(1, 400), "en", draw.choice(["a"] * 9 + ["b", None])) for i in range(2000)]
+    sized = documents(rows).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    taken = Counter()
+    found = mixing.with_copies(sized, mixing.mixing_rates(sized)).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        rate = r.target / r.source_size
+        assert math.floor(rate) <= r.copies <= math.ceil(rate)
+        taken[r.source] += r.copies * r.size
+    assert all(abs(taken[r.source] - r.target) < 0.02 * r.target for r in found)

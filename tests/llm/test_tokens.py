@@ -19,7 +19,6 @@ BYTE_BPE = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
 
 def expected_ids(rows, end_id):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
-    tokenizer.encode_special_tokens = True
     return [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for i, text, _, _ in rows]
 
 
@@ -29,20 +28,27 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(name):
     alphabet = "ab é'.,\n  !?)(3²ʰЯ́ _-sSt'\t…"
     texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 40))) for _ in range(5000)] + ["<|endoftext|> a<|endoftext|>", "don't. I'll"]
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     whole = [np.array(e.ids, dtype="<u2").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     encoder = Encoder(path, "<u2")
     for _ in range(2):  # the second time from memory
         assert encoder.encode([t.encode() for t in texts]) == whole
 
 
+def test_words_with_equal_hashes_keep_their_own_ids():
+    # The Thue-Morse word and its complement have the same polynomial hash modulo 2**64.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    texts = [f"one {word} two {word.translate(str.maketrans('ab', 'ba'))} three"]
+    ids = Tokenizer.from_file(BYTE_BPE).encode(texts[0], add_special_tokens=False).ids
+    assert Encoder(BYTE_BPE, "<u2").encode([texts[0].encode()]) == [np.array(ids, dtype="<u2").tobytes()]
+
+
 @pytest.mark.parametrize("end_id", [2, 50256])
 def test_token_files_give_back_all_documents(spark, documents, tmp_path, end_id):
     path = f"file://{tmp_path}/tokens"
     dtype = write_token_files(documents(ODD), path, BYTE_BPE, end_id)
     assert dtype == ("<u2" if end_id < 256 else "<u4")
     rows = map_documents(spark, path, dtype, lambda ids: (ids.tolist(),), "ids array<long>").orderBy("start").collect()
-    wanted = sorted(((-1 if i is None else i, ids) for i, ids in expected_ids(ODD, end_id)), key=lambda x: x[0])
+    wanted = sorted(expected_ids(ODD, end_id), key=lambda x: (x[0] is not None, x[0]))
     assert [(r.doc_id, r.ids) for r in rows] == wanted
     assert [r.start for r in rows] == np.cumsum([0, *[len(ids) for _, ids in wanted]])[:-1].tolist()
 
@@ -50,6 +56,7 @@ def test_token_files_give_back_all_documents(spark, documents, tmp_path, end_id)
 def test_empty_table_gives_no_token_files_but_a_readable_folder(spark, documents, tmp_path):
     dtype = write_token_files(documents(ODD).limit(0), f"file://{tmp_path}/tokens", BYTE_BPE, 2)
     assert map_documents(spark, f"file://{tmp_path}/tokens", dtype, lambda ids: (0,), "x int").count() == 0
+    assert count_tokens(spark, f"file://{tmp_path}/tokens/kind=tokens", dtype, 2).count() == 0
 
 
 @pytest.mark.parametrize("block", [1, 7, 1000])

@@ -81,8 +81,8 @@ def duplicate_groups(documents: DataFrame, keep: str = "smallest") -> DataFrame:
 
 def without_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents that stay, in the columns of ``documents``; one row for each text."""
-    stay = duplicate_groups(documents, keep).filter("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"))
-    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"),
-                            F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
-    found = rows.join(stay, rows["id"].eqNullSafe(stay["id"]) & (rows["sha"] == stay["sha"]), "left_semi")
-    return found.dropDuplicates(["id", "sha"]).select("document.*")
+    # A key without nulls, by which both the join and the removal of repeated rows are partitioned.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+    stay = duplicate_groups(documents, keep).filter("kept").select(key, F.col("text_sha256").alias("sha"))
+    rows = documents.select(F.struct("*").alias("document"), key, F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
+    return rows.join(stay, ["id", "sha"], "left_semi").dropDuplicates(["id", "sha"]).select("document.*")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.shingles import text_bytes, text_slices, word_hashes
+from topicflow.llm.shingles import text_bytes, text_parts, text_slices, word_hashes
 from topicflow.session import materialize
 
 #: Hash buckets of each model.
@@ -35,12 +35,17 @@ def _ngram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Slice by slice, the bucket of each n-gram and the row of the text that has it."""
     data, starts = text_bytes(column)
     for a, b in text_slices(starts):
-        tokens, firsts = word_hashes(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], _VALUES, _CLASSES)
-        owner = np.repeat(np.arange(b - a), np.diff(firsts))
-        pairs = ((tokens[:-1] * _PAIR) ^ tokens[1:]) * _PAIR
-        same = owner[1:] == owner[:-1]
-        hashes = np.concatenate([tokens, pairs[same]])
-        yield ((hashes >> np.uint64(20)) % np.uint64(BUCKETS)).astype(np.int64), a + np.concatenate([owner, owner[1:][same]])
+        last = np.zeros(0, dtype=np.uint64)  # the token before the part, if the text is hashed in parts
+        for part in text_parts(data[starts[a]:starts[b]]):
+            edges = starts[a:b + 1] - starts[a] if b - a > 1 else np.array([0, len(part)])
+            tokens, firsts = word_hashes(part, edges, _VALUES, _CLASSES)
+            owner = np.repeat(np.arange(b - a), np.diff(firsts))
+            joined, owners = np.concatenate([last, tokens]), np.concatenate([np.zeros(len(last), dtype=np.int64), owner])
+            pairs = ((joined[:-1] * _PAIR) ^ joined[1:]) * _PAIR
+            same = owners[1:] == owners[:-1]
+            hashes = np.concatenate([tokens, pairs[same]])
+            last = joined[-1:]
+            yield ((hashes >> np.uint64(20)) % np.uint64(BUCKETS)).astype(np.int64), a + np.concatenate([owner, owners[1:][same]])
 
 
 def bucket_counts(documents: DataFrame) -> np.ndarray:

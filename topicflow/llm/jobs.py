@@ -92,7 +92,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes, repeats counted."""
     documents = _table(spark, tables_dir, "documents")
     sized = materialize(documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
-    return mixing.with_copies(sized, mixing.source_targets(sized)).select(
+    return mixing.with_copies(sized, mixing.mixing_rates(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 

@@ -142,8 +142,10 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = []
     for table in runs(batches, "run"):
         sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk)]
-        if len(sets) > 1:
-            found.append(_edges(table.column("node").to_numpy(), local_components(len(sets), _similar(sets))))
+        # A doc_id may be repeated with a text that has no words, which links to nothing.
+        worded = np.flatnonzero([len(s) for s in sets])
+        if len(worded) > 1:
+            found.append(_edges(table.column("node").to_numpy()[worded], local_components(len(worded), _similar([sets[i] for i in worded]))))
     yield _edge_batch(found)
 
 

@@ -88,6 +88,24 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE
     return span_hashes(data, first, last, values), np.searchsorted(first, starts)
 
 
+def text_parts(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of at least SLICE_BYTES of a long text, each ending before white space; a shorter one as it is.
+
+    No word is cut, so one without any white space stays whole.
+    """
+    at = 0
+    while len(data) - at > SLICE_BYTES:
+        stop = at + SLICE_BYTES
+        while stop < len(data) and _CLASSES[data[stop:stop + 4096]].all():
+            stop += 4096
+        if stop >= len(data):
+            break
+        stop += int(np.argmin(_CLASSES[data[stop:stop + 4096]]))
+        yield data[at:stop]
+        at = stop
+    yield data[at:]
+
+
 def text_slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about SLICE_BYTES each; a longer text stands alone."""
     at, count = 0, len(starts) - 1
@@ -97,24 +115,41 @@ def text_slices(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         at = stop
 
 
+def _windows(words: np.ndarray) -> np.ndarray:
+    windows = np.zeros(max(0, len(words) - WINDOW + 1), dtype=np.uint64)
+    for step in range(WINDOW):
+        windows = windows * _WORD_BASE + words[step:step + len(windows)]
+    return _mix(windows)
+
+
+def _few_words(words: np.ndarray) -> np.ndarray:
+    """The set of a text with fewer than WINDOW words."""
+    whole = np.uint64(0)
+    with np.errstate(over="ignore"):
+        for word in words:
+            whole = whole * _WORD_BASE + word
+        return _mix(np.array([whole + np.uint64(len(words))] if len(words) else [], dtype=np.uint64))
+
+
+def _long_text_set(data: np.ndarray) -> np.ndarray:
+    """The set of one text that is hashed in parts, each of which goes on from the last words of the one before."""
+    found, words = [], np.zeros(0, dtype=np.uint64)
+    for part in text_parts(data):
+        words = np.concatenate([words[-(WINDOW - 1):], word_hashes(part, np.array([0, len(part)]))[0]])
+        found.append(np.unique(_windows(words)))
+    windows = np.unique(np.concatenate(found))
+    return windows if len(windows) else _few_words(words)
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """For each text in turn, the sorted distinct hashes of its word windows."""
     data, starts = text_bytes(column)
     for a, b in text_slices(starts):
+        if starts[b] - starts[a] > SLICE_BYTES:
+            yield _long_text_set(data[starts[a]:starts[b]])
+            continue
         words, firsts = word_hashes(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a])
-        windows = np.zeros(max(0, len(words) - WINDOW + 1), dtype=np.uint64)
-        for step in range(WINDOW):
-            windows = windows * _WORD_BASE + words[step:step + len(windows)]
-        windows = _mix(windows)
+        windows = _windows(words)
         for i in range(b - a):
             begin, end = int(firsts[i]), int(firsts[i + 1])
-            if end - begin >= WINDOW:
-                yield np.unique(windows[begin:end - WINDOW + 1])
-            elif end > begin:
-                whole = np.uint64(0)
-                with np.errstate(over="ignore"):
-                    for word in words[begin:end]:
-                        whole = whole * _WORD_BASE + word
-                yield _mix(np.array([whole + np.uint64(end - begin)], dtype=np.uint64))
-            else:
-                yield np.zeros(0, dtype=np.uint64)
+            yield np.unique(windows[begin:end - WINDOW + 1]) if end - begin >= WINDOW else _few_words(words[begin:end])

@@ -34,8 +34,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from topicflow.llm.shingles import span_hashes
+from topicflow.session import path_exists
 
 INDEX = np.dtype([("doc_id", "<i8"), ("start", "<u8")])
+#: Stands for a null doc_id in the index.
+NO_ID = -1 << 63
 #: Texts are encoded, and ids written as one row, in slices of about this many bytes.
 SLICE_BYTES = 4_000_000
 #: Slices in a file.
@@ -54,10 +57,11 @@ def _byte_characters() -> dict[int, str]:
 class Encoder:
     """Encodes whole texts with a tokenizer of the tokenizers library, as bytes of little-endian integers.
 
-    Strings of special tokens in a text are ordinary text.  A byte-level tokenizer never joins a
-    word with white space or a mark after it.  So texts that have only spaces and line feeds as white space are
-    encoded in pieces: words with the white space before them, and what follows a word up to the next white space.
-    The ids are the same.  Each different piece of a call is encoded once, and ``REMEMBERED`` of them are remembered.
+    The ids are those that the tokenizer gives without adding special tokens: the name of a special token in a text becomes that
+    token.  A byte-level tokenizer never joins a word with white space or a mark after it.  So texts that have only
+    spaces and line feeds as white space, and no special token, are encoded in pieces: words with the white space before them, and
+    what follows a word up to the next white space.  Each different piece of a call is encoded once, and
+    ``REMEMBERED`` of them are remembered.
     """
 
     #: White space other than space and line feed, in UTF-8.
@@ -70,12 +74,13 @@ class Encoder:
     def __init__(self, path: str, dtype: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype, self.pack = np.dtype(dtype), {2: "<%dH", 4: "<%dI"}[np.dtype(dtype).itemsize]
         made = json.loads(Path(path).read_text())
         before = made.get("pre_tokenizer") or {}
         self.in_pieces = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                           and not before.get("add_prefix_space") and made.get("normalizer") is None)
+        names = [token["content"].encode() for token in made.get("added_tokens") or []]
+        self.not_in_pieces = re.compile(b"|".join([self._OTHER_SPACE.pattern, *map(re.escape, names)]))
         self.known: dict[bytes, bytes] = {}
 
     def _bytes(self, ids: list[int]) -> bytes:
@@ -104,6 +109,19 @@ class Encoder:
         begins[starts] = True
         return np.flatnonzero(begins[:-1])
 
+    @staticmethod
+    def _same_bytes(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, example: np.ndarray) -> bool:
+        """Whether each piece equals its example, compared in blocks of pieces."""
+        if not np.array_equal(sizes, sizes[example]):
+            return False
+        for at in range(0, len(first), 1 << 16):
+            span = slice(at, at + (1 << 16))
+            begin, size = int(first[at]), int(sizes[span].sum())
+            places = np.arange(begin, begin + size) + np.repeat(first[example[span]] - first[span], sizes[span])
+            if not np.array_equal(data[begin:begin + size], data[places]):
+                return False
+        return True
+
     def _in_pieces(self, texts: list[bytes]) -> list[bytes]:
         whole = b"".join(texts)
         if not whole:
@@ -114,6 +132,8 @@ class Encoder:
         numbers, different = pd.factorize(span_hashes(data, first, last, self._VALUES))
         example = np.empty(len(different), dtype=np.int64)
         example[numbers] = np.arange(len(numbers))
+        if not self._same_bytes(data, first, last - first, example[numbers]):
+            return self._whole(texts)  # two pieces have one hash
         pieces = [whole[a:b] for a, b in zip(first[example].tolist(), last[example].tolist(), strict=True)]
         new = [p for p in pieces if p not in self.known]
         self._learn(new)
@@ -131,7 +151,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, given in UTF-8."""
-        plain = [self.in_pieces and not self._OTHER_SPACE.search(t) for t in texts]
+        plain = [self.in_pieces and not self.not_in_pieces.search(t) for t in texts]
         found = {True: iter(self._in_pieces([t for t, p in zip(texts, plain, strict=True) if p])),
                  False: iter(self._whole([t for t, p in zip(texts, plain, strict=True) if not p]))}
         return [next(found[p]) for p in plain]
@@ -181,7 +201,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     With ``ordered`` false the documents keep the order in which they are read, which saves moving their texts.
 
     A null text counts as empty and has the end id alone.  Rows that repeat a doc_id all have a place.  Null
-    ids come first, and the index has -1 for them.  ``tokenizer`` is a file that every executor can open.
+    ids come first, and the index has NO_ID for them.  ``tokenizer`` is a file that every executor can open.
     Returns the numpy type of the ids.
     """
     dtype = token_dtype(tokenizer, end_id)
@@ -195,7 +215,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             if number % FILE_SLICES == 0:
                 position = 0
             index = np.empty(len(ids), dtype=INDEX)
-            index["doc_id"] = [-1 if i is None else i for i in ids]
+            index["doc_id"] = [NO_ID if i is None else i for i in ids]
             index["start"] = position + np.cumsum(sizes) - sizes
             position += int(sizes.sum())
             # Without the last byte, which the writer adds.
@@ -215,6 +235,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
 def list_files(spark: SparkSession, path: str, dtype: str, kind: str = "") -> DataFrame:
     """Files below ``path`` (of one kind, if given) in order: file, its n_ids, and its base, the number of ids in all files before it."""
+    if not path_exists(spark, path):  # no document, no file
+        return spark.createDataFrame([], "file string, n_ids long, part int, roll int, base long")
     files = spark.read.format("binaryFile").load(path).select("path", "length").filter(F.col("path").contains(f"/{kind}"))
     part = lambda pattern: F.regexp_extract("path", pattern, 1).cast("int")
     # One row per file, so that a single task can sum them up.
@@ -244,6 +266,10 @@ def _file_pairs(spark: SparkSession, path: str, dtype: str) -> DataFrame:
     return tokens.join(index, ["part", "roll"]).select("file", "index", "base").repartition(tasks, "file")
 
 
+def _with_null_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
 def map_documents(spark: SparkSession, path: str, dtype: str, summarise, columns: str) -> DataFrame:
     """Read the token files back: ``summarise(ids)`` for each document's ids, end id included.
 
@@ -261,7 +287,7 @@ def map_documents(spark: SparkSession, path: str, dtype: str, summarise, columns
                     entries["doc_id"].tolist(), entries["start"].tolist(), ends.tolist(), strict=True)]
                 yield pd.DataFrame(rows, columns=names)
 
-    return _file_pairs(spark, path, dtype).mapInPandas(read, f"doc_id long, start long, n_tokens long, {columns}")
+    return _with_null_ids(_file_pairs(spark, path, dtype).mapInPandas(read, f"doc_id long, start long, n_tokens long, {columns}"))
 
 
 def document_starts(spark: SparkSession, path: str, dtype: str) -> DataFrame:
@@ -272,4 +298,4 @@ def document_starts(spark: SparkSession, path: str, dtype: str) -> DataFrame:
                 entries = read_array(row.index, INDEX)
                 yield pd.DataFrame({"doc_id": entries["doc_id"], "start": row.base + entries["start"].astype(np.int64)})
 
-    return _file_pairs(spark, path, dtype).mapInPandas(read, "doc_id long, start long")
+    return _with_null_ids(_file_pairs(spark, path, dtype).mapInPandas(read, "doc_id long, start long"))
