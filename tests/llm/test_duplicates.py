@@ -4,6 +4,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD
 from topicflow.llm import importance, shingles
@@ -123,3 +124,20 @@ def test_long_texts_are_hashed_in_parts(monkeypatch):
     monkeypatch.setattr(shingles, "SLICE_BYTES", 100)
     assert [s.tolist() for s in shingles.shingle_sets(column)] == whole
     assert sorted(g for part in importance._ngram_buckets(column) for g in zip(*map(np.ndarray.tolist, part))) == sorted(sum(grams, []))
+
+
+def test_a_large_group_costs_in_proportion_to_its_size(spark):
+    dealt = []
+
+    def star(rows):
+        """Connects all nodes of each run but one in a thousand, which links to nothing."""
+        dealt.append(rows.count())
+        kind = F.when(F.col("node") % 1000 == 7, F.col("node")).otherwise(-1)
+        least = rows.groupBy("run", kind.alias("kind")).agg(F.min("node").alias("a"), F.collect_list("node").alias("all"))
+        return least.select("a", F.explode("all").alias("b")).filter("a != b")
+
+    members = spark.range(20_000).select(F.col("id").alias("node"), F.lit(1).cast("long").alias("group"), F.lit(100).cast("long").alias("blocks"))
+    found = connected_components(near.group_edges(members, star)).groupBy("component").count().collect()
+    assert [r["count"] for r in found] == [19_980]
+    # Twice for the first block, and once more to meet the 20 nodes that nothing connects.
+    assert dealt[0] < 2.2 * 20_000 and dealt[1] < 1.3 * 20_000

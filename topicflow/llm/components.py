@@ -43,21 +43,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select("node", F.col("other").alias("component")).unionByName(centres)
 
 
-def local_components(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+def local_components(count: int, linked: Callable[[int, np.ndarray], np.ndarray], known: np.ndarray | None = None) -> np.ndarray:
     """Component number of each of ``count`` items, where ``linked(i, others)`` tells which of ``others`` item i links to.
 
     Items that have been reached are compared only with those that have not, so a dense
-    group costs little more than one pass.
+    group costs little more than one pass.  Items with equal numbers in ``known`` are connected from the start.
     """
     component = np.full(count, -1)
     rest = np.arange(count)
     while len(rest):
-        start, rest = int(rest[0]), rest[1:]
-        component[start] = start
-        reached = [start]
+        start = int(rest[0])
+        first = known[rest] == known[start] if known is not None else rest == start
+        reached, rest = rest[first].tolist(), rest[~first]
+        component[reached] = start
         while reached and len(rest):
             hit = linked(reached.pop(), rest)
             if hit.any():
+                if known is not None:
+                    hit = np.isin(known[rest], known[rest[hit]])
                 component[rest[hit]] = start
                 reached += rest[hit].tolist()
                 rest = rest[~hit]

@@ -7,21 +7,22 @@
    a node with fewer than ``MATCHES`` shared values has no partner, and the others need to be posted
    only under a prefix: all but ``MATCHES`` - 1 of their shared values, rarest first.
 3. Within a posting list, collisions are counted, skipping nodes that are connected already.
-   Long lists are dealt out in pairs of blocks.
-4. What hangs together by enough collisions forms a family.  The full sets of each family are compared,
-   again in pairs of blocks where it is large, and confirmed links give the final components.
+4. What hangs together by enough collisions forms a family.  The full sets of each family are compared
+   in the same way, and confirmed links give the final components.
 
+Long lists and large families are dealt out in blocks.  All blocks meet the first one, which connects most nodes of a
+group of near copies, and only the nodes left outside its largest component meet all others (``group_edges``).
 No step makes all pairs of a group: tasks return one edge per node that they connect.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.llm.components import connected_components, local_components
@@ -65,20 +66,52 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(signatures, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "signature"])
 
 
-def _blocks(rows: DataFrame, group: str, blocks: str) -> DataFrame:
-    """Deal the rows of each group to all pairs of its ``blocks`` blocks that a row belongs to; ``run`` names the pair."""
-    own = F.pmod(F.xxhash64("node"), F.col(blocks))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    return (rows.withColumn("own", own).withColumn("other", other)
-            .withColumn("run", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other"))
+def group_edges(members: DataFrame, edges_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges that connect the nodes of each group of ``members`` (group, node, blocks and other columns).
 
-
-def _edges(nodes: np.ndarray, component: np.ndarray) -> list[np.ndarray]:
-    """One edge from every item to the first one of its component."""
-    linked = component != np.arange(len(component))
+    ``edges_of`` connects the nodes of each run, a part of a group; nodes with equal values in a column ``known`` are connected already.
+    A group with one block is one run.  In a larger one each block forms a run with the first one.  Then the strays, the nodes
+    outside the group's largest component, are dealt into blocks that form runs with all blocks.
+    """
+    def runs_of(rows: DataFrame, runs: Column, *columns: str) -> DataFrame:
+        pairs = rows.select(*columns, "group", F.explode(runs).alias("pair"))
+        return pairs.select(*columns, F.xxhash64("group", "pair").alias("run"))
+
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    others = [c for c in members.columns if c not in ("group", "blocks")]
+    with_first = F.when(F.col("blocks") == 1, F.array(zero)).when(own == 0, F.sequence(one, F.greatest(F.col("blocks") - 1, one))).otherwise(F.array(own))
+    found = materialize(edges_of(runs_of(members, with_first, *others)).distinct())
+    large = members.filter("blocks > 1")
+    if large.isEmpty():
+        return found
+    placed = materialize(large.join(connected_components(found), "node", "left").withColumn("known", F.coalesce("component", "node")))
+    parts = placed.groupBy("group", "known").agg(F.count("*").alias("nodes"))
+    groups = parts.groupBy("group").agg(F.sum("nodes").alias("nodes"), F.max("nodes").alias("most"), F.max_by("known", F.struct("nodes", "known")).alias("main"))
+    split = join_groups(placed, groups, "group", "nodes", placed.count())
+    # As many strays in a block as there are nodes in the others.
+    stray_blocks = F.ceil(F.col("blocks") * (F.col("nodes") - F.col("most")) / F.col("nodes"))
+    stray_block = F.pmod(F.xxhash64("node", F.lit(1)), stray_blocks)
+    pair = lambda block, strays: F.struct(block.cast("long").alias("block"), strays.cast("long").alias("strays"))
+    meets = F.transform(F.sequence(one, stray_blocks), lambda i: pair(own, i - 1))
+    met = F.transform(F.sequence(one, F.col("blocks")), lambda i: pair(i - 1, stray_block))
+    runs = F.when(F.col("known") == F.col("main"), meets).otherwise(F.array_union(meets, met))
+    return found.unionByName(edges_of(runs_of(split.filter("nodes > most"), runs, *others, "known")))
+
+
+def _edges(table: pa.Table, component: np.ndarray, known: np.ndarray | None) -> list[np.ndarray]:
+    """One edge from every item, or from one of those known to be connected, to the first one of its component."""
+    nodes, linked = table.column("node").to_numpy(), np.flatnonzero(component != np.arange(len(component)))
+    if known is not None:
+        linked = linked[known[linked] != known[component[linked]]]
+        linked = linked[np.unique(known[linked], return_index=True)[1]]
     return [nodes[component[linked]], nodes[linked]]
 
 
+def _known(table: pa.Table) -> np.ndarray | None:
+    return table.column("known").to_numpy() if "known" in table.column_names else None
+
+
 def _edge_batch(found: list[list[np.ndarray]]) -> pa.RecordBatch:
     sides = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, dtype=np.int64) for i in (0, 1)]
     return pa.RecordBatch.from_arrays([pa.array(s, pa.int64()) for s in sides], names=["a", "b"])
@@ -97,8 +130,9 @@ def _collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Values that no other node has stay different from all others.
         table_of = np.repeat(-1 - np.arange(len(nodes))[:, None], COORDINATES, axis=1)
         table_of[rows, entries.field("place").to_numpy()] = entries.field("value").to_numpy()
-        found.append(_edges(nodes, local_components(
-            len(nodes), lambda i, others, t=table_of: (t[others] == t[i]).sum(axis=1) >= MATCHES)))
+        known = _known(table)
+        found.append(_edges(table, local_components(
+            len(nodes), lambda i, others, t=table_of: (t[others] == t[i]).sum(axis=1) >= MATCHES, known), known))
     yield _edge_batch(found)
 
 
@@ -110,10 +144,9 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("frequency", "value", "place"))).alias("shared"))
               .filter(F.size("shared") >= MATCHES))
     prefix = shared.withColumn("posted", F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))))
-    lists = prefix.select("node", "shared", F.col("posted.value").alias("value"),
+    lists = prefix.select("node", "shared", F.col("posted.value").alias("group"),
                           F.ceil(F.col("posted.frequency") / LIST_BLOCK).alias("blocks"))
-    dealt = _blocks(lists, "value", "blocks").select("run", "node", "shared")
-    return dealt.repartition("run").sortWithinPartitions("run").mapInArrow(_collide, "a long, b long").distinct()
+    return group_edges(lists, lambda rows: rows.repartition("run").sortWithinPartitions("run").mapInArrow(_collide, "a long, b long"))
 
 
 def _similar(sets: list[np.ndarray]):
@@ -145,7 +178,9 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A doc_id may be repeated with a text that has no words, which links to nothing.
         worded = np.flatnonzero([len(s) for s in sets])
         if len(worded) > 1:
-            found.append(_edges(table.column("node").to_numpy()[worded], local_components(len(worded), _similar([sets[i] for i in worded]))))
+            table = table.take(worded)
+            known = _known(table)
+            found.append(_edges(table, local_components(len(worded), _similar([sets[i] for i in worded]), known), known))
     yield _edge_batch(found)
 
 
@@ -163,13 +198,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = materialize(usable.groupBy("digest").agg(F.min(F.struct("doc_id", "signature", "n_shingles")).alias("least"), F.count("*").alias("copies"))
                        .select("digest", "copies", F.col("least.doc_id").alias("node"), "least.signature", "least.n_shingles"))
     families = connected_components(candidate_edges(sets))
-    weighed = families.join(sets.select("node", "n_shingles"), "node")
-    # Families of several blocks are few: one for every FAMILY_BLOCK shingles at most.
-    blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks")).filter("blocks > 1")
-    dealt = weighed.join(F.broadcast(blocks), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-    members = _blocks(dealt, "component", "blocks").select("node", "run")
-    texts = members.join(documents.select(F.col("doc_id").alias("node"), "text"), "node")
-    links = texts.repartition("run").sortWithinPartitions("run").mapInArrow(_confirm, "a long, b long")
+    weighed = materialize(families.join(sets.select("node", "n_shingles"), "node"))
+    blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks"), F.count("*").alias("nodes"))
+    members = join_groups(weighed, blocks, "component", "nodes", weighed.count()).select("node", F.col("component").alias("group"), "blocks")
+    texts = documents.select(F.col("doc_id").alias("node"), "text")
+    links = group_edges(members, lambda rows: rows.join(texts, "node").repartition("run").sortWithinPartitions("run").mapInArrow(_confirm, "a long, b long"))
     copies = usable.join(sets.filter("copies > 1").select("digest", "node"), "digest").select(
         F.col("node").alias("a"), F.col("doc_id").alias("b"))
     components = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
