@@ -85,7 +85,8 @@ def group_edges(members: DataFrame, edges_of: Callable[[DataFrame], DataFrame])
     large = members.filter("blocks > 1")
     if large.isEmpty():
         return found
-    placed = materialize(large.join(connected_components(found), "node", "left").withColumn("known", F.coalesce("component", "node")))
+    placed = materialize(large.select("group", "node", "blocks").distinct().join(connected_components(found), "node", "left")
+                         .withColumn("known", F.coalesce("component", "node")))
     parts = placed.groupBy("group", "known").agg(F.count("*").alias("nodes"))
     groups = parts.groupBy("group").agg(F.sum("nodes").alias("nodes"), F.max("nodes").alias("most"), F.max_by("known", F.struct("nodes", "known")).alias("main"))
     split = join_groups(placed, groups, "group", "nodes", placed.count())
@@ -96,7 +97,10 @@ def group_edges(members: DataFrame, edges_of: Callable[[DataFrame], DataFrame])
     meets = F.transform(F.sequence(one, stray_blocks), lambda i: pair(own, i - 1))
     met = F.transform(F.sequence(one, F.col("blocks")), lambda i: pair(i - 1, stray_block))
     runs = F.when(F.col("known") == F.col("main"), meets).otherwise(F.array_union(meets, met))
-    return found.unionByName(edges_of(runs_of(split.filter("nodes > most"), runs, *others, "known")))
+    strays = runs_of(split.filter("nodes > most"), runs, "node", "known")
+    if strays.isEmpty():
+        return found
+    return found.unionByName(edges_of(strays.join(large.select(*others).distinct(), "node") if len(others) > 1 else strays))
 
 
 def _edges(table: pa.Table, component: np.ndarray, known: np.ndarray | None) -> list[np.ndarray]:
@@ -140,9 +144,9 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all nodes of ``sets`` (node, signature) whose signatures agree often enough."""
     postings = sets.select("node", F.posexplode("signature").alias("place", "value"))
     common = postings.groupBy("value").agg(F.count("*").alias("frequency")).filter("frequency > 1")
-    shared = (join_groups(postings, common, "value", "frequency", COORDINATES * sets.count()).groupBy("node")
-              .agg(F.sort_array(F.collect_list(F.struct("frequency", "value", "place"))).alias("shared"))
-              .filter(F.size("shared") >= MATCHES))
+    shared = materialize(join_groups(postings, common, "value", "frequency", COORDINATES * sets.count()).groupBy("node")
+                         .agg(F.sort_array(F.collect_list(F.struct("frequency", "value", "place"))).alias("shared"))
+                         .filter(F.size("shared") >= MATCHES))
     prefix = shared.withColumn("posted", F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))))
     lists = prefix.select("node", "shared", F.col("posted.value").alias("group"),
                           F.ceil(F.col("posted.frequency") / LIST_BLOCK).alias("blocks"))
