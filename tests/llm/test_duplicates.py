@@ -133,7 +133,7 @@ def test_a_large_group_costs_in_proportion_to_its_size(spark):
         """Connects all nodes of each run but one in a thousand, which links to nothing."""
         dealt.append(rows.count())
         kind = F.when(F.col("node") % 1000 == 7, F.col("node")).otherwise(-1)
-        least = rows.groupBy("run", kind.alias("kind")).agg(F.min("node").alias("a"), F.collect_list("node").alias("all"))
+        least = rows.groupBy("run", kind.alias("kind")).agg(F.min_by("node", F.struct("rank", "node")).alias("a"), F.collect_list("node").alias("all"))
         return least.select("a", F.explode("all").alias("b")).filter("a != b")
 
     members = spark.range(20_000).select(F.col("id").alias("node"), F.lit(1).cast("long").alias("group"), F.lit(100).cast("long").alias("blocks"))

@@ -11,7 +11,7 @@
    in the same way, and confirmed links give the final components.
 
 Long lists and large families are dealt out in blocks.  All blocks meet the first one, which connects most nodes of a
-group of near copies, and only the nodes left outside its largest component meet all others (``group_edges``).
+group of near copies, and only the nodes that are left meet all others (``group_edges``).
 No step makes all pairs of a group: tasks return one edge per node that they connect.
 """
 
@@ -69,13 +69,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def group_edges(members: DataFrame, edges_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Edges that connect the nodes of each group of ``members`` (group, node, blocks and other columns).
 
-    ``edges_of`` connects the nodes of each run, a part of a group; nodes with equal values in a column ``known`` are connected already.
-    A group with one block is one run.  In a larger one each block forms a run with the first one.  Then the strays, the nodes
-    outside the group's largest component, are dealt into blocks that form runs with all blocks.
+    ``edges_of`` connects the nodes of each run, a part of a group: it links each node to the first one of its component, by
+    ``rank`` and node.  Nodes with equal values in a column ``known`` are connected already.  A group with one block is one run.  In a
+    larger one each block forms a run with the first one, whose nodes come first.  Most nodes of a group of near copies then link to
+    the same node.  All others, the strays, are dealt into blocks that form runs with all blocks.
     """
     def runs_of(rows: DataFrame, runs: Column, *columns: str) -> DataFrame:
-        pairs = rows.select(*columns, "group", F.explode(runs).alias("pair"))
-        return pairs.select(*columns, F.xxhash64("group", "pair").alias("run"))
+        pairs = rows.select(*columns, "group", (own > 0).alias("rank"), F.explode(runs).alias("pair"))
+        return pairs.select(*columns, "rank", F.xxhash64("group", "pair").alias("run"))
 
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -85,8 +86,11 @@ def group_edges(members: DataFrame, edges_of: Callable[[DataFrame], DataFrame])
     large = members.filter("blocks > 1")
     if large.isEmpty():
         return found
-    placed = materialize(large.select("group", "node", "blocks").distinct().join(connected_components(found), "node", "left")
-                         .withColumn("known", F.coalesce("component", "node")))
+    # Of the nodes that a node links to, the one with most links.
+    centres = found.groupBy("a").agg(F.count("*").alias("links"))
+    linked = found.join(centres, "a").select("a", "links", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
+    known = linked.groupBy("node").agg(F.max(F.struct("links", "a"))["a"].alias("known"))
+    placed = materialize(large.select("group", "node", "blocks").distinct().join(known, "node", "left").withColumn("known", F.coalesce("known", "node")))
     parts = placed.groupBy("group", "known").agg(F.count("*").alias("nodes"))
     groups = parts.groupBy("group").agg(F.sum("nodes").alias("nodes"), F.max("nodes").alias("most"), F.max_by("known", F.struct("nodes", "known")).alias("main"))
     split = join_groups(placed, groups, "group", "nodes", placed.count())
@@ -112,6 +116,10 @@ def _edges(table: pa.Table, component: np.ndarray, known: np.ndarray | None) ->
     return [nodes[component[linked]], nodes[linked]]
 
 
+def _by_run(rows: DataFrame) -> DataFrame:
+    return rows.repartition("run").sortWithinPartitions("run", "rank", "node")
+
+
 def _known(table: pa.Table) -> np.ndarray | None:
     return table.column("known").to_numpy() if "known" in table.column_names else None
 
@@ -128,12 +136,11 @@ def _collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if table.num_rows < 2:
             continue
         nodes = table.column("node").to_numpy()
-        shared = table.column("shared").combine_chunks()
-        entries = shared.flatten()
-        rows = np.repeat(np.arange(len(nodes)), np.diff(shared.offsets.to_numpy()))
+        values, places = (table.column(name).combine_chunks() for name in ("values", "places"))
+        rows = np.repeat(np.arange(len(nodes)), np.diff(values.offsets.to_numpy()))
         # Values that no other node has stay different from all others.
         table_of = np.repeat(-1 - np.arange(len(nodes))[:, None], COORDINATES, axis=1)
-        table_of[rows, entries.field("place").to_numpy()] = entries.field("value").to_numpy()
+        table_of[rows, places.flatten().to_numpy()] = values.flatten().to_numpy()
         known = _known(table)
         found.append(_edges(table, local_components(
             len(nodes), lambda i, others, t=table_of: (t[others] == t[i]).sum(axis=1) >= MATCHES, known), known))
@@ -145,12 +152,12 @@ def candidate_edges(sets: DataFrame) -> DataFrame:
     postings = sets.select("node", F.posexplode("signature").alias("place", "value"))
     common = postings.groupBy("value").agg(F.count("*").alias("frequency")).filter("frequency > 1")
     shared = materialize(join_groups(postings, common, "value", "frequency", COORDINATES * sets.count()).groupBy("node")
-                         .agg(F.sort_array(F.collect_list(F.struct("frequency", "value", "place"))).alias("shared"))
+                         .agg(F.sort_array(F.collect_list(F.struct("frequency", "value", F.col("place").cast("byte").alias("place")))).alias("shared"))
                          .filter(F.size("shared") >= MATCHES))
-    prefix = shared.withColumn("posted", F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))))
-    lists = prefix.select("node", "shared", F.col("posted.value").alias("group"),
-                          F.ceil(F.col("posted.frequency") / LIST_BLOCK).alias("blocks"))
-    return group_edges(lists, lambda rows: rows.repartition("run").sortWithinPartitions("run").mapInArrow(_collide, "a long, b long"))
+    lists = (shared.select("node", F.col("shared.value").alias("values"), F.col("shared.place").alias("places"),
+                           F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))).alias("posted"))
+             .select("node", "values", "places", F.col("posted.value").alias("group"), F.ceil(F.col("posted.frequency") / LIST_BLOCK).alias("blocks")))
+    return group_edges(lists, lambda rows: _by_run(rows).mapInArrow(_collide, "a long, b long"))
 
 
 def _similar(sets: list[np.ndarray]):
@@ -206,7 +213,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_BLOCK).alias("blocks"), F.count("*").alias("nodes"))
     members = join_groups(weighed, blocks, "component", "nodes", weighed.count()).select("node", F.col("component").alias("group"), "blocks")
     texts = documents.select(F.col("doc_id").alias("node"), "text")
-    links = group_edges(members, lambda rows: rows.join(texts, "node").repartition("run").sortWithinPartitions("run").mapInArrow(_confirm, "a long, b long"))
+    links = group_edges(members, lambda rows: _by_run(rows.join(texts, "node")).mapInArrow(_confirm, "a long, b long"))
     copies = usable.join(sets.filter("copies > 1").select("digest", "node"), "digest").select(
         F.col("node").alias("a"), F.col("doc_id").alias("b"))
     components = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
