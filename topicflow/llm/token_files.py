@@ -40,11 +40,11 @@ INDEX = np.dtype([("doc_id", "<i8"), ("start", "<u8")])
 #: Stands for a null doc_id in the index.
 NO_ID = -1 << 63
 #: Texts are encoded, and ids written as one row, in slices of about this many bytes.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: Slices in a file.
-FILE_SLICES = 16
+FILE_SLICES = 32
 #: Pieces whose ids an encoder remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def _byte_characters() -> dict[int, str]:
