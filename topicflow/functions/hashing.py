@@ -11,6 +11,8 @@ below 2**63, so nothing overflows in ANSI mode).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,15 +22,19 @@ _SEED = 0x9747B28C
 _MASK = 0xFFFFFFFF
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _mul(c: Column) -> Column:
     return (c * F.lit(_M)).bitwiseAND(F.lit(_MASK))
 
 
 def _le_word(b: Column) -> Column:
     """Little-endian unsigned value of up to 4 bytes of binary ``b``."""
-    h = F.hex(b)
-    le = F.concat(F.substring(h, 7, 2), F.substring(h, 5, 2), F.substring(h, 3, 2), F.substring(h, 1, 2))
-    return F.conv(le, 16, 10).cast("bigint")
+    pairs = (7, 5, 3, 1)
+    return _let(F.hex(b), lambda h: F.conv(F.concat(*[F.substring(h, at, 2) for at in pairs]), 16, 10).cast("bigint"))
 
 
 def murmur2(key: Column | str) -> Column:
@@ -40,19 +46,16 @@ def murmur2(key: Column | str) -> Column:
     h0 = F.lit(_SEED).bitwiseXOR(n.cast("bigint"))
 
     def step(h, i):
-        w = _le_word(F.substring(k, i * 4 + 1, 4))
-        w = _mul(w)
-        w = _mul(w.bitwiseXOR(F.shiftright(w, 24)))
-        return _mul(h).bitwiseXOR(w)
+        mixed = _let(_mul(_le_word(F.substring(k, i * 4 + 1, 4))), lambda w: _mul(w.bitwiseXOR(F.shiftright(w, 24))))
+        return _mul(h).bitwiseXOR(mixed)
+
+    def finish(h):
+        tail = _le_word(F.substring(k, words * 4 + 1, 4))
+        last = F.when(n % 4 > 0, _mul(h.bitwiseXOR(tail))).otherwise(h)
+        return _let(_let(last, lambda x: _mul(x.bitwiseXOR(F.shiftright(x, 13)))), lambda x: x.bitwiseXOR(F.shiftright(x, 15)))
 
     idx = F.when(words > 0, F.sequence(F.lit(0), words - 1)).otherwise(F.array().cast("array<int>"))
-    h = F.aggregate(idx, h0, step)
-    tail = _le_word(F.substring(k, words * 4 + 1, 4))
-    h = F.when(n % 4 > 0, _mul(h.bitwiseXOR(tail))).otherwise(h)
-    h = h.bitwiseXOR(F.shiftright(h, 13))
-    h = _mul(h)
-    h = h.bitwiseXOR(F.shiftright(h, 15))
-    return F.when(k.isNotNull(), h)
+    return F.when(k.isNotNull(), F.aggregate(idx, h0, step, finish))
 
 
 def positive_hash(key: Column | str) -> Column:
