@@ -6,6 +6,8 @@ import os
 import pytest
 
 from tests.conftest import data_root
+from topicflow.sources.topics import subscribe_many
+from topicflow.streaming.runner import run_query
 from topicflow.plans import consumer_reports, log_reports, payload_jobs, sketch_reports, trade_reports
 
 
@@ -82,3 +84,19 @@ def test_payloads_are_not_shuffled(spark, job):
     above, _, below = plan.rpartition("Aggregate")
     first_group = below.splitlines()[0]
     assert "value#" not in first_group, first_group
+
+
+def test_a_resuming_reader_skips_row_groups_read_before(spark, tmp_path):
+    # Made-up log of one partition in offset order, with small row groups.
+    (spark.range(100_000).selectExpr("cast(null as binary) key", "cast(cast(id as string) as binary) value", "'t' topic", "0 partition", "id offset",
+                                     "timestamp_seconds(id) timestamp", "0 timestampType").coalesce(1).sortWithinPartitions("offset")
+     .write.option("parquet.block.size", 100_000).parquet(f"{tmp_path}/topic_log.parquet"))
+    read = subscribe_many(spark, ["t"], str(tmp_path), positions={("t", 0): 90_000, ("t", 1): 0})
+    rows = []
+    query = run_query(read.select("offset"), f"{tmp_path}/checkpoint", sink=lambda batch, i: rows.append(batch.count()))
+    plan = query._jsq.explainInternal(False)
+    assert rows == [10_000]
+    assert "GreaterThanOrEqual(offset,90000)" in plan
+    # The scan itself returned less than half of the log.
+    assert query.lastProgress["numInputRows"] < 50_000
+

@@ -3,7 +3,8 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from topicflow.streaming.readers import assign_option, reader_shares
+from topicflow.sources.topics import kafka_source_options
+from topicflow.streaming.readers import reader_shares
 
 
 @given(st.integers(min_value=0, max_value=200), st.integers(min_value=1, max_value=50))
@@ -18,11 +19,18 @@ def test_shares_are_disjoint_contiguous_and_complete(partitions, readers):
     assert all(s == list(range(s[0], s[-1] + 1)) for s in shares if s)
 
 
-def test_known_shares_and_assign_option():
+def test_known_shares():
     assert reader_shares(4, 2) == [[0, 1], [2, 3]]
     assert reader_shares(4, 5) == [[0], [1], [2], [3], []]
     assert reader_shares(12, 5) == [[0, 1, 2], [3, 4, 5], [6, 7], [8, 9], [10, 11]]
-    assert assign_option("telemetry", [2, 3]) == '{"telemetry": [2, 3]}'
+
+
+def test_shares_and_positions_become_source_options():
+    assert kafka_source_options(["a", "b"]) == {"subscribe": "a,b", "startingOffsets": "earliest"}
+    assert kafka_source_options(["a"], {"a": range(2, 4)}, max_records="500") == {
+        "assign": '{"a": [2, 3]}', "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    assert kafka_source_options(["a"], positions={("a", 1): 7, ("a", 0): 0}) == {
+        "assign": '{"a": [0, 1]}', "startingOffsets": '{"a": {"0": 0, "1": 7}}'}
 
 
 def test_hand_over_reads_every_record_once(spark):

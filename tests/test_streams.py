@@ -63,6 +63,28 @@ def test_running_count_relay_waves(spark, tmp_tables, tmp_path):
         assert [tuple(r) for r in got.collect()] == [("RunningCount", total)]
 
 
+def test_relay_is_read_while_the_count_goes_on(spark, tmp_tables, tmp_path):
+    write_tables(tmp_tables, topics=[topic_row("t", 4)])
+    log, work = Log(), str(tmp_path / "work")
+    for n in range(1, 801):
+        log.publish_by_key("t", 4, f"key_{n}", f"string_{n}")
+    land(tmp_tables, log)
+    # Eight files, one to a batch.
+    table = os.path.join(tmp_tables, "topic_log.parquet")
+    folder = str(tmp_path / "many")
+    spark.read.parquet(table).repartition(8).write.parquet(f"{folder}/topic_log.parquet")
+    spark.read.parquet(os.path.join(tmp_tables, "topics.parquet")).write.parquet(f"{folder}/topics.parquet")
+    spark.conf.set("topicflow.stream.maxFilesPerBatch", "1")
+    try:
+        got = stream_jobs.running_count_relay(spark, folder, "t", work_dir=work, relay_trigger="0 seconds")
+    finally:
+        spark.conf.unset("topicflow.stream.maxFilesPerBatch")
+    assert [tuple(r) for r in got.collect()] == [("RunningCount", "800")]
+    # A reader that had started after the count would have found all totals at once.
+    read = spark.read.option("basePath", f"{work}/relay-read").parquet(f"{work}/relay-read/batch=*")
+    assert read.count() == 8 and read.select("batch").distinct().count() > 1
+
+
 def test_gated_writer_waves(spark, tmp_tables, tmp_path):
     write_tables(tmp_tables, topics=[topic_row("t", 4)])
     log, work = Log(), str(tmp_path / "work")

@@ -21,7 +21,7 @@ from topicflow.plans.sqlparts import murmur2_ctes
 from topicflow.schemas import PUBLISHED
 from topicflow.session import new_work_dir
 from topicflow.sources.tables import read_table
-from topicflow.sources.topics import stream_table
+from topicflow.sources.topics import stream_files, stream_table
 from topicflow.streaming.runner import BatchSink, run_query
 
 
@@ -92,7 +92,7 @@ def publish_outbox_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "outbox-publish")
     topics = read_table(spark, tables_dir, "topics")
     publish_outbox(spark, read_table(spark, tables_dir, "outbox"), topics, f"{work}/topic", f"{work}/rejected")
-    back = spark.readStream.schema(PUBLISHED).parquet(f"{work}/topic")
+    back = stream_files(spark, PUBLISHED, f"{work}/topic")
     counts = back.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
     sink = BatchSink(spark, f"{work}/counts")
     run_query(counts, f"{work}/checkpoint", sink=sink, output_mode="complete")

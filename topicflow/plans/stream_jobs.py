@@ -13,7 +13,7 @@ so it does not depend on where micro-batch boundaries fall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,12 +28,13 @@ from topicflow.operators.diagnostics import number_topic_partitions, partition_m
 from topicflow.operators.records import decode_strings
 from topicflow.plans.payload_jobs import trade_topics
 from topicflow.plans.sqlparts import DISTINCT_RECORDS, trade_payload_ctes
+from topicflow.schemas import RECORD
 from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
-from topicflow.sources.topics import stream_table, subscribe_many
+from topicflow.sources.topics import Positions, stream_files, stream_table, subscribe_many
 from topicflow.streaming.dedup import drop_replays
 from topicflow.streaming.publish import print_rows, publish_stream
-from topicflow.streaming.readers import commit_positions, reader_shares, resume_from
+from topicflow.streaming.readers import next_positions, reader_shares
 from topicflow.streaming.runner import BatchSink, run_query
 from topicflow.streaming.upsert import KeyedTable
 from topicflow.streaming import writer as writer_module
@@ -51,15 +52,12 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, topics: Sequence[str] | str, columns: Sequence[str] | None = None,
-                 partitions: Column | None = None) -> DataFrame:
+                 assign: Mapping[str, Sequence[int]] | None = None, positions: Positions | None = None) -> DataFrame:
     """Stream of records of ``topics`` from the earliest record, replayed copies dropped.
 
-    De-duplication keeps every record id in state, so it comes last: only ``columns``
-    (all by default) of records that meet the condition ``partitions`` get there.
+    Only ``columns`` (all by default) are read.  ``assign`` and ``positions`` limit what the source reads, as in ``subscribe_many``.
     """
-    s = subscribe_many(spark, [topics] if isinstance(topics, str) else list(topics), tables_dir)
-    if partitions is not None:
-        s = s.where(partitions)
+    s = subscribe_many(spark, [topics] if isinstance(topics, str) else list(topics), tables_dir, assign=assign, positions=positions)
     return drop_replays(s.select(*columns) if columns else s)
 
 
@@ -264,7 +262,7 @@ def subscribe_decode_strings(spark: SparkSession, tables_dir: str, topic: str =
             print_rows(out)
         return out
 
-    sink = BatchSink(spark, f"{work}/rows", rows)
+    sink = BatchSink(spark, f"{work}/rows", rows, persist=show)  # printed and written
     run_query(topic_stream(spark, tables_dir, topic), f"{work}/checkpoint",
               sink=sink, state_partitions=_state_partitions(spark))
     return sink.read_all().select("key", "value")
@@ -294,10 +292,9 @@ def running_count_relay(spark: SparkSession, tables_dir: str, topic: str = "plai
     read the relay topic with a second query on its own trigger.
 
     The first query's total goes out as one record per batch (key
-    ``RunningCount``, value the count as text, offset = batch id) through an
-    idempotent sink; the second query prints the relay records and keeps
-    them.  Both queries are stopped at the end; the result is the relay
-    topic's last record.
+    ``RunningCount``, value the count as text) through an idempotent sink.  The second query runs at the same
+    time; it prints the relay records and keeps them.  It is stopped once the first one has ended and
+    nothing is left to read.  The result is the relay topic's last record.
     """
     work = work_dir or new_work_dir(spark, "relay")
     relay = f"{work}/relay-topic"
@@ -306,18 +303,21 @@ def running_count_relay(spark: SparkSession, tables_dir: str, topic: str = "plai
     q1 = publish_stream(total, "relay", f"{work}/checkpoint-count", key=lambda: F.lit("RunningCount"),
                         value=lambda: F.col("count"), path=relay, output_mode="complete", wait=False,
                         state_partitions=_state_partitions(spark))
-    q1.awaitTermination()
-    from topicflow.schemas import RECORD
-    relayed = (spark.readStream.schema(RECORD).option("basePath", relay).parquet(f"{relay}/batch=*")
+    relayed = (stream_files(spark, RECORD, f"{relay}/batch=*")
                .select(text("key").alias("key"), text("value").alias("value"), "offset"))
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> DataFrame:
         print_rows(batch)
         return batch
 
-    kept = BatchSink(spark, f"{work}/relay-read", show_and_keep)
-    q2 = run_query(relayed, f"{work}/checkpoint-read", sink=kept, processing_time=relay_trigger)
-    q2.stop()
+    kept = BatchSink(spark, f"{work}/relay-read", show_and_keep, persist=True)
+    q2 = run_query(relayed, f"{work}/checkpoint-read", sink=kept, processing_time=relay_trigger, wait=False)
+    try:
+        q1.awaitTermination()
+        q2.processAllAvailable()
+    finally:
+        q1.stop()
+        q2.stop()
     got = kept.read_all()
     return got.orderBy(F.col("offset").desc()).limit(1).select("key", "value")
 
@@ -368,7 +368,7 @@ def consumer_group_split(spark: SparkSession, tables_dir: str, topic: str = "tel
             continue
         sink = BatchSink(spark, f"{work}/reader={r}",
                          lambda b, i: b.groupBy("partition").agg(F.count(F.lit(1)).alias("records")))
-        stream = topic_stream(spark, tables_dir, topic, COUNTED, F.col("partition").isin(share))
+        stream = topic_stream(spark, tables_dir, topic, COUNTED, assign={topic: share})
         queries.append(run_query(stream, f"{work}/checkpoint-{r}", sink=sink, wait=False,
                                  state_partitions=_state_partitions(spark)))
         parts.append((r, share, sink))
@@ -431,15 +431,15 @@ def resume_after_growth(spark: SparkSession, tables_dir: str, topic: str = "audi
             F.count(F.lit(1)).alias("records"), F.max("offset").alias("max_offset"))
 
     first = BatchSink(spark, f"{work}/first", per_wave)
-    run_query(topic_stream(spark, tables_dir, topic, COUNTED, F.col("partition") < initial),
+    run_query(topic_stream(spark, tables_dir, topic, COUNTED, assign={topic: range(initial)}),
               f"{work}/checkpoint-first", sink=first, state_partitions=_state_partitions(spark))
     got_first = first.read_all()
-    commits = commit_positions(got_first.withColumnRenamed("max_offset", "offset"))
-    commits.write.mode("overwrite").parquet(f"{work}/commits")
-    committed = spark.read.parquet(f"{work}/commits")
+    positions = next_positions(got_first.withColumnRenamed("max_offset", "offset"), {topic: total})
+    spark.createDataFrame([(*place, offset) for place, offset in positions.items()],
+                          "topic string, partition int, next_offset long").write.mode("overwrite").parquet(f"{work}/commits")
 
     second = BatchSink(spark, f"{work}/second", per_wave)
-    run_query(resume_from(topic_stream(spark, tables_dir, topic, COUNTED), committed), f"{work}/checkpoint-second",
+    run_query(topic_stream(spark, tables_dir, topic, COUNTED, positions=positions), f"{work}/checkpoint-second",
               sink=second, state_partitions=_state_partitions(spark))
     counts = (got_first.withColumn("reader", F.lit("first"))
               .unionByName(second.read_all().withColumn("reader", F.lit("second")))

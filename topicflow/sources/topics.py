@@ -9,19 +9,62 @@ operator downstream is the same.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicflow.schemas import RECORD, TABLE_SCHEMAS
 from topicflow.session import is_dir
 from topicflow.sources.tables import read_table, table_path
 
 
-def _kafka_stream(spark: SparkSession, topics: Sequence[str], kafka_options: dict) -> DataFrame:
-    opts = {"startingOffsets": "earliest", **kafka_options, "subscribe": ",".join(topics)}
-    return spark.readStream.format("kafka").options(**opts).load()
+#: Session settings that bound a batch of every stream: new files, and records where the source is Kafka.
+MAX_FILES, MAX_RECORDS = "topicflow.stream.maxFilesPerBatch", "topicflow.stream.maxRecordsPerBatch"
+#: Files in a batch if the session sets no number.
+DEFAULT_MAX_FILES = 1000
+
+#: Next offset to read by topic and partition.
+Positions = Mapping[tuple[str, int], int]
+
+
+def _by_topic(positions: Positions) -> dict[str, dict[str, int]]:
+    found: dict[str, dict[str, int]] = {}
+    for (topic, partition), offset in sorted(positions.items()):
+        found.setdefault(topic, {})[str(partition)] = offset
+    return found
+
+
+def kafka_source_options(topics: Sequence[str], assign: Mapping[str, Sequence[int]] | None = None,
+                         positions: Positions | None = None, max_records: str | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka source: what to read, and from where on (the earliest record by default)."""
+    if positions is not None:
+        assign = {topic: [int(p) for p in offsets] for topic, offsets in _by_topic(positions).items()}
+    options = {"assign": json.dumps({t: list(p) for t, p in assign.items()})} if assign else {"subscribe": ",".join(topics)}
+    options["startingOffsets"] = "earliest" if positions is None else json.dumps(_by_topic(positions))
+    return options | ({"maxOffsetsPerTrigger": max_records} if max_records else {})
+
+
+def unread(positions: Positions) -> Column:
+    """Condition on the records at or after the position of their partition; partitions without a position are left out.
+
+    It is made of literals, so that a Parquet scan skips the row groups of records read before.
+    """
+    starts: dict[tuple[str, int], list[int]] = {}
+    for (topic, partition), offset in positions.items():
+        starts.setdefault((topic, max(offset, 0)), []).append(partition)
+    parts = [(F.col("topic") == topic) & F.col("partition").isin(partitions) & (F.col("offset") >= offset)
+             for (topic, offset), partitions in starts.items()]
+    return reduce(Column.__or__, parts, F.lit(False))
+
+
+def stream_files(spark: SparkSession, schema: StructType, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a folder or glob, those present at the start included, in batches of bounded size."""
+    limit = max_files or spark.conf.get(MAX_FILES, str(DEFAULT_MAX_FILES))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(limit)).parquet(path)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str = "topic_log",
@@ -33,15 +76,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str = "topic_log",
     are read too (the file source starts from the earliest file), which is
     what "subscribe from earliest" means for landed files.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS.get(name, RECORD))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
-    if is_dir(spark, path):
-        return reader.parquet(path)
-    # A single file: the file source lists folders, so give it a glob that
-    # matches exactly this file (other folders next to it are never listed).
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    if not is_dir(spark, path):
+        # A single file: the file source lists folders, so give it a glob that
+        # matches exactly this file (other folders next to it are never listed).
+        path = f"{path[:-1]}[{path[-1]}]"
+    return stream_files(spark, TABLE_SCHEMAS.get(name, RECORD), path, max_files_per_trigger)
 
 
 def subscribe(spark: SparkSession, topic: str, tables_dir: str | None = None,
@@ -64,23 +104,33 @@ def session_kafka_options(spark: SparkSession) -> dict | None:
 
 
 def subscribe_many(spark: SparkSession, topics: Sequence[str], tables_dir: str | None = None,
-                   kafka_options: dict | None = None, table: str = "topic_log") -> DataFrame:
+                   kafka_options: dict | None = None, table: str = "topic_log",
+                   assign: Mapping[str, Sequence[int]] | None = None, positions: Positions | None = None) -> DataFrame:
     """Stream several topics as one.  Rows keep their topic and partition; a
     record present in two topics appears twice (union all semantics).
 
     The source is Spark's Kafka connector when ``kafka_options`` are given or
     the session carries ``topicflow.kafka.*`` settings; otherwise the record
     files of ``table`` in ``tables_dir``.
+
+    ``assign`` limits the stream to some partitions of each topic, and ``positions`` to the partitions it names, from the
+    given offsets on (0 for all records).  The source reads nothing else: Kafka does not fetch it, and the scan of
+    record files skips what the file statistics rule out.
     """
     topics = list(topics)
     if kafka_options is None:
         kafka_options = session_kafka_options(spark)
     if kafka_options is not None:
-        return _kafka_stream(spark, topics, kafka_options)
+        options = kafka_source_options(topics, assign, positions, spark.conf.get(MAX_RECORDS, None))
+        return spark.readStream.format("kafka").options(**(options | kafka_options)).load()
     if tables_dir is None:
         raise ValueError("give tables_dir or kafka_options")
-    # The topic filter is pushed into the Parquet scan of every micro-batch.
-    return stream_table(spark, tables_dir, table).where(F.col("topic").isin(topics))
+    # The filters are pushed into the Parquet scan of every micro-batch.
+    records = stream_table(spark, tables_dir, table).where(F.col("topic").isin(topics))
+    if assign is not None:
+        parts = [(F.col("topic") == topic) & F.col("partition").isin(list(partitions)) for topic, partitions in assign.items()]
+        records = records.where(reduce(Column.__or__, parts, F.lit(False)))
+    return records if positions is None else records.where(unread(positions))
 
 
 def read_topic(spark: SparkSession, tables_dir: str, topics: Sequence[str] | str | None = None,

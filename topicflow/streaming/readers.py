@@ -3,12 +3,14 @@ share a group and divide the partitions, and hand-over of positions between
 readers of the same group.
 
 Each reader is its own streaming query with its own checkpoint -- its own
-identity and progress.  On Kafka the partition share would be the ``assign``
-option; on record files it is a partition filter that the Parquet scan prunes.
+identity and progress.  Its share of the partitions and its start are given to the source
+(``assign`` and ``positions`` of ``sources.topics.subscribe_many``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +27,20 @@ def reader_shares(partitions: int, readers: int) -> list[list[int]]:
     return shares
 
 
-def assign_option(topic: str, partitions: list[int]) -> str:
-    """Kafka ``assign`` option JSON for a reader's share."""
-    return '{"%s": [%s]}' % (topic, ", ".join(str(p) for p in partitions))
-
-
 def commit_positions(records: DataFrame) -> DataFrame:
     """Next offset to read per topic partition after ``records`` were consumed."""
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
+def next_positions(records: DataFrame, partitions: Mapping[str, int]) -> dict[tuple[str, int], int]:
+    """Where a reader goes on that has read ``records``: an offset for each partition of the topics, 0 for those not read yet.
+
+    ``partitions`` gives each topic's number of partitions, of which there are few enough for the driver.
+    """
+    read = {(r["topic"], r["partition"]): r["next_offset"] for r in commit_positions(records).collect()}
+    return {(topic, p): read.get((topic, p), 0) for topic, count in partitions.items() for p in range(count)}
+
+
 def resume_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records a reader resuming from ``positions`` reads: at or after the committed
     offset of their partition, and every record of partitions with no position
