@@ -14,7 +14,7 @@ from tests.compare import compare, duck
 from tests.conftest import data_root
 
 MODULES = ["log_reports", "consumer_reports", "trade_reports", "outbox_jobs", "payload_jobs", "stream_jobs", "recovery_reports",
-           "republish_jobs", "rebalance_jobs"]
+           "republish_jobs", "rebalance_jobs", "state_jobs"]
 
 
 def _cases():

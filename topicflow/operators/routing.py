@@ -14,10 +14,13 @@ dimension (one row per topic) and is joined by broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.functions.hashing import key_partition
+from topicflow.operators.scans import numbered
 
 
 def route_by_key(outgoing: DataFrame, topics: DataFrame, key: str = "key", value: str = "value",
@@ -57,6 +60,18 @@ def route_by_topic(outgoing: DataFrame, topic: Column) -> DataFrame:
             .withColumn("partition", F.lit(0)))
 
 
+def with_offsets(records: DataFrame, log_ends: Mapping[tuple[str, int], int], bucket: Column, order: Sequence[str]) -> DataFrame:
+    """Give the records of one append their offsets: without gaps from the log end of their partition on, by ``bucket`` and then ``order``.
+
+    ``log_ends`` has the next free offset by topic and partition; a partition that is not in it is empty.  There
+    is one entry per topic partition, so it is broadcast.
+    """
+    ends = records.sparkSession.createDataFrame([(*place, end) for place, end in log_ends.items()], "topic string, partition int, __end long")
+    rows = numbered(records, ["topic", "partition"], bucket, order, "__number")
+    return (rows.join(F.broadcast(ends), ["topic", "partition"], "left")
+            .withColumn("offset", F.coalesce("__end", F.lit(0)) + F.col("__number")).drop("__end", "__number"))
+
+
 def publish_files(records: DataFrame, path: str, partition_cols=("topic", "partition"),
                   mode: str = "append") -> None:
     """Publish records as a topic table: Parquet partitioned by topic and partition.

@@ -75,6 +75,19 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: str, bucket: Column
     return joined.withColumn(out, combined).drop(b, v, "__in_bucket", "__other")
 
 
+def numbered(df: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[str], out: str) -> DataFrame:
+    """Add column ``out``: the row's number in its ``group``, from 0 without gaps, in the order of ``bucket`` and then of ``order``.
+
+    Rows are numbered within their bucket, and a prefix sum over the buckets' sizes gives each its first number.  So a
+    group is spread over as many tasks as it has buckets.  Group columns and the bucket must not be null.
+    """
+    keys = [*group, "__bucket"]
+    data = df.withColumn("__bucket", bucket).withColumn("__in_bucket", F.row_number().over(Window.partitionBy(*group, "__bucket").orderBy(*order)) - 1)
+    earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size")).select(*keys, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__first"))
+    return data.join(firsts, keys).withColumn(out, F.col("__first") + F.col("__in_bucket")).drop("__bucket", "__in_bucket", "__first")
+
+
 def offset_bucket(offset: str = "offset", width: int = 1 << 20) -> Column:
     """Offset range of ``width`` offsets holding the row (bounds per-task work)."""
     return F.floor(F.col(offset) / F.lit(width))

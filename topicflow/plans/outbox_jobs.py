@@ -12,16 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from topicflow.functions.codecs import text
 from topicflow.functions.timecols import diff_ms, utc_date
 from topicflow.operators.diagnostics import partition_range, partition_sizes
+from topicflow.operators.records import RECORD_ID
 from topicflow.operators.records import stamp_records as stamp
-from topicflow.operators.routing import publish_files, route_by_key, route_to_partition
+from topicflow.operators.routing import publish_files, route_by_key, route_to_partition, with_offsets
 from topicflow.plans.sqlparts import murmur2_ctes
-from topicflow.schemas import PUBLISHED
-from topicflow.session import new_work_dir
+from topicflow.schemas import PUBLISHED, RECORD
+from topicflow.session import materialize, new_work_dir
 from topicflow.sources.tables import read_table
-from topicflow.sources.topics import stream_files, stream_table
+from topicflow.sources.topics import Positions, stream_files, stream_table, unread
+from topicflow.streaming.readers import commit_positions, next_positions
 from topicflow.streaming.runner import BatchSink, run_query
 
 
@@ -176,3 +180,59 @@ OUTBOX_EXACTLY_ONCE_PUBLISH_SQL = f"""
 WITH {_ROUTED_CTE.replace("FROM outbox o JOIN", "FROM (SELECT DISTINCT * FROM outbox) o JOIN")}
 SELECT msg_id, topic, p AS "partition", key, value FROM routed
 """
+
+
+def publish_and_follow_outbox(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append the outbox to its topics day by day, with a reader that goes on where it stopped after each day.
+
+    Each day's messages become whole records: routed, stamped by their topic's policy, and numbered from the end of
+    their partition's log on, in order of arrival.  After a day's append, the reader takes what lies behind its positions and
+    commits new ones.  The result is what it read, with the day on which it did.
+
+    In the work folder, ``topic`` has the records, ``rejected`` the messages without a valid topic or partition and the reason, ``read`` what the
+    reader took and ``positions`` where it stood after each day.  With the same ``work_dir``, a call that was stopped goes on, and no step is repeated.
+    """
+    work = work_dir or new_work_dir(spark, "publish-follow")
+    topics = read_table(spark, tables_dir, "topics")
+    day = utc_date("arrived")
+    routed = materialize(route_by_key(_messages(spark, tables_dir), topics).withColumn("batch_date", day))
+    reject = BatchSink(spark, f"{work}/rejected")
+    reject(routed.where("reject_reason is not null").drop("partition", "batch_date"), 0)
+    accepted = stamp(routed.where("reject_reason is null"), topics).select(
+        "batch_date", "topic", "partition", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        "timestamp", "timestampType", "arrived", "msg_id")
+
+    counts = {row["topic"]: row["partitions"] for row in topics.collect()}  # one row per topic
+    log_end = next_positions(read_table(spark, tables_dir, "topic_log").select(*RECORD_ID), counts)
+    position = log_end
+    schema = StructType([*RECORD.fields, StructField("batch_date", DateType())])
+    publish = BatchSink(spark, f"{work}/topic", partition_by=("topic", "partition"))
+    read, commit = BatchSink(spark, f"{work}/read"), BatchSink(spark, f"{work}/positions")
+    days = [row[0] for row in accepted.select("batch_date").distinct().orderBy("batch_date").collect()]
+    for number, date in enumerate(days):
+        records = with_offsets(accepted.where(F.col("batch_date") == date), log_end, F.date_trunc("minute", "arrived"), ["arrived", "msg_id"])
+        publish(records.select(schema.fieldNames()), number)
+        log_end = _moved(log_end, spark.read.schema(schema).parquet(publish.batch_path(number)))
+        # The reader looks at the whole topic, not only at what this day has added.
+        read(publish.read_all(schema).where(unread(position)).select(RECORD.fieldNames()).withColumn("batch_date", F.lit(date)), number)
+        position = _moved(position, spark.read.schema(schema).parquet(read.batch_path(number)))
+        commit(spark.createDataFrame([(*place, offset) for place, offset in position.items()], "topic string, partition int, next_offset long"), number)
+    got = read.read_all(schema) if days else spark.createDataFrame([], schema)
+    return got.select("batch_date", *RECORD_ID, text("key").alias("key"), text("value").alias("value"), "timestamp", "timestampType")
+
+
+def _moved(positions: Positions, records: DataFrame) -> Positions:
+    """Positions after ``records`` were written or read; one per topic partition."""
+    return {**positions, **{(row["topic"], row["partition"]): row["next_offset"] for row in commit_positions(records).collect()}}
+
+
+PUBLISH_AND_FOLLOW_OUTBOX_SQL = f"""
+WITH {_ROUTED_CTE},
+m AS (SELECT DISTINCT * FROM routed),
+e AS (SELECT topic, "partition" AS p, MAX("offset") + 1 AS log_end FROM topic_log GROUP BY ALL),
+s AS ({STAMP_RECORDS_SQL})
+SELECT CAST(timezone('UTC', m.arrived) AS DATE) AS batch_date, m.topic, m.p AS "partition",
+       (COALESCE(e.log_end, 0) + ROW_NUMBER() OVER (PARTITION BY m.topic, m.p ORDER BY m.arrived, m.msg_id) - 1)::BIGINT AS "offset",
+       m.key, m.value, s."timestamp", s."timestampType"
+FROM m JOIN s ON s.msg_id = m.msg_id LEFT JOIN e ON e.topic = m.topic AND e.p = m.p
+"""

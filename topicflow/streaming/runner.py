@@ -69,6 +69,15 @@ def _start(df, checkpoint, sink, fmt, path, output_mode, processing_time, query_
     return w.start()
 
 
+def saved_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame:
+    """Keys and values in the state of a stopped query's operator, such as ``stateStoreSave`` for an aggregate."""
+    operators = spark.read.format("state-metadata").load(checkpoint).filter(F.col("operatorName") == operator)
+    number = operators.agg(F.max("operatorId")).first()[0]  # one row per operator and state store
+    if number is None:
+        raise ValueError(f"no state of {operator} in {checkpoint}")
+    return spark.read.format("statestore").option("operatorId", number).load(checkpoint)
+
+
 class BatchSink:
     """Idempotent ``foreachBatch`` sink writing each batch once to ``<path>/batch=<id>``.
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from topicflow.operators.records import RECORD_ID
+from topicflow.streaming.runner import saved_state
 
 #: Offsets in a bucket.
 BUCKET = 1 << 17
@@ -79,7 +80,7 @@ def received_ranges(spark: SparkSession, checkpoint: str, bucket: int = BUCKET)
 
     They are read from the stream's saved state.  Ranges that continue in the next bucket are joined.
     """
-    saved = spark.read.format("statestore").load(checkpoint).select("key.topic", "key.partition", "value.groupState.*")
+    saved = saved_state(spark, checkpoint, "applyInPandasWithState").select("key.topic", "key.partition", "value.groupState.*")
     ranges = saved.select("topic", "partition", F.explode(F.arrays_zip("firsts", "lasts", "repeats")).alias("range")).select(
         "topic", "partition", F.col("range.firsts").alias("first_offset"), F.col("range.lasts").alias("last_offset"), "range.repeats")
     # Only ranges at the edge of their bucket can go on in another; there are two of them in a bucket at most.
