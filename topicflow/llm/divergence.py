@@ -1,10 +1,14 @@
 """Quality rules that compare a document's histograms with those of its language.
 
 Two histograms per document: characters by class, and words by which of the
-common function words they are.  Each is held against the same histogram summed
-over all documents of the language, by Jensen-Shannon distance (0 to 1).  Tables of
-items, runs of symbols and shouting lie far from running text.  Short documents have
-unsteady histograms, so each comparison has a least length below which it passes.
+common function words they are.  Each is held against the same histogram of the
+language, by Jensen-Shannon distance (0 to 1).  Tables of items, runs of symbols and
+shouting lie far from running text.  Short documents have unsteady histograms, so each
+comparison has a least length below which it passes.
+
+A language's reference is given as a table of texts, or else made of the documents that pass the simple rules on length
+and repetition.  With little text, a few odd documents would be their own reference; such a language is compared with the
+characters of all languages together, and not by words.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ MAX_REPEAT_PERCENT = 50
 #: Documents below these lengths pass the comparison of the histogram.
 CLASS_MIN_CHARS = 100
 COMMON_MIN_WORDS = 50
+#: Words of reference text that a language needs.
+MIN_REFERENCE_WORDS = 20_000
 MAX_CLASS_DISTANCE = 0.25
 MAX_COMMON_DISTANCE = 0.27
 
@@ -106,22 +112,39 @@ def language_references(measures: DataFrame) -> DataFrame:
         *sums, F.sum("chars").alias("all_chars"), F.sum("n_words").alias("all_words"))
 
 
-def judged_documents(documents: DataFrame) -> DataFrame:
+def _with_references(measures: DataFrame, references: DataFrame) -> DataFrame:
+    """``measures`` with the reference of their language if that has enough text, or else the characters of all languages."""
+    references = materialize(references)
+    whole = references.agg(*[F.sum(F.get("classes_reference", F.lit(i))) for i in range(6)], F.sum("all_chars")).first()
+    *classes, chars = [n or 0 for n in whole]
+    enough = references.filter(F.col("all_words") >= MIN_REFERENCE_WORDS)
+    joined = measures.join(enough, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
+    return joined.withColumns({
+        "classes_reference": F.coalesce("classes_reference", F.array(*[F.lit(n).cast("long") for n in classes])),
+        "all_chars": F.coalesce("all_chars", F.lit(chars).cast("long"))})
+
+
+def judged_documents(documents: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """One row per document: its measures, base_failed, both distances and whether it is kept.
 
     base_failed: fewer than MIN_WORDS words, or more than half of the words in repeated
-    three-word windows.  Only doc_id, text and lang are read; other columns are ignored.
+    three-word windows.  common_distance is null where the language has too little reference text.  ``references`` has running text
+    (text, lang) to compare with; by default that is what passes the base rules here.
+
+    Only doc_id, text and lang are read; other columns are ignored.  A null text counts as empty, rows that repeat are judged
+    each, long texts are read whole, and no rows give no rows.
     """
+    base_failed = ((F.col("n_words") < MIN_WORDS)
+                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     measures = materialize(text_measures(documents))
-    joined = measures.join(language_references(measures), F.col("lang").eqNullSafe(F.col("reference_lang")))
+    running = measures.filter(~base_failed) if references is None else text_measures(references.withColumn("doc_id", F.lit(None)))
+    joined = _with_references(measures, language_references(running))
     totals = {"classes": "chars", "common": "n_words", "classes_reference": "all_chars", "common_reference": "all_words"}
     shares = joined.select("*", *[_shares(F.col(c), F.col(total)).alias(f"{c}_share") for c, total in totals.items()])
     far = shares.select("*", js_distance(F.col("classes_share"), F.col("classes_reference_share")).alias("class_distance"),
-                        js_distance(F.col("common_share"), F.col("common_reference_share")).alias("common_distance"))
-    base_failed = ((F.col("n_words") < MIN_WORDS)
-                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+                        F.when(F.col("common_reference").isNotNull(), js_distance(F.col("common_share"), F.col("common_reference_share"))).alias("common_distance"))
     strange = (((F.col("class_distance") > MAX_CLASS_DISTANCE) & (F.col("word_chars") >= CLASS_MIN_CHARS))
-               | ((F.col("common_distance") > MAX_COMMON_DISTANCE) & (F.col("n_words") >= COMMON_MIN_WORDS)))
+               | (F.coalesce(F.col("common_distance") > MAX_COMMON_DISTANCE, F.lit(False)) & (F.col("n_words") >= COMMON_MIN_WORDS)))
     return far.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                       base_failed.alias("base_failed"), "class_distance", "common_distance",
                       (~base_failed & ~strange).alias("kept"))

@@ -22,8 +22,8 @@ from topicflow.session import materialize
 
 #: Labelled documents that the lexicon and the curve are fitted on, at most.
 TRAINING_DOCUMENTS = 12_000
-#: Stems considered for the lexicon, at most; the most frequent ones in toxic documents come first.
-CANDIDATES = 100_000
+#: Stems that the driver takes for the lexicon, by default; more are an error, none is left out.
+CANDIDATES = 500_000
 STEM_LENGTHS = range(3, 11)
 #: A stem needs this log ratio of its shares of toxic and clean documents, and this share of toxic documents.
 MIN_WEIGHT, MIN_SHARE, MIN_DOCUMENTS = 3.0, 0.004, 4
@@ -115,20 +115,24 @@ def _stem_counts(labelled: DataFrame, toxic: int, wanted: frozenset[str] | None
             .groupBy("stem").agg(F.sum("n").alias("n")))
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame, held_out: Column) -> Lexicon:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, held_out: Column, exceptions: tuple[str, ...] = EXCEPTIONS,
+                  candidates: int = CANDIDATES) -> Lexicon:
     """Fit a lexicon on documents (doc_id, text) that ``labels`` (doc_id, toxic) marks and ``held_out`` does not exclude.
 
-    At most TRAINING_DOCUMENTS labels are used, chosen by a hash of their id.  Null labels are left out.  Without
-    both classes the lexicon is empty and scores every text below 0.5.
+    At most TRAINING_DOCUMENTS labels are used, chosen by a hash of their id.  Null labels are left out, null texts are empty, and
+    long texts are read whole.  Without both classes the lexicon is empty and scores every text below 0.5.  ``exceptions`` are
+    phrases in which no word is toxic.  Raises ValueError if more than ``candidates`` stems are frequent in toxic documents.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out)
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     training = materialize(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id"))
     sizes = dict(training.groupBy("toxic").count().collect())
     if len(sizes) < 2:
-        return Lexicon({})
+        return Lexicon({}, exceptions=exceptions)
     least = max(MIN_DOCUMENTS, MIN_SHARE * sizes[1])
-    in_toxic = dict(_stem_counts(training, 1).filter(F.col("n") >= least).orderBy(F.desc("n"), "stem").limit(CANDIDATES).collect())
+    in_toxic = dict(_stem_counts(training, 1).filter(F.col("n") >= least).limit(candidates + 1).collect())
+    if len(in_toxic) > candidates:
+        raise ValueError(f"more than {candidates} stems are frequent in toxic documents")
     in_clean = dict(_stem_counts(training, 0, frozenset(in_toxic)).collect())
     longer = {}
     for stem in sorted(in_toxic, key=lambda s: (in_toxic[s], s)):
@@ -142,10 +146,10 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, held_out: Column) ->
         # A longer stem adds nothing to a beginning of it that is in the lexicon.
         if weight >= MIN_WEIGHT and not any(stem[:n] in weights for n in STEM_LENGTHS if n <= len(stem)):
             weights[stem] = weight
-    lexicon = Lexicon(weights)
+    lexicon = Lexicon(weights, exceptions=exceptions)
     # At most TRAINING_DOCUMENTS rows of three numbers.
     table = training.mapInArrow(_feature_batches(lexicon), "toxic int, total double, density double").toPandas().to_numpy(dtype=float)
-    return Lexicon(weights, _fit_curve(table[:, 1:], table[:, 0]))
+    return Lexicon(weights, _fit_curve(table[:, 1:], table[:, 0]), exceptions)
 
 
 def _feature_batches(lexicon: Lexicon):
