@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame.  ``run`` writes what a stage
 returns as Parquet and reads it again as the next stage's docs.  All stages but the last return the columns
 of ``documents``.
+
+A null text counts as empty; of the empty ones, one document stays.  Long texts are worked on whole.  Rows that repeat a doc_id count as
+one document where near duplicates are dropped, and a null doc_id is kept there.  Other columns pass through.  No documents give no places.
 """
 
 from __future__ import annotations
