@@ -37,7 +37,7 @@ MATCHES = 12
 NUMERATOR, DENOMINATOR = 3, 4
 #: Nodes of a posting list, and shingles of a family, that one block holds.
 LIST_BLOCK = 2000
-FAMILY_BLOCK = 2_000_000
+FAMILY_BLOCK = 1_000_000
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**63, (COORDINATES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 WINDOW = 5
 #: Texts are hashed in slices of about this many bytes, which bounds the working memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)

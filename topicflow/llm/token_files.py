@@ -40,9 +40,9 @@ INDEX = np.dtype([("doc_id", "<i8"), ("start", "<u8")])
 #: Stands for a null doc_id in the index.
 NO_ID = -1 << 63
 #: Texts are encoded, and ids written as one row, in slices of about this many bytes.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Slices in a file.
-FILE_SLICES = 32
+FILE_SLICES = 64
 #: Pieces whose ids an encoder remembers.
 REMEMBERED = 400_000
 
