@@ -244,6 +244,9 @@ def test_windowed_counts_drop_late_records(spark, tmp_tables, tmp_path):
                "window_start", "records")
     assert got[0] == (T0.replace(tzinfo=None), 3)
     assert sum(n for _, n in got) == 30
+    # The queries' own reports tell how much each batch read and dropped.
+    reports = spark.read.parquet(f"{work}/progress").orderBy("batch_id").collect()
+    assert sum(r.records for r in reports) == 32 and sum(r.dropped_late for r in reports) == 1
 
 
 def test_publish_goldens(spark, tmp_tables):

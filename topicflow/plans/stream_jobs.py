@@ -33,6 +33,7 @@ from topicflow.session import list_paths, new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.sources.topics import Positions, stream_files, stream_table, subscribe_many
 from topicflow.streaming.dedup import drop_replays
+from topicflow.streaming.progress import ProgressLog, counted
 from topicflow.streaming.publish import print_rows, publish_stream
 from topicflow.streaming.readers import next_positions, reader_shares
 from topicflow.streaming.runner import BatchSink, run_query
@@ -287,7 +288,7 @@ SELECT decode(key) AS key, COUNT(*)::BIGINT AS count FROM {DISTINCT_RECORDS} WHE
 
 
 def running_count_relay(spark: SparkSession, tables_dir: str, topic: str = "plain-text",
-                        work_dir: str | None = None, relay_trigger: str = "4 seconds") -> DataFrame:
+                        work_dir: str | None = None, relay_trigger: str = "1 second") -> DataFrame:
     """Count all records so far, publish each running total to a relay topic, and
     read the relay topic with a second query on its own trigger.
 
@@ -612,17 +613,22 @@ def windowed_counts_with_watermark(spark: SparkSession, tables_dir: str, topic:
                                    work_dir: str | None = None) -> DataFrame:
     """Records per key and event-time window, emitted once a window is closed by
     the watermark (append mode); records arriving behind the watermark are
-    dropped, so window state stays bounded.  Keys are shown as text."""
+    dropped, so window state stays bounded.  Keys are shown as text.
+
+    The folder ``progress`` of the work folder gets a row for each batch: records read, and records dropped as late.
+    """
     work = work_dir or new_work_dir(spark, "windowed")
     # The watermark comes before the de-duplication, so that its state is cleared too.
-    s = drop_replays(subscribe_many(spark, [topic], tables_dir).where(F.col("timestampType") != -1)
-                     .select("topic", "partition", "offset", "key", "timestamp").withWatermark("timestamp", watermark),
+    timed = subscribe_many(spark, [topic], tables_dir).where(F.col("timestampType") != -1)
+    s = drop_replays(counted(timed.select("topic", "partition", "offset", "key", "timestamp")).withWatermark("timestamp", watermark),
                      ["timestamp"])
     counts = (s.groupBy(text("key").alias("key"), F.window("timestamp", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("records"))
               .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records"))
     sink = BatchSink(spark, f"{work}/closed")
-    run_query(counts, f"{work}/checkpoint", sink=sink, output_mode="append", state_partitions=_state_partitions(spark))
+    with ProgressLog(spark) as progress:
+        run_query(counts, f"{work}/checkpoint", sink=sink, output_mode="append", state_partitions=_state_partitions(spark), query_name=work)
+    progress.table().write.mode("append").parquet(f"{work}/progress")
     if not list_paths(spark, f"{work}/closed/batch=*/_SUCCESS"):
         return spark.createDataFrame([], "key string, window_start timestamp, window_end timestamp, records bigint")
     return sink.read_all().select("key", "window_start", "window_end", "records")
