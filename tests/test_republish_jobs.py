@@ -1,12 +1,16 @@
 """Topics rewritten after growth, and failed records sent again.  Rows are made up for the tests."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from tests.conftest import data_root
 from tests.tables import T0, Log, route, topic_row, write_tables
+from topicflow.plans import republish_jobs
 from topicflow.plans.republish_jobs import dead_letter_redrive, partition_growth_backfill
 from topicflow.schemas import RECORD
 
@@ -59,3 +63,22 @@ def test_redrive_sends_each_record_once_over_several_runs(spark, tmp_tables, tmp
     assert letters(0, 3) == [(0, route(b"a", 4)), (2, 0), (3, route(b"", 4))]
     unsourced = spark.read.parquet(str(tmp_path / "redrive/unsourced/batch=000000000000")).collect()
     assert sorted(str(r["source_offset"]) for r in unsourced) == ["77", "None"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_keys_are_placed_evenly(spark, tmp_path, folder):
+    tables = os.path.join(data_root(), folder)
+    placed = republish_jobs.even_key_placement(spark, tables, f"{tmp_path}/topics").collect()
+    log = {(r["topic"], r["partition"], r["offset"]): r["key"] for r in pq.read_table(f"{tables}/topic_log.parquet").to_pylist()}
+    counts = {r["topic"]: r["partitions"] for r in pq.read_table(f"{tables}/topics.parquet").to_pylist()}
+    keys = Counter((topic, key) for (topic, _, _), key in log.items() if key is not None and topic in counts)
+    assert {(r.topic, bytes(r.key)): r.records for r in placed} == keys and len(placed) == len(keys)
+    loads = {}
+    for r in placed:
+        assert 0 <= r.partition < counts[r.topic]
+        loads.setdefault((r.topic, r.partition), []).append(r.records)
+    for (topic, _), own in loads.items():
+        mean = sum(n for (t, _), n in keys.items() if t == topic) / counts[topic]
+        assert sum(own) - min(own) <= mean and (max(own) <= mean or len(own) == 1)
+    written = spark.read.parquet(f"{tmp_path}/topics").groupBy("topic", "partition").count().collect()
+    assert {(r["topic"], r["partition"]): r["count"] for r in written} == {place: sum(own) for place, own in loads.items()}

@@ -315,3 +315,36 @@ INGEST_TOPIC_LOG_SQL = """
 SELECT DISTINCT r.* FROM topic_log r JOIN topics t ON t.topic = r.topic
 WHERE r."partition" >= 0 AND r."partition" < t.partitions AND r."offset" >= 0 AND r."timestampType" IN (-1, 0, 1)
 """
+
+
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that the JSON payloads of each topic carry, their types, how often, and from when to when.
+
+    Only payloads that are one JSON object count, and only the fields of that object itself.  A number written without fraction
+    and exponent is an integer, any other one a decimal.
+    """
+    formats = read_table(spark, tables_dir, "topics").where(F.col("payload_format").isin("json", "trade")).select("topic")
+    log = read_table(spark, tables_dir, "topic_log").join(F.broadcast(formats), "topic")
+    parsed = log.withColumn("v", F.when(valid_utf8("value"), json_variant("value"))).where(json_kind(F.col("v")) == "OBJECT")
+    fields = parsed.drop("key", "value").lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
+        "topic", "partition", "offset", "timestamp", "timestampType", F.col("key").alias("field"), F.schema_of_variant("value").alias("kind"))
+    # Whole numbers that a bigint cannot hold are decimals without a fraction, of 19 digits or more.
+    kind = F.col("kind")
+    named = (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
+             .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "decimal").when(kind == "VOID", "null")
+             .otherwise(F.lower(F.regexp_extract(kind, "^([A-Z]+)", 1))))
+    timed = F.when(F.col("timestampType").isin(0, 1), F.col("timestamp"))
+    return (fields.withColumn("type", named).drop("kind").distinct().groupBy("topic", "field", "type")
+            .agg(F.count(F.lit(1)).alias("records"), F.min(timed).alias("first_seen"), F.max(timed).alias("last_seen")))
+
+
+PAYLOAD_FIELD_INVENTORY_SQL = f"""
+WITH r AS (SELECT r.topic, r."partition", r."offset", r."timestamp", r."timestampType", TRY(decode(r.value)::JSON) AS j
+           FROM {DISTINCT_RECORDS} r JOIN topics t ON t.topic = r.topic WHERE t.payload_format IN ('json', 'trade')),
+e AS (SELECT r.topic, r."partition", r."offset", r."timestamp", r."timestampType", f.key AS field, ARG_MAX(f.type, f.id) AS kind
+      FROM (SELECT * FROM r WHERE json_type(j) = 'OBJECT') r, json_each(r.j) f GROUP BY ALL)
+SELECT topic, field, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'decimal'
+                     ELSE lower(kind) END AS type, COUNT(*)::BIGINT AS records,
+       MIN("timestamp") FILTER (WHERE "timestampType" IN (0, 1)) AS first_seen, MAX("timestamp") FILTER (WHERE "timestampType" IN (0, 1)) AS last_seen
+FROM e GROUP BY ALL
+"""

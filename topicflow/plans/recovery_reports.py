@@ -117,3 +117,35 @@ r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log)
 SELECT lv.group_id, lv.topic, lv."partition", lv.next_offset, COUNT(r."offset") AS new_next_offset
 FROM lv LEFT JOIN r ON r.topic = lv.topic AND r."partition" = lv."partition" AND r."offset" < lv.next_offset GROUP BY ALL
 """
+
+
+def group_rewind_to_time(spark: SparkSession, tables_dir: str, since: str = "2026-03-05 00:00:00+00:00", commits_path: str | None = None) -> DataFrame:
+    """Positions that make every group read again what came in from ``since`` on, and how many records that is.
+
+    A position goes back to the partition's first record of that time, and never forward.  The new positions are written as commits to
+    ``commits_path``, or else to a new work folder.
+    """
+    commits_path = commits_path or f"{new_work_dir(spark, 'rewind')}/commits"
+    at = F.lit(since).cast("timestamp")
+    log = read_table(spark, tables_dir, "topic_log").where(F.col("timestampType").isin(0, 1) & (F.col("timestamp") >= at))
+    firsts = log.groupBy(*PARTITION).agg(F.min("offset").alias("at_time"))
+    moved = materialize(last_valid_commit(spark, tables_dir).join(firsts, PARTITION, "left").select(
+        "group_id", *PARTITION, "next_offset", F.least("next_offset", "at_time").alias("new_next_offset")))
+    (moved.select("group_id", *PARTITION, F.col("new_next_offset").alias("next_offset"), F.lit(None).cast("string").alias("member_id"),
+                  F.current_timestamp().alias("committed_at"), F.concat(F.lit("rewind to "), F.lit(since)).alias("metadata")).write.parquet(commits_path))
+    points = moved.select(*PARTITION, F.explode(F.array("next_offset", "new_next_offset")).alias("offset"))
+    below = materialize(_records_below(spark, tables_dir, points))
+    for end in ("next_offset", "new_next_offset"):
+        moved = moved.join(below.select(*PARTITION, F.col("offset").alias(end), F.col("below").alias(f"below_{end}")), [*PARTITION, end])
+    return moved.select("group_id", *PARTITION, "next_offset", "new_next_offset", (F.col("below_next_offset") - F.col("below_new_next_offset")).alias("reread"))
+
+
+GROUP_REWIND_TO_TIME_SQL = f"""
+WITH {_LAST_VALID_CTES},
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "timestampType" FROM topic_log),
+f AS (SELECT topic, "partition", MIN("offset") AS o FROM r WHERE "timestampType" IN (0, 1) AND "timestamp" >= '2026-03-05 00:00:00+00'::TIMESTAMPTZ GROUP BY ALL),
+m AS (SELECT lv.group_id, lv.topic, lv."partition", lv.next_offset, LEAST(lv.next_offset, COALESCE(f.o, lv.next_offset)) AS new_next_offset
+      FROM lv LEFT JOIN f ON f.topic = lv.topic AND f."partition" = lv."partition")
+SELECT m.*, COUNT(r."offset") AS reread
+FROM m LEFT JOIN r ON r.topic = m.topic AND r."partition" = m."partition" AND r."offset" >= m.new_next_offset AND r."offset" < m.next_offset GROUP BY ALL
+"""

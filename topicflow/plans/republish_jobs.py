@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.hashing import key_partition
 from topicflow.operators.records import distinct_records
+from topicflow.operators.routing import publish_files
 from topicflow.plans.sqlparts import DISTINCT_RECORDS, murmur2_ctes
 from topicflow.schemas import RECORD
-from topicflow.session import list_paths, new_work_dir
+from topicflow.session import list_paths, materialize, new_work_dir
 from topicflow.sources.tables import read_table
 from topicflow.streaming.runner import BatchSink
 
@@ -40,7 +41,8 @@ def partition_growth_backfill(spark: SparkSession, tables_dir: str, topic_path:
     before = (Window.partitionBy("topic", "partition").orderBy(F.col("old_partition") == F.col("partition"), "old_partition")
               .rowsBetween(Window.unboundedPreceding, -1))
     shifts = ranges.select(*place, (F.coalesce(F.sum("width").over(before), F.lit(0)) - F.col("lowest")).alias("shift"))
-    (distinct_records(log).join(shifts, place).withColumn("offset", F.col("old_offset") + F.col("shift")).drop("shift")
+    # One row for each pair of an old and a new partition, so payloads stay where they are.
+    (distinct_records(log).join(F.broadcast(shifts), place).withColumn("offset", F.col("old_offset") + F.col("shift")).drop("shift")
      .hint("rebalance", "topic", "partition").write.partitionBy("topic", "partition").parquet(path))
     written = spark.read.schema(_MOVED).parquet(path)
     return written.select("topic", "old_partition", "old_offset", F.col("partition").alias("new_partition"),
@@ -106,3 +108,34 @@ SELECT r.topic, r."partition" AS source_partition, r."offset" AS source_offset,
        COALESCE((h.hash & 2147483647) % r.partitions, r."partition")::INT AS "partition", r.key, r.value
 FROM r LEFT JOIN mh_out h ON h.k = r.key
 """
+
+
+#: Parts in which the keys with one and the same number of records are summed up.
+EQUAL_PARTS = 64
+
+
+def even_key_placement(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
+    """A partition for every key of every topic, so that the partitions hold about equally many records.
+
+    The keys are laid end to end from the largest to the smallest, each as long as it has records, and the line is cut into as many equal
+    parts as the topic has partitions.  A key belongs to the part in which it begins.  So a partition is above the mean by
+    less than its smallest key, and a key larger than the mean is alone.  The keyed records are written to ``topic_path`` (or
+    a new work folder) in their new partitions.
+    """
+    path = topic_path or new_work_dir(spark, "even-keys")
+    topics = F.broadcast(read_table(spark, tables_dir, "topics").select("topic", F.col("partitions").cast("long").alias("partitions")))
+    keyed = distinct_records(read_table(spark, tables_dir, "topic_log").where("key is not null").join(topics.select("topic"), "topic", "left_semi"))
+    counts = materialize(keyed.select("topic", "partition", "offset", "key").groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records")))
+    # Most keys are small and equally large, so these are summed up in parts.
+    part = [F.col("records").desc(), F.col("part")]
+    parted = counts.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(EQUAL_PARTS)))
+    until = F.sum("records").over(Window.partitionBy("topic", "records", "part").orderBy("key").rowsBetween(Window.unboundedPreceding, 0))
+    earlier = Window.partitionBy("topic").orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    totals = parted.groupBy("topic", "records", "part").agg(F.sum("records").alias("sum"))
+    starts = totals.select("topic", "records", "part", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"),
+                           F.sum("sum").over(Window.partitionBy("topic")).alias("total"))
+    begin = F.col("before") + F.col("until") - F.col("records")
+    placed = materialize(parted.withColumn("until", until).join(starts, ["topic", "records", "part"]).join(topics, "topic").withColumn("begin", begin)
+                         .select("topic", "key", "records", F.expr("begin * partitions div total").cast("int").alias("partition")))
+    publish_files(keyed.drop("partition").join(placed.drop("records"), ["topic", "key"]), path)
+    return placed

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from topicflow.functions.codecs import decode_trade
 from topicflow.functions.timecols import diff_ms, floor_to, utc_date
 from topicflow.operators.aggregates import vwap
-from topicflow.operators.scans import ordered_scan
+from topicflow.operators.records import distinct_records
+from topicflow.operators.scans import numbered, ordered_scan
 from topicflow.plans.payload_jobs import trade_topics
 from topicflow.plans.sqlparts import trade_payload_ctes
 from topicflow.session import list_paths, materialize, new_work_dir
@@ -293,3 +294,69 @@ SELECT t.trade_id, t.symbol, t.traded_at, t.price, f.feed_price, f.feed_time,
        CASE WHEN f.feed_price <> 0 THEN t.price / f.feed_price - 1 END AS deviation
 FROM trades t ASOF LEFT JOIN f ON t.symbol = f.symbol AND t.traded_at >= f.feed_time
 """
+
+
+def consolidated_trade_tape(spark: SparkSession, tables_dir: str, tape_path: str | None = None) -> DataFrame:
+    """All trades of the trade topics on one tape in time order, numbered from 1, each with its symbol's price before it.
+
+    The tape is written to ``tape_path``, or else to a new work folder, in files that follow each other by ``seq``.  Trades at one instant are
+    ordered by topic, partition and offset.  Records without a time are left out.
+    """
+    tape_path = tape_path or f"{new_work_dir(spark, 'trade-tape')}/tape"
+    log = read_topic(spark, tables_dir, trade_topics(spark, tables_dir)).where("timestampType != -1")
+    decoded = log.select("topic", "partition", "offset", "timestamp", decode_trade("value").alias("trade")).where("trade is not null")
+    trades = materialize(distinct_records(decoded)).select("topic", "partition", "offset", "timestamp", "trade.*")
+    tape = numbered(trades, [], F.date_trunc("minute", "timestamp"), ["timestamp", "topic", "partition", "offset"], "number")
+    tape = materialize(tape.withColumn("seq", F.col("number") + 1).drop("number"))
+    priced = ordered_scan(tape, ["symbol"], "seq", F.floor(F.col("seq") / (1 << 20)), F.struct("seq", "price"), "max", "previous")
+    (priced.select("seq", "topic", "partition", "offset", "timestamp", "symbol", "price", "volume", F.col("previous.price").alias("previous_price"))
+     .repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(tape_path))
+    return spark.read.parquet(tape_path)
+
+
+CONSOLIDATED_TRADE_TAPE_SQL = f"""
+WITH {trade_payload_ctes()}
+SELECT ROW_NUMBER() OVER tape AS seq, topic, "partition", "offset", "timestamp", symbol, price, volume,
+       LAG(price) OVER (PARTITION BY symbol ORDER BY "timestamp", topic, "partition", "offset") AS previous_price
+FROM trades WHERE "timestampType" <> -1 WINDOW tape AS (ORDER BY "timestamp", topic, "partition", "offset")
+"""
+
+
+def vwap_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades, volume and volume-weighted price of each symbol and UTC hour, as known when the hour ended and as they are now.
+
+    Both follow the rules of ingestion: valid prints, one per trade, the last one received.  The first figures
+    use only what had been received before the end of the hour.
+    """
+    prints = read_table(spark, tables_dir, "trade_prints")
+    valid = prints.where(is_valid_print(prints)).distinct()
+    hour, hour_end = floor_to("traded_at", "hour"), F.col("hour_start") + F.expr("interval 1 hour")
+    # A trade can count in the hours that its prints name.
+    hours = valid.select("trade_id", hour.alias("hour_start")).distinct()
+    known = valid.join(hours, "trade_id").where(F.col("received_at") < hour_end)
+    first = (known.groupBy("trade_id", "hour_start").agg(F.min(_preference()).alias("__w"))
+             .select("hour_start", *[F.col(f"__w.c_{c}").alias(c) for c in TRADE_COLUMNS]).where(hour == F.col("hour_start")))
+    final = pick_winners(valid).withColumn("hour_start", hour)
+    both = first.withColumn("is_first", F.lit(True)).unionByName(final.withColumn("is_first", F.lit(False)))
+    figures = []
+    for prefix, chosen in (("first_", F.col("is_first")), ("", ~F.col("is_first"))):
+        figures += [F.count(F.when(chosen, 1)).alias(f"{prefix}trades"), F.coalesce(F.sum(F.when(chosen, F.col("volume"))), F.lit(0)).alias(f"{prefix}volume"),
+                    F.sum(F.when(chosen, F.col("price") * F.col("volume"))).alias(f"{prefix}amount")]
+    return both.groupBy("symbol", "hour_start").agg(*figures).select(
+        "symbol", "hour_start", "first_trades", "first_volume", vwap(F.col("first_amount"), F.col("first_volume")).alias("first_vwap"),
+        "trades", "volume", vwap(F.col("amount"), F.col("volume")).alias("vwap"))
+
+
+VWAP_RESTATEMENTS_SQL = f"""
+WITH {_TRADES_CTE},
+v AS (SELECT DISTINCT *, date_trunc('hour', timezone('UTC', traded_at)) AS h FROM trade_prints WHERE price IS NOT NULL AND volume > 0),
+k AS (SELECT v.*, c.h AS hour, ROW_NUMBER() OVER (PARTITION BY v.trade_id, c.h ORDER BY received_at DESC, price DESC, venue ASC NULLS LAST,
+                                                 traded_at DESC, symbol ASC) AS rn
+      FROM v JOIN (SELECT DISTINCT trade_id, h FROM v) c ON c.trade_id = v.trade_id AND timezone('UTC', v.received_at) < c.h + INTERVAL 1 HOUR),
+f AS (SELECT symbol, hour, COUNT(*) AS n, SUM(volume) AS q, SUM(price * volume) AS a FROM k WHERE rn = 1 AND h = hour GROUP BY ALL),
+g AS (SELECT symbol, date_trunc('hour', timezone('UTC', traded_at)) AS hour, COUNT(*) AS n, SUM(volume) AS q, SUM(price * volume) AS a FROM trades GROUP BY ALL)
+SELECT COALESCE(f.symbol, g.symbol) AS symbol, timezone('UTC', COALESCE(f.hour, g.hour)) AS hour_start,
+       COALESCE(f.n, 0)::BIGINT AS first_trades, COALESCE(f.q, 0)::BIGINT AS first_volume, f.a / f.q AS first_vwap,
+       COALESCE(g.n, 0)::BIGINT AS trades, COALESCE(g.q, 0)::BIGINT AS volume, g.a / g.q AS vwap
+FROM f FULL JOIN g ON g.symbol = f.symbol AND g.hour = f.hour
+"""
