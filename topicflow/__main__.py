@@ -14,7 +14,7 @@ import importlib
 import inspect
 
 MODULES = ["log_reports", "consumer_reports", "trade_reports", "outbox_jobs", "payload_jobs", "stream_jobs",
-           "sketch_reports", "models"]
+           "recovery_reports", "republish_jobs", "rebalance_jobs", "state_jobs", "sketch_reports", "models"]
 
 
 def jobs() -> dict:

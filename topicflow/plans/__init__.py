@@ -12,6 +12,8 @@ Modules:
 * ``outbox_jobs``      -- publishing an outbox: routing, stamping, exactly-once.
 * ``payload_jobs``     -- decoding payloads, compacted topics, telemetry tables.
 * ``stream_jobs``      -- Structured Streaming jobs over a topic.
+* ``recovery_reports`` -- failures traced, hand-overs between members, migration, rewinding groups.
+* ``state_jobs``       -- what streams keep in their saved state.
 * ``sketch_reports``   -- approximate distinct counts, heavy hitters, quantiles.
 * ``models``           -- key clustering, price anomaly scores, traffic forecast.
 """
